@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.ordering import number_rows
 
+# The per-partition draw functions below travel with each task by value, so executors need
+# numpy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MIN_LONG = -(1 << 63)
 _MAX_LONG = (1 << 63) - 1
 # Above this k a plain top-k would gather k rows per task into one merging task.
@@ -58,7 +65,7 @@ def _seed_words(seed: int, *parts: int) -> list[int]:
 
 def _plan_chunks(batches: pd.DataFrame, seed: int, chunk: int) -> pd.DataFrame:
     out = []
-    for b, lo, hi, k in zip(batches.batch_id, batches.range_lo, batches.range_hi, batches.k):
+    for b, lo, hi, k in zip(batches["batch_id"], batches["range_lo"], batches["range_hi"], batches["k"]):
         lo, hi, k = int(lo), int(hi), int(k)
         size = hi - lo + 1
         if k <= 0:
@@ -89,9 +96,11 @@ def _plan_chunks(batches: pd.DataFrame, seed: int, chunk: int) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def _draw_chunks(chunks: pd.DataFrame, seed: int, chunk: int) -> pd.DataFrame:
+def _draw_chunks(chunks: pd.DataFrame, seed: int, chunk: int, carry: tuple = ()) -> pd.DataFrame:
     out = []
-    for b, c, lo, width, take in zip(chunks.batch_id, chunks.chunk, chunks.chunk_lo, chunks.width, chunks.take):
+    for row, (b, c, lo, width, take) in enumerate(
+        zip(chunks["batch_id"], chunks["chunk"], chunks["chunk_lo"], chunks["width"], chunks["take"])
+    ):
         if take >= width:
             offs = np.arange(width, dtype=np.int64)
         else:
@@ -100,21 +109,28 @@ def _draw_chunks(chunks: pd.DataFrame, seed: int, chunk: int) -> pd.DataFrame:
         values = int(lo) + offs
         # Times are 32-bit: a value past the top wraps around as 32-bit arithmetic does.
         values = ((values + (1 << 31)) % (1 << 32)) - (1 << 31)
-        out.append(pd.DataFrame({
+        part = pd.DataFrame({
             "batch_id": np.int64(b),
             "seq": int(c) * chunk + np.arange(len(offs), dtype=np.int64),
             "t": values.astype(np.int32),
-        }))
+        })
+        for name in carry:
+            part[name] = chunks[name].iloc[row]
+        out.append(part)
     if not out:
-        return pd.DataFrame({"batch_id": pd.Series(dtype="int64"), "seq": pd.Series(dtype="int64"), "t": pd.Series(dtype="int32")})
+        empty = {"batch_id": pd.Series(dtype="int64"), "seq": pd.Series(dtype="int64"), "t": pd.Series(dtype="int32")}
+        for name in carry:
+            empty[name] = chunks[name].iloc[:0]
+        return pd.DataFrame(empty)
     return pd.concat(out, ignore_index=True)
 
 
-def draw_batches(batches: DataFrame, seed: int, chunk: int = DRAW_CHUNK) -> DataFrame:
+def draw_batches(batches: DataFrame, seed: int, chunk: int = DRAW_CHUNK, carry: tuple = ()) -> DataFrame:
     """For each batch draw its ``k`` distinct times uniformly from [range_lo, range_hi].
 
     When k exceeds the range, the batch gets range_lo .. range_lo + k - 1 instead. Output:
-    ``batch_id, seq, t`` with ``seq`` the draw's place within its batch.
+    ``batch_id, seq, t`` with ``seq`` the draw's place within its batch, plus the batch
+    columns named in ``carry`` (carried along, so no join back to the batches is needed).
 
     The range is cut into chunks; how many of the k draws fall into each chunk follows the
     multivariate hypergeometric law (exactly as for one draw over the whole range), and each
@@ -128,9 +144,13 @@ def draw_batches(batches: DataFrame, seed: int, chunk: int = DRAW_CHUNK) -> Data
     chunks = batches.select("batch_id", "range_lo", "range_hi", "k").mapInPandas(
         lambda it: (_plan_chunks(pdf, seed, chunk) for pdf in it), plan_schema
     )
+    if carry:
+        # One row per batch joins one row per chunk: the build side is the batch table.
+        chunks = chunks.join(batches.select("batch_id", *carry), "batch_id")
     # Spread chunks by hash so a batch with many chunks is drawn by many tasks.
     spread = chunks.repartition("batch_id", "chunk")
+    carried = [f"{c} {batches.schema[c].dataType.simpleString()}" for c in carry]
+    draw_schema = ", ".join(["batch_id bigint", "seq bigint", "t int", *carried])
     return spread.mapInPandas(
-        lambda it: (_draw_chunks(pdf, seed, chunk) for pdf in it),
-        "batch_id bigint, seq bigint, t int",
+        lambda it: (_draw_chunks(pdf, seed, chunk, carry) for pdf in it), draw_schema
     )

@@ -1,0 +1,22 @@
+"""Reading log folders back: plain lines, lines with their file, and key/value tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logweave.sources.text import scan_key_value, scan_text_lines, scan_with_provenance
+
+
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``value``: one row per line of every log file below ``folder``."""
+    return scan_text_lines(spark, folder)
+
+
+def read_log_folder_with_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, value``: lines tagged with their file's path relative to ``folder``."""
+    return scan_with_provenance(spark, folder).select("file_name", "value")
+
+
+def read_key_values(spark: SparkSession, path: str) -> DataFrame:
+    """``key, n`` from a white-space separated name/integer table such as the offset table."""
+    return scan_key_value(spark, path)
