@@ -23,3 +23,15 @@ def _bmp_non_ascii_digits() -> str:
 NON_ASCII_DIGITS: str = _bmp_non_ascii_digits()
 ASCII_EQUIVALENTS: str = "".join(str(unicodedata.digit(ch)) for ch in NON_ASCII_DIGITS)
 ALL_DIGITS: str = "0123456789" + NON_ASCII_DIGITS
+
+
+def code_point_ranges(chars: str) -> list[tuple[int, int]]:
+    """The code points of ``chars`` as sorted, inclusive, maximal contiguous ranges."""
+    points = sorted({ord(c) for c in chars})
+    ranges: list[tuple[int, int]] = []
+    for cp in points:
+        if ranges and cp == ranges[-1][1] + 1:
+            ranges[-1] = (ranges[-1][0], cp)
+        else:
+            ranges.append((cp, cp))
+    return ranges

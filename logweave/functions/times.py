@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweave.functions.digits import ALL_DIGITS, ASCII_EQUIVALENTS, NON_ASCII_DIGITS
+from logweave.functions.digits import ALL_DIGITS, ASCII_EQUIVALENTS, NON_ASCII_DIGITS, code_point_ranges
 
 # A whole line that is an optional sign and one or more decimal digits, nothing else: no white
 # space, point, exponent, separator or prefix. \A and \z anchor at the very start and end (a
-# plain $ would also match before a final line break).
-TIME_SPELLING = r"\A[+-]?[" + ALL_DIGITS + r"]+\z"
+# plain $ would also match before a final line break). The digit class is written as ranges
+# (each script's digits are contiguous), which Java's regex engine tests far faster than a
+# class of single characters.
+ASCII_TIME_SPELLING = r"\A[+-]?[0-9]+\z"
+TIME_SPELLING = (
+    r"\A[+-]?["
+    + "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in code_point_ranges(ALL_DIGITS))
+    + r"]+\z"
+)
 
 # The largest number of distinct times one bucket of time_bucket can hold is 2**TIME_BUCKET_BITS,
 # and a 32-bit time falls into one of 2**(32 - TIME_BUCKET_BITS) buckets.
@@ -25,12 +32,14 @@ def parse_time(value) -> Column:
     """The INT time a raw line spells, or NULL when the line is not a 32-bit integer.
 
     Accepts a sign, leading zeros and non-ASCII decimal digits; rejects NULL, padding and
-    anything outside [-2147483648, 2147483647]. The cheap spelling check runs first, so the
-    digit translation only touches short candidate strings.
+    anything outside [-2147483648, 2147483647]. Plain ASCII spellings take the first branch;
+    only the remaining lines are matched against all decimal digits and translated.
     """
     v = _col(value)
     ascii_digits = F.translate(v, NON_ASCII_DIGITS, ASCII_EQUIVALENTS)
-    return F.when(v.rlike(TIME_SPELLING), ascii_digits.try_cast("int"))
+    return F.when(v.rlike(ASCII_TIME_SPELLING), v.try_cast("int")).when(
+        v.rlike(TIME_SPELLING), ascii_digits.try_cast("int")
+    )
 
 
 def parse_time_or_fail(value) -> Column:

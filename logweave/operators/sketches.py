@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
-    """One row ``n_distinct DOUBLE``: HyperLogLog++ estimate of distinct non-NULL values.
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
+    """One row ``n_distinct DOUBLE``: HyperLogLog estimate of distinct non-NULL values.
 
-    With rsd 0.005 each task keeps 2**16 six-bit registers; the typical relative error is
-    0.5%. Repeats do not change the estimate; empty input gives 0.
+    Each task builds a DataSketches HLL sketch of 2**lg_k registers (64 KB at lg_k 16, a
+    relative standard error of about 0.4%); sketches are merged as binary unions. Repeats do
+    not change the estimate; empty input gives 0.
     """
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("n_distinct"))
+    return df.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias("n_distinct")
+    )
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities, accuracy: int = 10_000) -> DataFrame:
