@@ -42,6 +42,21 @@ def parse_time(value) -> Column:
     )
 
 
+def is_time(value) -> Column:
+    """TRUE when the line is a valid time (see parse_time), FALSE otherwise, never NULL."""
+    return parse_time(value).isNotNull()
+
+
+def time_of_valid(value) -> Column:
+    """The INT time of a line already known to be valid, without re-running the checks.
+
+    Used after filtering on is_time, so a query evaluates the spelling checks once per row:
+    Catalyst would otherwise copy a parsed column into the filter below it and parse twice.
+    """
+    v = _col(value)
+    return F.coalesce(v.try_cast("int"), F.translate(v, NON_ASCII_DIGITS, ASCII_EQUIVALENTS).try_cast("int"))
+
+
 def parse_time_or_fail(value) -> Column:
     """As parse_time, but a line that does not parse fails the query instead of giving NULL."""
     v = _col(value)

@@ -5,25 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key holding more than this share of all rows is treated as hot. At most this many keys
-# can be hot, which bounds the broadcast table.
-MAX_HOT_KEYS = 1024
+# A shuffle group never holds more than about 1/MAX_SHARE_INVERSE of all rows.
+MAX_SHARE_INVERSE = 1024
 
 
 def lookup_by_key(
-    rows: DataFrame, table: DataFrame, key: str, count_col: str, max_hot: int = MAX_HOT_KEYS
+    rows: DataFrame, table: DataFrame, key: str, count_col: str, max_hot: int = MAX_SHARE_INVERSE
 ) -> DataFrame:
-    """Inner-join ``table`` (unique on ``key``) onto ``rows``, splitting hot keys off.
+    """Inner-join ``table`` (unique on ``key``) onto ``rows`` in one pass, salting hot keys.
 
-    ``table[count_col]`` must be the number of ``rows`` carrying each key. Keys with more than
-    1/max_hot of all rows go by broadcast: there are at most ``max_hot`` of them, a proven
-    bound. The rest go through a shuffle join in which no key holds more than 1/max_hot of the
-    rows, so no task receives a hot key's rows.
+    ``table[count_col]`` must be the number of ``rows`` carrying each key. A key holding the
+    share f of all rows is split into ceil(f * max_hot) salts, so no (key, salt) group holds
+    more than about 1/max_hot of the rows; the table side repeats each hot key once per salt.
+    Only keys with more than 1/max_hot of the rows get salts, so at most ``max_hot`` keys do:
+    that small table is broadcast (a proven bound), and the table side grows by at most
+    2 * max_hot rows. Rows of one key are spread by a hash of the whole row.
     """
     total = table.agg(F.sum(count_col)).scalar()
-    is_hot = F.col(count_col) * F.lit(max_hot) > total
-    hot = table.where(is_hot)
-    cold = table.where(~is_hot)
-    hot_rows = rows.join(F.broadcast(hot), key)
-    cold_rows = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key)
-    return hot_rows.unionByName(cold_rows)
+    salts = F.greatest(F.lit(1), F.ceil(F.col(count_col) * F.lit(max_hot) / total)).cast("int")
+    salted_table = table.withColumn("_salts", salts)
+    hot = salted_table.where(F.col("_salts") > 1).select(key, "_salts")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_salts")).cast("int")
+    salted_rows = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(spread)
+    ).drop("_salts")
+    repeated = salted_table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted_rows.join(repeated, [key, "_salt"]).drop("_salt")

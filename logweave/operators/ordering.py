@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.prefix import ordered_prefix
+from logweave.operators.stable import materialize
 from logweave.session import ensure_checkpoint_dir
 
 
@@ -98,7 +99,7 @@ def running_distinct(
         by, order, F.lit(1).alias("_w"), *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c not in (by, order)]
     ).unionByName(rows.select(*rows.columns, F.lit(0).alias("_w")))
     counted = ordered_prefix(
-        events,
+        materialize(events),
         order=[F.col(order), F.col("_w").desc()],
         bucket=F.shiftright(F.col(order), bucket_bits),
         by=(by,),

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.times import parse_time, parse_time_or_fail
+from logweave.functions.times import is_time, parse_time, parse_time_or_fail, time_of_valid
 
 
 def parse_times_lenient(df: DataFrame, col: str = "value", out: str = "t", keep=("line_id",)) -> DataFrame:
     """Keep rows whose whole line is a 32-bit integer, typed as INT ``out``; drop the rest silently.
 
-    Repeated rows are kept. ``keep`` names the columns carried along.
+    Repeated rows are kept. ``keep`` names the columns carried along. The filter runs the
+    spelling checks on the raw line; the projection then only converts.
     """
-    return (
-        df.where(F.col(col).isNotNull())
-        .select(*keep, parse_time(col).alias(out))
-        .where(F.col(out).isNotNull())
-    )
+    return df.where(F.col(col).isNotNull() & is_time(col)).select(*keep, time_of_valid(col).alias(out))
 
 
 def parse_times_strict(df: DataFrame, col: str = "value", out: str = "t", keep=("line_id",)) -> DataFrame:

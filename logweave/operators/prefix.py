@@ -31,23 +31,28 @@ def ordered_prefix(
     running_col: sum of ``weight`` over the rows of the group up to and including the row.
 
     ``order`` must be unique within ``by`` (ties would make ranks arbitrary). ``bucket`` must
-    not decrease as ``order`` grows within a group. Set ``bounded_buckets`` when the number of
+    not decrease as ``order`` grows within a group. Weights must not be negative (a bucket's
+    total is its last running sum). Set ``bounded_buckets`` when the number of
     (group, bucket) pairs has a known small bound, so the offsets are broadcast.
     """
     by = list(by)
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
     in_bucket = Window.partitionBy(*by, b).orderBy(*order)
-    local = with_b.withColumn("_rank_in", F.row_number().over(in_bucket) - 1)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    local = df.withColumn(b, bucket).withColumn("_rank_in", F.row_number().over(in_bucket) - 1)
     if weight is not None:
         w = F.col(weight) if isinstance(weight, str) else weight
         local = local.withColumn(
             "_run_in",
             F.sum(w).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        aggs.append(F.sum(w).alias("_wsum"))
-    totals = with_b.groupBy(*by, b).agg(*aggs)
+    # Bucket totals come from the ranked rows, which are already partitioned by bucket: the
+    # aggregate needs no shuffle of its own, and both sides of the join below share the one
+    # shuffle of the input by bucket.
+    # Both totals read the window's own columns, so the optimizer keeps the two sides alike.
+    aggs = [(F.max("_rank_in") + 1).cast("bigint").alias("_rows")]
+    if weight is not None:
+        aggs.append(F.max("_run_in").alias("_wsum"))
+    totals = local.groupBy(*by, b).agg(*aggs)
     earlier = (Window.partitionBy(*by) if by else Window).orderBy(b).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -15,6 +15,7 @@ from logweave.operators.counting import count_by_time
 from logweave.operators.lookup import lookup_by_key
 from logweave.operators.ordering import number_rows
 from logweave.operators.prefix import index_times
+from logweave.operators.stable import materialize
 
 
 def with_shard(times: DataFrame, t: str = "t", num_shards: int = 4) -> DataFrame:
@@ -57,7 +58,7 @@ def shard_group_table(times: DataFrame, t: str = "t", num_shards: int = 4) -> Da
     group_id = start index of the time's shard + distinct times of that shard below t. Offsets
     count rows while ids count distinct times, so ids leave gaps between shards.
     """
-    hist = with_shard(count_by_time(times, t), t, num_shards)
+    hist = materialize(with_shard(count_by_time(times, t), t, num_shards))
     offsets = shard_offsets(hist.groupBy("shard").agg(F.sum("n").alias("n")))
     ranked = index_times(hist, t=t, n="n", by=("shard",))
     return attach_offsets(ranked, offsets).select(
@@ -67,19 +68,19 @@ def shard_group_table(times: DataFrame, t: str = "t", num_shards: int = 4) -> Da
 
 def global_group_table(times: DataFrame, t: str = "t") -> DataFrame:
     """Per distinct time: ``t, n, group_id`` = 1 + distinct times below t (dense rank from 1)."""
-    ranked = index_times(count_by_time(times, t), t=t, n="n")
+    ranked = index_times(materialize(count_by_time(times, t)), t=t, n="n")
     return ranked.select(t, "n", (F.col("idx") + 1).alias("group_id"))
 
 
 def shard_group_ids(times: DataFrame, t: str = "t", num_shards: int = 4) -> DataFrame:
     """Add ``shard`` and ``group_id`` to every row (see shard_group_table)."""
-    table = shard_group_table(times, t, num_shards)
+    table = materialize(shard_group_table(times, t, num_shards))
     return lookup_by_key(times, table, t, count_col="n").drop("n")
 
 
 def global_group_ids(times: DataFrame, t: str = "t") -> DataFrame:
     """Add ``group_id`` (global dense rank of t from 1) to every row."""
-    table = global_group_table(times, t)
+    table = materialize(global_group_table(times, t))
     return lookup_by_key(times, table, t, count_col="n").drop("n")
 
 

@@ -15,6 +15,7 @@ from logweave.functions.times import minutes_since
 from logweave.operators.counting import count_by_time
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.prefix import index_times
+from logweave.operators.stable import materialize
 from logweave.plans.reference_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
 from logweave.sources.sinks import sink_ordered_lines
@@ -23,13 +24,13 @@ from logweave.sources.tables import read_table
 
 def timeline_report(times: DataFrame, t: str = "t") -> DataFrame:
     """``idx, t, n, line`` per distinct time (idx = distinct times below t)."""
-    ranked = index_times(count_by_time(times, t), t=t, n="n")
+    ranked = index_times(materialize(count_by_time(times, t)), t=t, n="n")
     return ranked.select("idx", t, "n", timeline_line("idx", t, "n").alias("line"))
 
 
 def cumulative_report(times: DataFrame, t: str = "t") -> DataFrame:
     """``t, cum, line`` per distinct time (cum = items at or before t)."""
-    ranked = index_times(count_by_time(times, t), t=t, n="n")
+    ranked = index_times(materialize(count_by_time(times, t)), t=t, n="n")
     return ranked.select(t, "cum", cumulative_line("cum", t).alias("line"))
 
 

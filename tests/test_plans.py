@@ -32,10 +32,15 @@ def test_no_python_and_no_single_partition_over_raw_rows(times, build):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = timeline_report(parse_times_lenient(spark.read.parquet(f"{sf001}/log_lines.parquet"), keep=()))
+    from logweave.operators.counting import count_by_time
+
+    df = count_by_time(parse_times_lenient(spark.read.parquet(f"{sf001}/log_lines.parquet"), keep=()))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(value)]" in plan
     assert "ReadSchema: struct<value:string>" in plan
+    # The spelling checks run once per row, in the filter; the projection only converts.
+    project = [line for line in plan.splitlines() if "Project [" in line and " AS t#" in line]
+    assert project and all("RLIKE" not in line for line in project)
 
 
 def test_word_count_combines_map_side(spark, sf001):
