@@ -2,7 +2,8 @@
 
 The stored table is a parquet folder partitioned by ``part`` = pmod(xxhash64(key), parts).
 Each partition holds two kinds of rows: count rows (key, n) and ledger rows naming the sources
-(a batch, a file) whose counts it already contains. A merge rewrites only the partitions that
+(a batch, a file) whose counts it already contains. Every row also records ``parts``, the
+table's layout, so later merges hash keys the same way whatever they are asked for. A merge rewrites only the partitions that
 new data touches, and writes their counts and their ledger together, by dynamic partition
 overwrite. A rerun after a stop skips, partition by partition, every source already merged
 there, so no source is counted twice.
@@ -17,13 +18,14 @@ from pyspark.sql.types import DataType
 
 from logweave.session import ensure_checkpoint_dir
 
-DEFAULT_PARTS = 64
+# Parts of a new table; choose about one part per few million distinct keys.
+DEFAULT_PARTS = 16
 
 
 def _state_schema(key_type: DataType, source_type: DataType) -> str:
     return (
         f"key {key_type.simpleString()}, n bigint, "
-        f"source {source_type.simpleString()}, part int"
+        f"source {source_type.simpleString()}, parts int, part int"
     )
 
 
@@ -50,11 +52,14 @@ def merge_counts(
     """Upsert ``increments`` (rows of key, source, n) into the stored table at ``path``.
 
     Counts of a key are added to the stored count or inserted when the key is new. Increments
-    of a source already recorded in a partition's ledger are ignored there.
+    of a source already recorded in a partition's ledger are ignored there. ``parts`` sets the
+    layout of a new table; an existing table keeps its own.
     """
     key_type = increments.schema[key].dataType
     source_type = increments.schema[source].dataType
     state = read_state(spark, path, key_type, source_type)
+    stored_parts = state.agg(F.max("parts")).first()[0]
+    parts = int(stored_parts or parts)
     inc = increments.select(
         F.col(key).alias("key"), F.col(source).alias("source"), F.col(n).cast("bigint").alias("n")
     ).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int"))
@@ -67,13 +72,16 @@ def merge_counts(
         .unionByName(fresh.select("part", "key", "n"))
         .groupBy("part", "key")
         .agg(F.sum("n").alias("n"))
-        .select("key", "n", F.lit(None).cast(source_type).alias("source"), "part")
+        .select("key", "n", F.lit(None).cast(source_type).alias("source"), F.lit(parts).alias("parts"), "part")
     )
     entries = (
         kept.where(F.col("key").isNull()).select("part", "source")
         .unionByName(fresh.select("part", "source"))
         .distinct()
-        .select(F.lit(None).cast(key_type).alias("key"), F.lit(None).cast("bigint").alias("n"), "source", "part")
+        .select(
+            F.lit(None).cast(key_type).alias("key"), F.lit(None).cast("bigint").alias("n"), "source",
+            F.lit(parts).alias("parts"), "part",
+        )
     )
     # Cut the lineage to the stored files before overwriting their partitions.
     ensure_checkpoint_dir(spark)
