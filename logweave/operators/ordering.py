@@ -50,6 +50,15 @@ def number_rows(df: DataFrame, order: list, pos_col: str = "pos") -> DataFrame:
     )
 
 
+def sort_global(df: DataFrame, col: str, tiebreak: list | None = None) -> DataFrame:
+    """``pos`` and all columns of ``df`` in one ascending total order of ``col``.
+
+    Signed numeric order for numbers and code-point order for strings; ``tiebreak`` columns
+    let the range sort split a hot value across tasks.
+    """
+    return number_rows(df, [col] + list(tiebreak or []))
+
+
 def compare_by_position(
     actual: DataFrame,
     expected: DataFrame,

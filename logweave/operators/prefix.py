@@ -90,3 +90,8 @@ def index_times(hist: DataFrame, t: str = "t", n: str = "n", by: tuple = ()) ->
         rank_col="idx",
         running_col="cum",
     )
+
+
+def cumulative_count(hist: DataFrame, t: str = "t", n: str = "n") -> DataFrame:
+    """``t, cum``: items at or before each time, from a table of distinct times with counts."""
+    return index_times(hist, t=t, n=n).select(t, "cum")

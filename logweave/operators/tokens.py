@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.text import tokens
+from logweave.functions.text import report_field, tokens
 
 
 def tokenize(df: DataFrame, col: str = "value", keep=("line_id",)) -> DataFrame:
@@ -52,3 +52,11 @@ def top_counts(counts: DataFrame, key: str = "word", n_col: str = "n", top: int
     n_above = above.agg(F.count(F.lit(1))).scalar()
     at_cutoff = chosen.where(F.col(n_col) == cutoff).withColumn("rank", (n_above + 1).cast("bigint"))
     return ranked_above.unionByName(at_cutoff).select(key, n_col, "rank")
+
+
+def extract_report_field(df: DataFrame, col: str = "value", index: int = 5) -> DataFrame:
+    """``field``: field ``index`` (0-based) of each report line split at runs of white space.
+
+    Field 5 of a group report line is its time.
+    """
+    return df.select(report_field(col, index).alias("field"))

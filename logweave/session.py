@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints, job state and scratch outputs of this library go below it, so they survive the
-    loss of an executor. The location is never invented here: a session without one is an error.
+    loss of an executor. On a cluster the location is never invented: a session without one is
+    an error. A local-mode session (one machine, as in tests) without one gets a new folder of
+    its own under the system's temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="logweave-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
