@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.stable import materialize
+
 
 def approx_distinct(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
     """One row ``n_distinct DOUBLE``: HyperLogLog estimate of distinct non-NULL values.
@@ -43,9 +45,11 @@ def heavy_hitters(items: DataFrame, col: str, support: float = 0.001, error: flo
     least the true count minus N/(k+1) < error*N, where N is the number of items. Values whose
     estimate reaches (support - error)*N are reported, so every value with n >= support*N is
     reported and none with n < (support - error)*N.
+
+    The per-partition counts are materialized: N is their sum, so the items are read once.
     """
     k = math.ceil(1.0 / error)
-    per_part = (
+    per_part = materialize(
         items.select(F.spark_partition_id().alias("_part"), col)
         .groupBy("_part", col)
         .agg(F.count(F.lit(1)).alias("_c"))
@@ -62,7 +66,7 @@ def heavy_hitters(items: DataFrame, col: str, support: float = 0.001, error: flo
         .select(col, (F.col("_c") - F.coalesce("_cut", F.lit(0))).alias("_est"))
         .where(F.col("_est") > 0)
     )
-    total = items.agg(F.count(F.lit(1))).scalar()
+    total = per_part.agg(F.sum("_c")).scalar()
     merged = summary.groupBy(col).agg(F.sum("_est").alias("n_est"))
     return merged.where(F.col("n_est") >= F.lit(support - error) * total).select(
         col, F.col("n_est").cast("bigint")

@@ -38,10 +38,14 @@ def top_counts(counts: DataFrame, key: str = "word", n_col: str = "n", top: int
 
     rank = 1 + number of rows with a strictly larger count. The ``top``-th largest count is
     found by a distributed top-k (each task keeps ``top`` rows), every row with at least that
-    count is selected, and ranks are taken within that small set.
+    count is selected, and ranks are taken within that small set. The counts are materialized
+    first, as the cut-off, the rank offset and the result all read them.
     """
     from pyspark.sql import Window
 
+    from logweave.operators.stable import materialize
+
+    counts = materialize(counts)
     cutoff = counts.orderBy(F.col(n_col).desc()).limit(top).agg(F.min(n_col)).scalar()
     chosen = counts.where(F.col(n_col) >= cutoff)
     above = chosen.where(F.col(n_col) > cutoff)

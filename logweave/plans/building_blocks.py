@@ -25,7 +25,7 @@ from logweave.operators.shards import (
 )
 from logweave.operators.stable import materialize
 from logweave.operators.tokens import extract_report_field, word_count
-from logweave.plans.grouping import NUM_SHARDS, _SHARDED
+from logweave.plans.grouping import NUM_SHARDS, SHARDS_SQL
 from logweave.plans.reference_sql import PARSED_SQL, TOKENS_SQL, with_prelude
 from logweave.plans.timeline import cumulative_report, timeline_report
 from logweave.session import fresh_dir
@@ -156,13 +156,13 @@ SHARD_IDS_SQL = with_prelude(
        CAST(start_index + dense_rank() OVER (PARTITION BY shard ORDER BY t) - 1 AS BIGINT) AS group_id
 FROM sharded JOIN offsets USING (shard)""",
     PARSED_SQL,
-    _SHARDED,
+    SHARDS_SQL,
 )
 GLOBAL_IDS_SQL = with_prelude(
     "SELECT line_id, t, CAST(dense_rank() OVER (ORDER BY t) AS BIGINT) AS group_id FROM valid", PARSED_SQL
 )
 ROWS_WITH_OFFSETS_SQL = with_prelude(
-    "SELECT line_id, shard, t, start_index FROM sharded JOIN offsets USING (shard)", PARSED_SQL, _SHARDED
+    "SELECT line_id, shard, t, start_index FROM sharded JOIN offsets USING (shard)", PARSED_SQL, SHARDS_SQL
 )
 SORTED_TIMES_SQL = with_prelude(
     "SELECT CAST(row_number() OVER (ORDER BY t) AS BIGINT) AS pos, t FROM valid", PARSED_SQL
@@ -181,7 +181,7 @@ GROUP_LINES_SQL = with_prelude(
        start_index + dense_rank() OVER (PARTITION BY shard ORDER BY t) - 1, t) AS line
 FROM sharded JOIN offsets USING (shard)""",
     PARSED_SQL,
-    _SHARDED,
+    SHARDS_SQL,
 )
 REPORT_TIMES_SQL = with_prelude("SELECT CAST(t AS VARCHAR) AS field FROM valid", PARSED_SQL)
 KEY_VALUE_LINES_SQL = with_prelude(
@@ -189,4 +189,4 @@ KEY_VALUE_LINES_SQL = with_prelude(
 )
 NON_NEGATIVE_TIME_LINES_SQL = with_prelude("SELECT CAST(t AS VARCHAR) AS value FROM valid WHERE t >= 0", PARSED_SQL)
 ALL_TIME_LINES_SQL = with_prelude("SELECT CAST(t AS VARCHAR) AS value FROM valid", PARSED_SQL)
-SHARDED_TIMES_SQL = with_prelude("SELECT shard, t FROM sharded", PARSED_SQL, _SHARDED)
+SHARDED_TIMES_SQL = with_prelude("SELECT shard, t FROM sharded", PARSED_SQL, SHARDS_SQL)

@@ -114,7 +114,7 @@ def grouping_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_grouping_order_check(spark, lines, fresh_dir(spark, "grouping_check"))
 
 
-_SHARDED = """
+SHARDS_SQL = """
 sharded AS (SELECT line_id, t, CAST((t & 2147483647) % 4 AS INTEGER) AS shard FROM valid),
 sizes AS (SELECT shard, count(*) AS n FROM sharded GROUP BY shard),
 offsets AS (SELECT shard, CAST(1 + sum(n) OVER (ORDER BY shard) - n AS BIGINT) AS start_index FROM sizes)"""
@@ -125,7 +125,7 @@ FROM (SELECT line_id, shard, t,
              CAST(start_index + dense_rank() OVER (PARTITION BY shard ORDER BY t) - 1 AS BIGINT) AS group_id
       FROM sharded JOIN offsets USING (shard))""",
     PARSED_SQL,
-    _SHARDED,
+    SHARDS_SQL,
 )
 
 GLOBAL_GROUPING_SQL = with_prelude(
@@ -139,14 +139,14 @@ GROUPING_ORDER_CHECK_SQL = with_prelude(
     PARSED_SQL,
 )
 
-COUNT_BY_SHARD_SQL = with_prelude("SELECT shard, n FROM sizes", PARSED_SQL, _SHARDED)
+COUNT_BY_SHARD_SQL = with_prelude("SELECT shard, n FROM sizes", PARSED_SQL, SHARDS_SQL)
 
-SHARD_OFFSETS_SQL = with_prelude("SELECT shard, start_index FROM offsets", PARSED_SQL, _SHARDED)
+SHARD_OFFSETS_SQL = with_prelude("SELECT shard, start_index FROM offsets", PARSED_SQL, SHARDS_SQL)
 
 SHARD_AND_SORT_SQL = with_prelude(
     "SELECT shard, CAST(row_number() OVER (PARTITION BY shard ORDER BY t) AS BIGINT) AS pos, t FROM sharded",
     PARSED_SQL,
-    _SHARDED,
+    SHARDS_SQL,
 )
 
 SORT_TIMES_GLOBAL_SQL = with_prelude(
@@ -154,5 +154,5 @@ SORT_TIMES_GLOBAL_SQL = with_prelude(
 )
 
 KEY_VALUE_OFFSETS_SQL = with_prelude(
-    "SELECT 'shard-' || shard AS key, start_index AS n FROM offsets", PARSED_SQL, _SHARDED
+    "SELECT 'shard-' || shard AS key, start_index AS n FROM offsets", PARSED_SQL, SHARDS_SQL
 )

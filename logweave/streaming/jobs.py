@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logweave.functions.reports import cumulative_line
 from logweave.operators.parsing import classify_lines, parse_times_lenient
+from logweave.operators.prefix import index_times
 from logweave.operators.tokens import words
+from logweave.plans.timeline import read_cumulative_report as _parse_cumulative
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -106,18 +109,13 @@ def start_cumulative_timeline(
 
 def cumulative_report_from_counts(hist: DataFrame) -> DataFrame:
     """``t, cum, line`` from a table of distinct times with counts ``t, n``."""
-    from logweave.functions.reports import cumulative_line
-    from logweave.operators.prefix import index_times
-
     ranked = index_times(hist, t="t", n="n")
     return ranked.select("t", "cum", cumulative_line("cum", "t").alias("line"))
 
 
 def read_cumulative_report(spark: SparkSession, report: str) -> DataFrame:
     """The current cumulative report: ``t, cum, line``."""
-    from logweave.plans.timeline import read_cumulative_report as parse_back
-
-    return parse_back(spark, report)
+    return _parse_cumulative(spark, report)
 
 
 def start_clean_times(
