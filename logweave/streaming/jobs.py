@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,29 +85,46 @@ def start_cumulative_timeline(
 ) -> StreamingQuery:
     """Keep the cumulative timeline (``<cum> :<t>`` per distinct time) of a stream of log lines.
 
-    Per-time counts are kept in the state store and published to ``table``; after each
-    micro-batch the report folder is rewritten from the current counts (in ascending t), so a
-    time's total changes only when lines at or before it arrive.
+    Per-time counts are kept in the state store. After each micro-batch the changed totals
+    replace their rows in a snapshot of all counts (``<table>/snapshot/epoch=<id>``, built from
+    the previous epoch's snapshot, so no micro-batch reads the whole history), and the report
+    folder is rewritten from that snapshot in ascending t. A time's total changes only when
+    lines at or before it arrive. A replayed micro-batch rebuilds the same snapshot.
     """
     counts = parse_times_lenient(lines, keep=()).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
 
-    def publish_and_report(df: DataFrame, epoch_id: int) -> None:
-        _publish(df, epoch_id, table)
+    def snapshot_and_report(df: DataFrame, epoch_id: int) -> None:
         session = df.sparkSession
-        hist = current_counts(session, table, "t")
-        cumulative = cumulative_report_from_counts(hist)
-        cumulative.orderBy("t").select(F.col("line").alias("value")).write.mode("overwrite").text(report)
+        changed = df.select("t", "n")
+        previous = _read_if_present(session, f"{table}/snapshot/epoch={epoch_id - 1}")
+        current = changed
+        if previous is not None:
+            current = previous.join(changed, "t", "left_anti").unionByName(changed)
+        current.write.mode("overwrite").parquet(f"{table}/snapshot/epoch={epoch_id}")
+        hist = session.read.parquet(f"{table}/snapshot/epoch={epoch_id}")
+        cumulative_report_from_counts(hist).orderBy("t").select(F.col("line").alias("value")).write.mode(
+            "overwrite"
+        ).text(report)
 
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish_and_report)
+        .foreachBatch(snapshot_and_report)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def cumulative_report_from_counts(hist: DataFrame) -> DataFrame:
     """``t, cum, line`` from a table of distinct times with counts ``t, n``."""
     ranked = index_times(hist, t="t", n="n")

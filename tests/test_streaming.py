@@ -52,15 +52,22 @@ def test_word_count_stream(spark, odd, tmp_path):
     _same(current_counts(spark, str(tmp_path / "wc"), "word"), word_count(prose))
 
 
-def test_cumulative_stream(spark, odd, tmp_path):
+def test_cumulative_stream_across_a_restart(spark, odd, tmp_path):
     lines = spark.read.parquet(f"{odd}/log_lines.parquet")
-    landing = str(tmp_path / "in")
-    _land(lines, landing, 3)
+    landing, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    counts, report = str(tmp_path / "c"), str(tmp_path / "report")
+    early, late = lines.where(F.col("batch_id") % 3 != 0), lines.where(F.col("batch_id") % 3 == 0)
+    _land(early, landing, 3)
+    start_cumulative_timeline(
+        spark, land_stream(spark, landing, lines.schema, 2), ck, counts, report, available_now=True
+    ).awaitTermination()
+    _same(read_cumulative_report(spark, report), cumulative_report(parse_times_lenient(early, keep=())))
+    # Older lines arrive after a restart: totals at and after their times must grow.
+    _land(late, landing, 2)
     start_cumulative_timeline(
-        spark, land_stream(spark, landing, lines.schema, 2), str(tmp_path / "ck"), str(tmp_path / "c"),
-        str(tmp_path / "report"), available_now=True,
+        spark, land_stream(spark, landing, lines.schema, 2), ck, counts, report, available_now=True
     ).awaitTermination()
-    _same(read_cumulative_report(spark, str(tmp_path / "report")), cumulative_report(parse_times_lenient(lines, keep=())))
+    _same(read_cumulative_report(spark, report), cumulative_report(parse_times_lenient(lines, keep=())))
 
 
 def test_clean_stream_drops_replayed_lines(spark, odd, tmp_path):
