@@ -9,7 +9,15 @@ from logweave.operators.counting import (
 )
 from logweave.operators.lookup import lookup_by_key
 from logweave.operators.merge import merge_counts, stored_counts
-from logweave.operators.ordering import compare_by_position, number_rows, running_distinct, sort_global, sort_stable
+from logweave.operators.ordering import (
+    compare_by_position,
+    compare_numbered,
+    number_rows,
+    number_sorted,
+    running_distinct,
+    sort_global,
+    sort_stable,
+)
 from logweave.operators.parsing import (
     classify_lines,
     line_validation_by_file,
@@ -36,7 +44,7 @@ from logweave.operators.tokens import extract_report_field, tokenize, top_counts
 
 __all__ = [
     "approx_distinct", "approx_quantiles", "attach_offsets", "batch_range_check",
-    "classify_lines", "compare_by_position", "cumulative_count", "extract_report_field", "materialize", "sort_global", "count_by", "count_by_shard", "count_by_time",
+    "classify_lines", "compare_by_position", "compare_numbered", "number_sorted", "cumulative_count", "extract_report_field", "materialize", "sort_global", "count_by", "count_by_shard", "count_by_time",
     "distinct_time_summary", "draw_batches", "global_group_ids", "global_group_table",
     "group_report", "heavy_hitters", "index_times", "line_validation_by_file", "lookup_by_key",
     "merge_counts", "number_rows", "ordered_prefix", "parse_times_lenient", "parse_times_strict",

@@ -24,11 +24,19 @@ def number_rows(df: DataFrame, order: list, pos_col: str = "pos") -> DataFrame:
     """Add ``pos_col``: the 1-based position of each row in ``order``.
 
     Rows are range-sorted (a hot value is split across tasks when ``order`` breaks its ties),
-    the sorted partitions are checkpointed, each partition is counted, and an exclusive running
-    total over those counts (one row per partition, a bounded table) gives each partition its
-    first position. No task sees more than its own partition.
+    the sorted partitions are checkpointed, and number_sorted numbers them. No task sees more
+    than its own partition.
+    """
+    return number_sorted(sort_stable(df, order), pos_col)
+
+
+def number_sorted(stable: DataFrame, pos_col: str = "pos") -> DataFrame:
+    """Add ``pos_col`` to a checkpointed frame whose partitions are in order (see sort_stable).
+
+    Each partition is counted, and an exclusive running total over those counts (one row per
+    partition, a bounded table that is broadcast) gives each partition its first position;
+    rows add their place within the partition.
     """
-    stable = sort_stable(df, order)
     tagged = stable.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -71,12 +79,15 @@ def compare_by_position(
     Both sides are numbered from 1 in their order and joined on position (a unique key, so the
     join is balanced). Equal positions give no row.
     """
-    a = number_rows(actual.select(*_cols(col, actual_order)), actual_order).select(
-        "pos", F.col(col).alias("actual")
-    )
-    e = number_rows(expected.select(*_cols(col, expected_order)), expected_order).select(
-        "pos", F.col(col).alias("expected")
-    )
+    a = number_rows(actual.select(*_cols(col, actual_order)), actual_order)
+    e = number_rows(expected.select(*_cols(col, expected_order)), expected_order)
+    return compare_numbered(a, e, col)
+
+
+def compare_numbered(actual: DataFrame, expected: DataFrame, col: str, pos: str = "pos") -> DataFrame:
+    """As compare_by_position, for two sides that already carry their positions."""
+    a = actual.select(F.col(pos).alias("pos"), F.col(col).alias("actual"))
+    e = expected.select(F.col(pos).alias("pos"), F.col(col).alias("expected"))
     return a.join(e, "pos", "full").where(~F.col("actual").eqNullSafe(F.col("expected")))
 
 
