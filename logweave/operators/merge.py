@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from logweave.session import ensure_checkpoint_dir
 
 # Parts of a new table; choose about one part per few million distinct keys.
 DEFAULT_PARTS = 16
@@ -83,11 +82,11 @@ def merge_counts(
             F.lit(parts).alias("parts"), "part",
         )
     )
-    # Cut the lineage to the stored files before overwriting their partitions.
-    ensure_checkpoint_dir(spark)
-    rewritten = counts.unionByName(entries).checkpoint(eager=True)
+    # Dynamic overwrite replaces the touched partition folders only at job commit, after every
+    # task has read the old files, so the job may read the partitions it rewrites.
     (
-        rewritten.repartition("part")
+        counts.unionByName(entries)
+        .repartition("part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StringType
 from logweave.operators.merge import DEFAULT_PARTS, merge_counts, stored_counts
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.sampling import draw_batches
+from logweave.operators.stable import materialize
 from logweave.operators.tokens import words
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
@@ -27,7 +28,8 @@ def run_batch_draw_job(spark: SparkSession, batches: DataFrame, root: str, seed:
     """
     if seed is None:
         raise ValueError("a seed is required")
-    draws = draw_batches(batches, seed, carry=("file_name", "written_ts"))
+    # Materialized once: the append and the returned rows then read the same draws.
+    draws = materialize(draw_batches(batches, seed, carry=("file_name", "written_ts")))
     run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     (
         draws.orderBy("file_name", "written_ts", "batch_id", "seq")
