@@ -28,7 +28,10 @@ NUM_SHARDS = 4
 
 def offset_table(times: DataFrame, num_shards: int = NUM_SHARDS) -> DataFrame:
     """``key, shard, start_index`` with key = ``shard-<s>``, one row per non-empty shard."""
-    offsets = shard_offsets(count_by_shard(times, "t", num_shards))
+    return _named_offsets(shard_offsets(count_by_shard(times, "t", num_shards)))
+
+
+def _named_offsets(offsets: DataFrame) -> DataFrame:
     return offsets.select(
         F.concat(F.lit("shard-"), F.col("shard").cast("string")).alias("key"), "shard", "start_index"
     )
@@ -56,7 +59,9 @@ def run_sharded_grouping_job(
     in_order.select("shard", F.col("t").cast("string").alias("value")).write.mode("overwrite").partitionBy(
         "shard"
     ).text(f"{output}/sorted")
-    sink_key_value(offset_table(times, num_shards), f"{output}/offsets", "key", "start_index", mode="overwrite")
+    # The sorted checkpoint holds every valid row with its shard: count there, not in the raw lines.
+    offsets = _named_offsets(shard_offsets(stable.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))))
+    sink_key_value(offsets, f"{output}/offsets", "key", "start_index", mode="overwrite")
     in_order.select("shard", F.col("line").alias("value")).write.mode("overwrite").partitionBy("shard").text(
         f"{output}/report"
     )
