@@ -26,7 +26,7 @@ from logweave.operators.shards import (
 from logweave.operators.stable import materialize
 from logweave.operators.tokens import extract_report_field, word_count
 from logweave.plans.grouping import NUM_SHARDS, SHARDS_SQL
-from logweave.plans.reference_sql import PARSED_SQL, TOKENS_SQL, with_prelude
+from logweave.plans.expected_sql import PARSED_SQL, TOKENS_SQL, with_prelude
 from logweave.plans.timeline import cumulative_report, timeline_report
 from logweave.session import fresh_dir
 from logweave.sources.sinks import sink_key_value, sink_lines_append, sink_lines_overwrite, sink_sorted_shards

@@ -17,7 +17,7 @@ from logweave.functions.text import report_field
 from logweave.operators.ordering import compare_numbered, number_rows, number_sorted, sort_stable
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.shards import count_by_shard, group_report, shard_offsets
-from logweave.plans.reference_sql import PARSED_SQL, with_prelude
+from logweave.plans.expected_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
 from logweave.sources.sinks import sink_key_value
 from logweave.sources.tables import read_table

@@ -24,7 +24,7 @@ from logweave.operators.parsing import (
 )
 from logweave.operators.sampling import sample_exact
 from logweave.operators.sketches import approx_distinct, approx_quantiles
-from logweave.plans.reference_sql import PARSED_SQL, with_prelude
+from logweave.plans.expected_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 

@@ -16,7 +16,7 @@ from logweave.operators.counting import count_by_time
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.prefix import index_times
 from logweave.operators.stable import materialize
-from logweave.plans.reference_sql import PARSED_SQL, with_prelude
+from logweave.plans.expected_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
 from logweave.sources.sinks import sink_ordered_lines
 from logweave.sources.tables import read_table

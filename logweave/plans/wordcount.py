@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.sketches import approx_distinct, heavy_hitters
 from logweave.operators.tokens import tokenize, top_counts, word_count, word_count_by, words
-from logweave.plans.reference_sql import TOKENS_SQL, with_prelude
+from logweave.plans.expected_sql import TOKENS_SQL, with_prelude
 from logweave.session import fresh_dir
 from logweave.sources.sinks import sink_key_value
 from logweave.sources.tables import read_table
