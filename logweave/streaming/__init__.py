@@ -8,6 +8,7 @@ of adding to it.
 """
 
 from logweave.streaming.jobs import (
+    compact_counts,
     current_counts,
     land_stream,
     start_clean_times,
@@ -17,6 +18,7 @@ from logweave.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_counts",
     "current_counts",
     "land_stream",
     "start_clean_times",

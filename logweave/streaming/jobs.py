@@ -40,17 +40,60 @@ def _publish(df: DataFrame, epoch_id: int, table: str) -> None:
     df.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
 
 
+def _snapshots(table: str) -> str:
+    return f"{table.rstrip('/')}_snapshots"
+
+
 def current_counts(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """The latest published count per key: ``key, n``."""
-    published = spark.read.parquet(table)
+    """The latest published count per key: ``key, n``.
+
+    Reads the newest snapshot (see compact_counts) and only the epochs published after it;
+    the epoch filter prunes the older epoch folders.
+    """
+    published = spark.read.parquet(table).select(key, "n", "epoch")
+    snapshots = _read_if_present(spark, _snapshots(table))
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        base = snapshots.where(F.col("upto") == upto).select(key, "n", F.lit(upto).cast("long").alias("epoch"))
+        published = base.unionByName(published.where(F.col("epoch") > upto))
+    return published.groupBy(key).agg(F.max_by("n", "epoch").alias("n"))
+
+
+def compact_counts(spark: SparkSession, table: str, key: str, upto: int) -> None:
+    """Fold every epoch up to ``upto`` into the snapshot ``<table>_snapshots/upto=<upto>``.
+
+    Readers then skip those epochs. Writing a snapshot again for the same epoch replaces it.
+    """
+    _counts_upto(spark, table, key, upto).write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={upto}")
+
+
+def _counts_upto(spark: SparkSession, table: str, key: str, upto: int) -> DataFrame:
+    published = spark.read.parquet(table).where(F.col("epoch") <= upto).select(key, "n", "epoch")
+    snapshots = _read_if_present(spark, _snapshots(table))
+    if snapshots is not None:
+        done = snapshots.where(F.col("upto") <= upto).agg(F.max("upto")).first()[0]
+        if done is not None:
+            base = snapshots.where(F.col("upto") == done).select(key, "n", F.lit(done).cast("long").alias("epoch"))
+            published = base.unionByName(published.where(F.col("epoch") > done))
     return published.groupBy(key).agg(F.max_by("n", "epoch").alias("n"))
 
 
-def _start_counts(counts: DataFrame, checkpoint: str, table: str, available_now: bool) -> StreamingQuery:
+# Published epochs are folded into a snapshot after this many micro-batches.
+COMPACT_EVERY = 20
+
+
+def _start_counts(
+    counts: DataFrame, checkpoint: str, table: str, key: str, available_now: bool, compact_every: int
+) -> StreamingQuery:
+    def publish(df: DataFrame, epoch_id: int) -> None:
+        _publish(df, epoch_id, table)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            compact_counts(df.sparkSession, table, key, epoch_id)
+
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch_id: _publish(df, epoch_id, table))
+        .foreachBatch(publish)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -58,25 +101,27 @@ def _start_counts(counts: DataFrame, checkpoint: str, table: str, available_now:
 
 
 def start_time_histogram(
-    spark: SparkSession, lines: DataFrame, checkpoint: str, table: str, available_now: bool = False
+    spark: SparkSession, lines: DataFrame, checkpoint: str, table: str, available_now: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep per-time counts of valid items of a stream of log lines.
 
     After each micro-batch, the times whose counts changed are published with their new
     totals to ``table``; ``current_counts(spark, table, 't')`` gives the table's current view.
-    Late lines count whenever they arrive.
+    Every ``compact_every`` micro-batches the published epochs are folded into a snapshot, so
+    reading the view never needs the whole history. Late lines count whenever they arrive.
     """
     counts = parse_times_lenient(lines, keep=()).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
-    return _start_counts(counts, checkpoint, table, available_now)
+    return _start_counts(counts, checkpoint, table, "t", available_now, compact_every)
 
 
 def start_word_count(
     spark: SparkSession, lines: DataFrame, checkpoint: str, table: str, col: str = "value",
-    available_now: bool = False,
+    available_now: bool = False, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the token counts of a stream of prose lines, published as in start_time_histogram."""
     counts = words(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start_counts(counts, checkpoint, table, available_now)
+    return _start_counts(counts, checkpoint, table, "word", available_now, compact_every)
 
 
 def start_cumulative_timeline(

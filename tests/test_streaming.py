@@ -42,6 +42,22 @@ def test_histogram_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
     _same(current_counts(spark, table, "t"), count_by_time(parse_times_lenient(lines, keep=())))
 
 
+def test_compacted_counts_equal_the_batch_counts(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    landing, ck, table = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "counts")
+    _land(lines.where(F.col("batch_id") % 2 == 0), landing, 4)
+    start_time_histogram(
+        spark, land_stream(spark, landing, lines.schema, 1), ck, table, available_now=True, compact_every=2
+    ).awaitTermination()
+    _land(lines.where(F.col("batch_id") % 2 == 1), landing, 3)
+    start_time_histogram(
+        spark, land_stream(spark, landing, lines.schema, 1), ck, table, available_now=True, compact_every=3
+    ).awaitTermination()
+    snapshots = spark.read.parquet(table + "_snapshots").select("upto").distinct().count()
+    assert snapshots >= 2
+    _same(current_counts(spark, table, "t"), count_by_time(parse_times_lenient(lines, keep=())))
+
+
 def test_word_count_stream(spark, odd, tmp_path):
     prose = spark.read.parquet(f"{odd}/prose_lines.parquet")
     landing = str(tmp_path / "in")
