@@ -87,3 +87,54 @@ def test_results_ignore_partitioning(spark, times, parts):
     a = cumulative_report(df)
     b = cumulative_report(df.repartition(parts, F.rand(parts)))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+@SETTINGS
+@given(
+    st.lists(st.integers(-5, 5), min_size=1, max_size=60),
+    st.lists(st.integers(-5, 5), min_size=0, max_size=60),
+)
+def test_compare_by_position_matches_model(spark, actual, expected):
+    from logweave.operators.ordering import compare_by_position
+
+    a = spark.createDataFrame([(i, v) for i, v in enumerate(actual)], "id long, v int")
+    e = spark.createDataFrame([(i, v) for i, v in enumerate(expected)] or [], "id long, v int")
+    got = sorted(map(tuple, compare_by_position(a, e, "v", ["v", "id"], ["v", "id"]).collect()), key=str)
+    sa, se = sorted(actual), sorted(expected)
+    want = []
+    for p in range(max(len(sa), len(se))):
+        x = sa[p] if p < len(sa) else None
+        y = se[p] if p < len(se) else None
+        if x != y:
+            want.append((p + 1, x, y))
+    assert got == sorted(want, key=str)
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 2**20), min_size=1, max_size=80, unique=True), st.integers(0, 20))
+def test_running_totals_match_model(spark, keys, bits):
+    from logweave.operators.prefix import ordered_prefix
+
+    rows = [(k, (k * 7) % 5) for k in keys]
+    df = spark.createDataFrame(rows, "k long, w long")
+    got = {
+        r.k: (r.rank_before, r.running)
+        for r in ordered_prefix(df, [F.col("k")], F.shiftright("k", bits), weight="w").collect()
+    }
+    ordered = sorted(rows)
+    want, total = {}, 0
+    for i, (k, w) in enumerate(ordered):
+        total += w
+        want[k] = (i, total)
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from([1, 1, 1, 1, 2, 3, 4, 5, 6, 7]), min_size=1, max_size=120), st.integers(1, 8))
+def test_salted_lookup_matches_plain_join(spark, keys, max_hot):
+    from logweave.operators.lookup import lookup_by_key
+
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k int")
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).withColumn("v", F.col("k") * 10)
+    got = sorted(map(tuple, lookup_by_key(rows, table, "k", "n", max_hot=max_hot).select("id", "k", "v").collect()))
+    assert got == sorted((i, k, k * 10) for i, k in enumerate(keys))
