@@ -19,7 +19,8 @@ def lookup_by_key(
     more than about 1/max_hot of the rows; the table side repeats each hot key once per salt.
     Only keys with more than 1/max_hot of the rows get salts, so at most ``max_hot`` keys do:
     that small table is broadcast (a proven bound), and the table side grows by at most
-    2 * max_hot rows. Rows of one key are spread by a hash of the whole row.
+    2 * max_hot rows. Rows of one key are spread by a hash of the whole row. ``table`` is read
+    three times (total, hot keys, salted copy), so pass a materialized table.
     """
     total = table.agg(F.sum(count_col)).scalar()
     salts = F.greatest(F.lit(1), F.ceil(F.col(count_col) * F.lit(max_hot) / total)).cast("int")
