@@ -19,7 +19,7 @@ from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.shards import count_by_shard, group_report, shard_offsets
 from logweave.plans.expected_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
-from logweave.sources.sinks import sink_key_value
+from logweave.sources.sinks import refuse_overwriting_input, sink_key_value
 from logweave.sources.tables import read_table
 from logweave.sources.text import scan_lines_in_order
 
@@ -50,6 +50,7 @@ def run_sharded_grouping_job(
     computed once, range-sorted by (shard, t, line_id) and checkpointed; both sorted outputs
     are written from that checkpoint.
     """
+    refuse_overwriting_input(lines, output)
     times = parse_times_lenient(lines)
     report = group_report(times, "t", num_shards)
     stable = sort_stable(report.select("line_id", "shard", "t", "group_id", "line"), ["shard", "t", "line_id"])
@@ -74,6 +75,7 @@ def run_global_grouping_job(spark: SparkSession, lines: DataFrame, output: str)
     Returns ``line_id, t, group_id, line`` per valid row, from the sorted checkpoint the file
     was written from.
     """
+    refuse_overwriting_input(lines, output)
     report = group_report(parse_times_lenient(lines), "t", None)
     stable = sort_stable(report.select("line_id", "t", "group_id", "line"), ["t", "line_id"])
     stable.select(F.col("line").alias("value")).write.mode("overwrite").text(output)

@@ -26,6 +26,7 @@ from logweave.operators.sampling import sample_exact
 from logweave.operators.sketches import approx_distinct, approx_quantiles
 from logweave.plans.expected_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
+from logweave.sources.sinks import refuse_overwriting_input
 from logweave.sources.tables import read_table
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -103,6 +104,8 @@ def run_split_job(lines: DataFrame, clean_path: str, quarantine_path: str) -> Da
     batch_id, value`` of rejected and NULL lines to ``quarantine_path``, replacing both, and
     returns the quarantine as written.
     """
+    refuse_overwriting_input(lines, clean_path)
+    refuse_overwriting_input(lines, quarantine_path)
     split = classify_lines(
         lines.select("line_id", "file_name", "line_no", "batch_id", "value").dropDuplicates(["line_id"])
     ).persist(StorageLevel.MEMORY_AND_DISK)

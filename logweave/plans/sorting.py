@@ -10,7 +10,7 @@ from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.shards import count_by_shard, shard_and_sort
 from logweave.plans.grouping import NUM_SHARDS, offset_table
 from logweave.session import fresh_dir
-from logweave.sources.sinks import sink_key_value
+from logweave.sources.sinks import refuse_overwriting_input, sink_key_value
 from logweave.sources.tables import read_table
 
 
@@ -21,6 +21,7 @@ def _times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sort_times_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with all valid times as text lines in one ascending order across
     ordered part files. Returns ``pos, t`` (1-based positions)."""
+    refuse_overwriting_input(lines, output)
     numbered = number_rows(parse_times_lenient(lines), ["t", "line_id"])
     numbered.select(F.col("t").cast("string").alias("value")).write.mode("overwrite").text(output)
     return numbered.select("pos", "t")
@@ -29,6 +30,7 @@ def run_sort_times_job(spark: SparkSession, lines: DataFrame, output: str) -> Da
 def run_shard_and_sort_job(spark: SparkSession, lines: DataFrame, output: str, num_shards: int = NUM_SHARDS) -> DataFrame:
     """Replace ``output`` with one ascending folder per non-empty shard (``shard=<s>/``), one time
     per line. Returns ``shard, pos, t`` with pos the 1-based place within the shard."""
+    refuse_overwriting_input(lines, output)
     placed = shard_and_sort(parse_times_lenient(lines), "t", num_shards)
     (
         placed.sortWithinPartitions("shard", "pos")
@@ -43,6 +45,7 @@ def run_shard_and_sort_job(spark: SparkSession, lines: DataFrame, output: str, n
 def run_shard_offsets_job(spark: SparkSession, lines: DataFrame, output: str, num_shards: int = NUM_SHARDS) -> DataFrame:
     """Write the offset table (``shard-<s><TAB><start_index>`` per non-empty shard) to
     ``output``, replacing it. Returns ``shard, start_index``."""
+    refuse_overwriting_input(lines, output)
     table = offset_table(parse_times_lenient(lines), num_shards)
     sink_key_value(table, output, "key", "start_index", mode="overwrite")
     return table.select("shard", "start_index")

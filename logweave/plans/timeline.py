@@ -18,7 +18,7 @@ from logweave.operators.prefix import index_times
 from logweave.operators.stable import materialize
 from logweave.plans.expected_sql import PARSED_SQL, with_prelude
 from logweave.session import fresh_dir
-from logweave.sources.sinks import sink_ordered_lines
+from logweave.sources.sinks import refuse_overwriting_input, sink_ordered_lines
 from logweave.sources.tables import read_table
 
 
@@ -59,6 +59,7 @@ def read_cumulative_report(spark: SparkSession, path: str) -> DataFrame:
 
 def run_log_timeline_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with the timeline lines in ascending t; return them as read back."""
+    refuse_overwriting_input(lines, output)
     report = timeline_report(parse_times_lenient(lines, keep=()))
     sink_ordered_lines(report, output, "line", order=["t"], mode="overwrite")
     return read_timeline_report(spark, output)
@@ -66,6 +67,7 @@ def run_log_timeline_job(spark: SparkSession, lines: DataFrame, output: str) ->
 
 def run_log_cumulative_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with the cumulative lines in ascending t; return them as read back."""
+    refuse_overwriting_input(lines, output)
     report = cumulative_report(parse_times_lenient(lines, keep=()))
     sink_ordered_lines(report, output, "line", order=["t"], mode="overwrite")
     return read_cumulative_report(spark, output)

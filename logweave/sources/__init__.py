@@ -1,6 +1,7 @@
 """Readers for parquet tables and plain-text folders, and plain-text sinks."""
 
 from logweave.sources.sinks import (
+    refuse_overwriting_input,
     sink_key_value,
     sink_lines_append,
     sink_lines_overwrite,
@@ -16,6 +17,7 @@ from logweave.sources.text import (
 )
 
 __all__ = [
+    "refuse_overwriting_input",
     "read_table",
     "scan_key_value",
     "scan_lines_in_order",

@@ -15,6 +15,25 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _norm(path: str) -> str:
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            path = path[len(prefix):]
+    return path.rstrip("/") + "/"
+
+
+def refuse_overwriting_input(source: DataFrame, output: str) -> None:
+    """Fail before a replacing write whose output folder holds files ``source`` reads.
+
+    Replacing such a folder would delete the job's own input. ``source`` should be the frame
+    read from storage (checkpointed frames list no input files).
+    """
+    out = _norm(output)
+    for f in source.inputFiles():
+        if _norm(f).startswith(out):
+            raise ValueError(f"output folder {output} contains the input file {f}")
+
+
 def sink_key_value(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines in key order. By default refuse an existing folder."""
     (

@@ -72,6 +72,7 @@ def test_shard_and_sort_positions(spark):
 
 
 def test_sharded_job_writes_three_outputs(spark, tmp_path):
+    # Made-up log lines for the test, one of them malformed.
     lines = spark.createDataFrame([(i, str(v)) for i, v in enumerate(TIES)] + [(99, "bad")], "line_id long, value string")
     out = str(tmp_path / "sharded")
     report = grouping.run_sharded_grouping_job(spark, lines, out)

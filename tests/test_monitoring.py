@@ -16,6 +16,7 @@ def test_monitoring_matches_duckdb(spark, same_as_sql, request, which):
 
 
 def test_late_lines_small_case(spark):
+    # Made-up batches and ingest times for the test.
     batches = spark.createDataFrame(
         [(1, "2026-01-01 00:00:00"), (2, "2026-01-02 00:00:00")], "batch_id long, written_ts string"
     ).withColumn("written_ts", F.col("written_ts").cast("timestamp"))

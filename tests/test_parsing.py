@@ -11,6 +11,7 @@ from logweave.functions.times import parse_time, shard_of
 from logweave.operators.parsing import line_validation_by_file, parse_times_lenient, parse_times_strict
 from logweave.plans import logs
 
+# Made-up spellings for the test, valid and malformed, as they occur in raw log lines.
 ACCEPTED = [
     ("20478", 20478),
     ("-20478", -20478),

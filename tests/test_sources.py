@@ -20,6 +20,7 @@ def _lines(folder):
 
 
 def test_line_break_rules_and_skipped_files(spark, tmp_path):
+    # Made-up log files for the test, with mixed line breaks, a byte-order mark and hidden files.
     d = tmp_path / "logs"
     (d / "host").mkdir(parents=True)
     (d / "host" / "a.log").write_bytes(b"1\r\n2\r3\n\n4")
@@ -80,3 +81,16 @@ def test_sorted_shards_and_ordered_read_back(spark, tmp_path):
         read = scan_lines_in_order(spark, f"{out}/shard={s}").orderBy("line_order").collect()
         values = [int(r.value) for r in read]
         assert values == sorted(t for sh, t, _ in rows if sh == s)
+
+
+def test_replacing_jobs_refuse_an_output_holding_their_input(spark, tmp_path):
+    from logweave.plans.timeline import run_log_timeline_job
+
+    root = tmp_path / "shared"
+    src = str(root / "in")
+    spark.createDataFrame([("7",)], "value string").write.parquet(src)
+    lines = spark.read.parquet(src)
+    with pytest.raises(ValueError):
+        run_log_timeline_job(spark, lines, str(root))
+    assert spark.read.parquet(src).count() == 1
+    run_log_timeline_job(spark, lines, str(tmp_path / "elsewhere"))
