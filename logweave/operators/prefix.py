@@ -33,7 +33,8 @@ def ordered_prefix(
     ``order`` must be unique within ``by`` (ties would make ranks arbitrary). ``bucket`` must
     not decrease as ``order`` grows within a group. Weights must not be negative (a bucket's
     total is its last running sum). Set ``bounded_buckets`` when the number of
-    (group, bucket) pairs has a known small bound, so the offsets are broadcast.
+    (group, bucket) pairs has a known small bound, so the offsets are broadcast. The plan
+    reads ``df`` on two branches; pass a materialized frame when ``df`` is costly to compute.
     """
     by = list(by)
     b = "_bucket"
