@@ -46,3 +46,25 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_word_count_combines_map_side(spark, sf001):
     plan = _plan(word_count(spark.read.parquet(f"{sf001}/prose_lines.parquet")))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
+
+
+def _table_queries():
+    from logweave.plans import building_blocks as bb
+    from logweave.plans import logs, monitoring, timeline, wordcount
+
+    return [
+        bb.word_counts, bb.time_counts, bb.time_index, bb.time_cumulative, bb.shard_ids,
+        bb.global_ids, bb.rows_with_offsets, bb.sorted_times, bb.sampled_times, bb.group_lines,
+        bb.report_times, logs.clean_times, logs.validation_by_file, logs.time_summary,
+        logs.redelivered, logs.time_histogram_by_file, logs.running_distinct_times,
+        logs.batch_ranges, logs.sample_lines, logs.approx_distinct_times, logs.approx_time_quantiles,
+        timeline.event_minute_timeline, wordcount.tokenize_prose, wordcount.document_word_count,
+        wordcount.word_count_by_file, wordcount.top_words, wordcount.approx_heavy_words,
+        wordcount.approx_distinct_words, monitoring.late_lines_by_batch, monitoring.time_window_histogram,
+    ]
+
+
+@pytest.mark.parametrize("query", _table_queries(), ids=lambda q: q.__name__)
+def test_table_queries_stay_on_the_jvm(spark, data_root, query):
+    plan = _plan(query(spark, f"{data_root}/sf0.001"))
+    assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
