@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.times import parse_time
+from logweave.functions.times import is_time, parse_time, time_of_valid
 
 
 def count_by_time(times: DataFrame, t: str = "t") -> DataFrame:
@@ -46,26 +46,28 @@ def redelivered_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
 def batch_range_check(batches: DataFrame, lines: DataFrame, col: str = "value") -> DataFrame:
     """Per append batch: what it asked for against the valid times its lines hold.
 
-    Lines are first reduced to (batch_id, t, count) with map-side combining, so a hot batch or
-    a hot time never reaches the join as raw rows. Batches without valid lines get zeros.
+    Lines are first reduced to (batch_id, t, count) with map-side combining, so a hot time
+    never reaches the join as raw rows. Each batch's range is then attached by a lookup that
+    salts batches holding a large share of those (batch, time) rows, so a hot batch is spread
+    over many tasks. Batches without valid lines get zeros.
     """
-    per_time = (
-        lines.where(F.col(col).isNotNull())
-        .select("batch_id", parse_time(col).alias("t"))
-        .where(F.col("t").isNotNull())
+    from logweave.operators.lookup import lookup_by_key
+    from logweave.operators.stable import materialize
+
+    per_time = materialize(
+        lines.where(F.col(col).isNotNull() & is_time(col))
+        .select("batch_id", time_of_valid(col).alias("t"))
         .groupBy("batch_id", "t")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    ranges = batches.select("batch_id", "range_lo", "range_hi")
+    sizes = per_time.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    ranges = materialize(sizes.join(batches.select("batch_id", "range_lo", "range_hi"), "batch_id"))
+    timed = lookup_by_key(per_time, ranges, "batch_id", count_col="n")
     out_of_range = (F.col("t") < F.col("range_lo")) | (F.col("t") > F.col("range_hi"))
-    per_batch = (
-        per_time.join(ranges, "batch_id")
-        .groupBy("batch_id")
-        .agg(
-            F.sum("c").alias("n_valid"),
-            F.count(F.lit(1)).alias("n_distinct"),
-            F.sum(F.when(out_of_range, F.col("c")).otherwise(F.lit(0))).alias("n_out_of_range"),
-        )
+    per_batch = timed.groupBy("batch_id").agg(
+        F.sum("c").alias("n_valid"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum(F.when(out_of_range, F.col("c")).otherwise(F.lit(0))).alias("n_out_of_range"),
     )
     size = F.col("range_hi").cast("bigint") - F.col("range_lo").cast("bigint") + 1
     zero = F.lit(0).cast("bigint")
