@@ -52,16 +52,19 @@ def run_shard_offsets_job(spark: SparkSession, lines: DataFrame, output: str, nu
 
 
 def sort_times_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pos, t``: every valid time of ``log_lines`` in one ascending order, also written as text."""
     lines = read_table(spark, tables_dir, "log_lines")
     return run_sort_times_job(spark, lines, fresh_dir(spark, "sorted_times"))
 
 
 def shard_and_sort_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``shard, pos, t``: valid times of ``log_lines`` sorted within four hash shards, also written."""
     lines = read_table(spark, tables_dir, "log_lines")
     return run_shard_and_sort_job(spark, lines, fresh_dir(spark, "sorted_shards"))
 
 
 def shard_offsets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``shard, start_index``: 1-based start of each non-empty shard, also written as text."""
     lines = read_table(spark, tables_dir, "log_lines")
     return run_shard_offsets_job(spark, lines, fresh_dir(spark, "shard_offsets"))
 
