@@ -28,8 +28,10 @@ def scan_with_provenance(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.option("recursiveFileLookup", "true").text(path)
     full = F.col("_metadata.file_path")
+    # file_path is a URI: decode percent escapes, keeping a literal plus sign a plus sign.
+    decoded = F.url_decode(F.replace(full, F.lit("+"), F.lit("%2B")))
     return df.select(
-        F.regexp_replace(full, r"^.*?" + _folder_marker(path), "").alias("file_name"),
+        F.regexp_replace(decoded, r"^.*?" + _folder_marker(path), "").alias("file_name"),
         "value",
         full.alias("file_path"),
         F.col("_metadata.file_block_length").alias("split_length"),

@@ -43,6 +43,14 @@ def test_provenance_gives_relative_file_names(spark, tmp_path):
     assert got == [("logs/app-2.log", "9"), ("logs/h1/app-1.log", "7"), ("logs/h1/app-1.log", "8")]
 
 
+def test_provenance_decodes_special_characters(spark, tmp_path):
+    d = tmp_path / "with space"
+    (d / "host a").mkdir(parents=True)
+    (d / "host a" / "app+1 %.log").write_text("5\n", encoding="utf-8")
+    got = [(r.file_name, r.value) for r in scan_with_provenance(spark, str(d)).collect()]
+    assert got == [("host a/app+1 %.log", "5")]
+
+
 def test_key_value_reads_either_spacing(spark, tmp_path):
     f = tmp_path / "kv"
     f.mkdir()
