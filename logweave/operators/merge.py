@@ -84,9 +84,11 @@ def merge_counts(
     )
     # Dynamic overwrite replaces the touched partition folders only at job commit, after every
     # task has read the old files, so the job may read the partitions it rewrites.
+    # A range split on (part, key, source) lets several tasks write one large part, while each
+    # task touches only one or two part folders, so the file count stays near tasks + parts.
     (
         counts.unionByName(entries)
-        .repartition("part")
+        .repartitionByRange("part", "key", "source")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
