@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.llm import byte_bpe, quality, repeats
+from logweave.llm import byte_bpe, decontaminate, near_dups, quality, repeats
 from logweave.llm.storage import stored
 
 
@@ -13,11 +13,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return quality.keep_good_texts(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_dups.keep_one_of_each(docs)
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds already."""
     return repeats.without_repeats(docs)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain benchmark items."""
+    return decontaminate.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, with digests that prove the way back."""
     return byte_bpe.round_trip(docs)
@@ -25,7 +35,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good_texts),
+    ("near duplicates", drop_near_duplicates),
     ("repeated passages", cut_repeats),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("byte-level BPE", encode),
 ]
 
