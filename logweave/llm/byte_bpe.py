@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import accumulate
@@ -29,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces whose ids a Python worker remembers before it starts afresh, about 100 MB.
+# Pieces whose ids a Python worker remembers before it drops those not in use, about 100 MB.
 _REMEMBERED = 500_000
 # Characters whose new pieces are merged together.
 _BLOCK_CHARS = 1 << 22
@@ -90,29 +91,9 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pair_ranks: np.nd
         middle[word >> 6] |= 1 << (word & 63)
         top |= 1 << (word >> 6)
 
-    fresh: list[tuple[int, int]] = []
-    rank = size
+    rank, bucket = size, None
     while True:
-        lower = False
-        for at, end in fresh:
-            new = rank_of(text[at:end])
-            if new is None:
-                pair[at] = -1
-                continue
-            pair[at] = new
-            bucket = buckets.get(new)
-            if bucket:
-                heappush(bucket, at)
-            else:
-                buckets[new] = [at]
-                word = new >> 6
-                low[word] |= 1 << (new & 63)
-                middle[word >> 6] |= 1 << (word & 63)
-                top |= 1 << (word >> 6)
-            if new < rank:
-                lower = True
-        bucket = buckets.get(rank)
-        if lower or not bucket:
+        if not bucket:
             if not top:
                 break
             group = (top & -top).bit_length() - 1
@@ -129,7 +110,6 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pair_ranks: np.nd
                 middle[word >> 6] ^= 1 << (word & 63)
                 if not middle[word >> 6]:
                     top ^= 1 << (word >> 6)
-        fresh = []
         if pair[at] != rank:
             continue
         gone = after[at]
@@ -137,11 +117,33 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pair_ranks: np.nd
         pair[gone] = pair[at] = -1
         if last[gone]:
             last[at] = 1
+            around = () if first[at] else ((before[at], end),)
         else:
             before[end] = at
-            fresh.append((at, after[end]))
-        if not first[at]:
-            fresh.append((before[at], end))
+            around = ((at, after[end]),) if first[at] else ((at, after[end]), (before[at], end))
+        least = rank
+        for start, stop in around:
+            new = rank_of(text[start:stop])
+            if new is None:
+                pair[start] = -1
+                continue
+            pair[start] = new
+            if new < least:
+                least = new
+            waiting = buckets.get(new)
+            if waiting:
+                heappush(waiting, start)
+                continue
+            if waiting is None:
+                buckets[new] = [start]
+            else:
+                waiting.append(start)
+            word = new >> 6
+            low[word] |= 1 << (new & 63)
+            middle[word >> 6] |= 1 << (word & 63)
+            top |= 1 << (word >> 6)
+        if least < rank:
+            bucket = None
 
     encoded, at = [], 0
     for piece, end in zip(pieces, ends):
@@ -194,14 +196,16 @@ class ByteBpe:
         return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split(text)
 
     def _encode_block(self, block: list[list[str]]) -> list[bytes]:
+        used = set().union(*block)
         if len(self.words) >= _REMEMBERED:
-            self.words.clear()
+            self.words = {word: self.words[word] for word in used & self.words.keys()}
+        new = {word: self.split(word) for word in used.difference(self.words)}
+        used = set().union(*new.values())
         if len(self.pieces) >= _REMEMBERED:
-            self.pieces.clear()
-        new = {word: self.split(word) for word in set().union(*block).difference(self.words)}
-        pieces = list(set().union(*new.values()).difference(self.pieces))
+            self.pieces = {piece: self.pieces[piece] for piece in used & self.pieces.keys()}
+        pieces = list(used.difference(self.pieces))
         ids = merge_pieces([piece.encode("utf-8") for piece in pieces], self.ranks, self.pair_ranks)
-        self.pieces.update(zip(pieces, (np.array(i, "<u4").tobytes() for i in ids)))
+        self.pieces.update(zip(pieces, (array("I", i).tobytes() for i in ids)))
         piece_ids = self.pieces.__getitem__
         self.words.update((word, b"".join(map(piece_ids, parts))) for word, parts in new.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in block]

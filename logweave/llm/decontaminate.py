@@ -64,7 +64,7 @@ class ItemIndex:
                 rest = found[cut:] if len(found) - cut >= n else found
                 self.parts.append((n, _grams(found[:cut], n), _grams(rest, n)))
         self.longest = max(map(len, words), default=1)
-        lengths = np.array([len(w) for w in words])
+        lengths = np.array([len(w) for w in words], np.int64)
         item = np.repeat(np.arange(len(words)), lengths)
         self.terms, term = np.unique(np.concatenate(words or [np.empty(0, np.uint64)]), return_inverse=True)
         pairs, tf = np.unique(term * max(len(words), 1) + item, return_counts=True)
