@@ -8,9 +8,11 @@ agree in a coordinate with the probability of their weighted Jaccard similarity,
 about k log k darts need to be looked at whatever the length of a text.
 
 Signatures are cut into bands, and documents that agree in a band are candidates. Within a
-bucket each document is compared, on its text, with the least one only. Those that turn out to
-differ go on to the next round, with four times as many documents to compare with, until none
-is left; so a bucket of n similar texts costs n comparisons, not n squared.
+bucket each document is compared, on its text, with the most central one only, so a bucket of n
+similar texts costs n comparisons, not n squared. Buckets in which some texts turn out to
+differ from it are gone through once more: there a document is compared with each of the
+LEADERS most central ones that no chain of links connects to it yet. Sixteen bands bring
+similar texts together in several buckets with different centres, so few links are missed.
 
 Exact copies are put together first and stand for one document. NULL texts are empty, texts
 without words equal each other, and rows with a NULL id are in no group.
@@ -32,6 +34,7 @@ from logweave.llm.storage import stored
 SIMILARITY = 0.8
 # 16 bands of 4 find a pair of similarity 0.8 with probability 0.9998, one of 0.9 always.
 BANDS, ROWS = 16, 4
+LEADERS = 5
 _TEXTS = 512  # signed together
 
 
@@ -113,17 +116,44 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(doc, "doc").join(leader, "leader").where(similarity(F.col("_a"), F.col("_b")) >= least).select("doc", "leader")
 
 
-def _with_least(members: DataFrame) -> DataFrame:
-    """Members (bucket, doc) of shared buckets, with the least document of the bucket."""
-    shared = members.groupBy("bucket").agg(F.min("doc").alias("leader"), F.max("doc").alias("_last")).where("leader < _last")
-    return members.join(shared.drop("_last"), "bucket").where("doc != leader")
+def _ranked(members: DataFrame) -> DataFrame:
+    """Members (bucket, doc) of shared buckets, with a ``rank`` that orders leaders.
+
+    Documents whose buckets are largest come first: the original of many altered copies is
+    close to all of them, while two copies may differ too much from each other.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "bucket"), "buckets")
+    centrality = shared.groupBy("doc").agg(F.sum("n").alias("n"))
+    return shared.select("bucket", "doc").join(centrality, "doc").select("bucket", "doc", F.struct((-F.col("n")).alias("n"), "doc").alias("rank"))
+
+
+def _with_first(members: DataFrame) -> DataFrame:
+    """Members (bucket, doc, rank) with the first document of their bucket."""
+    first = members.groupBy("bucket").agg(F.min("rank").alias("first"))
+    return members.join(first, "bucket").where("rank > first").withColumn("leader", F.col("first.doc")).drop("first")
 
 
 def _with_leaders(members: DataFrame, n: int) -> DataFrame:
-    """Members of shared buckets with each of the first ``n`` documents before them."""
-    order = Window.partitionBy("bucket").orderBy("doc")
+    """Members with each of the first ``n`` documents of their bucket that come before them."""
+    order = Window.partitionBy("bucket").orderBy("rank")
     leaders = members.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n)
-    return members.join(leaders.select("bucket", F.col("doc").alias("leader")), "bucket").where("doc > leader")
+    leaders = leaders.select("bucket", F.col("doc").alias("leader"), F.col("rank").alias("_before"))
+    return members.join(leaders, "bucket").where("rank > _before").drop("_before")
+
+
+def _groups(found: list[DataFrame]) -> DataFrame:
+    """(doc, component) of all documents with a link so far."""
+    links = reduce(DataFrame.union, found).select(F.col("doc").alias("a"), F.col("leader").alias("b"))
+    return components(links).withColumnRenamed("id", "doc")
+
+
+def _apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Distinct pairs (doc, leader) that no chain of links connects yet."""
+    own = pairs.select("doc", "leader").distinct().join(grouped, "doc", "left")
+    other = grouped.select(F.col("doc").alias("leader"), F.col("component").alias("_component"))
+    apart = F.coalesce("component", "doc") != F.coalesce("_component", "leader")
+    return own.join(other, "leader", "left").where(apart).select("doc", "leader")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -135,25 +165,22 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(texts.select("id", F.md5("text").alias("digest"), bands(F.col("text")).alias("bands")), "signatures")
     copies = signed.groupBy("digest").agg(F.min("id").alias("doc"), F.min("bands").alias("bands"))
-    candidates = stored(_with_least(copies.select("doc", F.explode("bands").alias("bucket"))), "candidates")
+    members = stored(_ranked(copies.select("doc", F.explode("bands").alias("bucket"))), "members")
+    candidates = stored(_with_first(members), "candidates")
     involved = candidates.select("doc").union(candidates.select("leader")).distinct()
     involved = stored(texts.join(involved.withColumnRenamed("doc", "id"), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
 
-    found, leaders = [], 1
-    while not candidates.isEmpty():
-        found.append(stored(_confirmed(candidates.select("doc", "leader").distinct(), involved, least), "similar"))
-        settled = candidates.join(found[-1], ["doc", "leader"], "left_semi").select("bucket", "doc")
-        settled = settled.union(candidates.select("bucket", F.col("leader").alias("doc")))
-        rest = stored(candidates.select("bucket", "doc").distinct().join(settled, ["bucket", "doc"], "left_anti"), "unsettled")
-        leaders *= 4
-        candidates = stored(_with_leaders(rest, leaders), "candidates")
+    if candidates.isEmpty():
+        return signed.join(copies.select("digest", "doc"), "digest").select(F.col("id").alias("doc_id"), F.col("doc").alias("group_id"))
+    tested = stored(candidates.select("doc", "leader").distinct(), "pairs")
+    found = [stored(_confirmed(tested, involved, least), "similar")]
+    doubtful = candidates.join(found[0], ["doc", "leader"], "left_anti").select("bucket").distinct()
+    members = members.join(doubtful, "bucket", "left_semi")
+    pairs = _apart(_with_leaders(members, LEADERS), _groups(found)).join(tested, ["doc", "leader"], "left_anti")
+    found.append(stored(_confirmed(stored(pairs, "pairs"), involved, least), "similar"))
 
     of_copy = signed.select("id", "digest").join(copies.select("digest", "doc"), "digest").select("id", "doc")
-    if not found:
-        return of_copy.select(F.col("id").alias("doc_id"), F.col("doc").alias("group_id"))
-    links = reduce(DataFrame.union, found).select(F.col("doc").alias("a"), F.col("leader").alias("b"))
-    grouped = components(links).withColumnRenamed("id", "doc")
-    return of_copy.join(grouped, "doc", "left").select(
+    return of_copy.join(_groups(found), "doc", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "doc").alias("group_id")
     )
 
