@@ -30,10 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces whose ids a Python worker remembers before it drops those not in use, about 100 MB.
-_REMEMBERED = 500_000
+# Pieces whose ids a Python worker remembers before it drops those not in use, about 60 MB.
+_REMEMBERED = 300_000
 # Characters whose new pieces are merged together.
-_BLOCK_CHARS = 1 << 22
+_BLOCK_CHARS = 1 << 20
 
 
 def default_ranks_path() -> str:

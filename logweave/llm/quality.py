@@ -193,13 +193,11 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns only.
 
-    Texts are measured twice, for the thresholds and for the verdict, which moves less data
-    than shuffling them would.
+    Texts are measured once: rows and measures are written to shared storage together.
     """
-    fields = ["text", "lang", "source"]
-    limits = _bounded(thresholds(measure(docs.select(*fields))))
-    row = docs.select(F.struct("*").alias("_row"), *fields)
-    return judge(measure(row), limits).where("kept").select("_row.*")
+    row = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
+    measured = stored(measure(row).drop("text"), "measured_texts")
+    return judge(measured, _bounded(thresholds(measured))).where("kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
