@@ -18,8 +18,11 @@ def parse_times_lenient(df: DataFrame, col: str = "value", out: str = "t", keep=
 
 
 def parse_times_strict(df: DataFrame, col: str = "value", out: str = "t", keep=("line_id",)) -> DataFrame:
-    """Type a trusted log table: every line must parse, otherwise the whole query fails."""
-    return df.select(*keep, parse_time_or_fail(col).alias(out))
+    """Type a trusted log table: every line must parse, otherwise the whole query fails.
+
+    The check is a filter, so it also runs where a query does not read the parsed column.
+    """
+    return df.where(parse_time_or_fail(col).isNotNull()).select(*keep, time_of_valid(col).alias(out))
 
 
 def classify_lines(df: DataFrame, col: str = "value") -> DataFrame:

@@ -63,6 +63,24 @@ def _seed_words(seed: int, *parts: int) -> list[int]:
     return [int(seed) % (1 << 64)] + [int(p) % (1 << 64) for p in parts]
 
 
+def _shares(rng: np.random.Generator, widths: np.ndarray, k: int) -> np.ndarray:
+    """How many of ``k`` distinct draws from all chunks together fall into each chunk.
+
+    Places are drawn without replacement, some at a time, from what earlier ones have left.
+    """
+    total = int(widths.sum())
+    if 2 * k > total:
+        return widths - _shares(rng, widths, total - k)
+    takes = np.zeros_like(widths)
+    while k:
+        upto = np.cumsum(widths - takes)
+        n = min(k, DRAW_CHUNK, max(1, int(upto[-1]) // 64))
+        places = rng.choice(int(upto[-1]), size=n, replace=False, shuffle=False)
+        takes += np.bincount(np.searchsorted(upto, places, "right"), minlength=len(widths))
+        k -= n
+    return takes
+
+
 def _plan_chunks(batches: pd.DataFrame, seed: int, chunk: int) -> pd.DataFrame:
     out = []
     for b, lo, hi, k in zip(batches["batch_id"], batches["range_lo"], batches["range_hi"], batches["k"]):
@@ -81,7 +99,7 @@ def _plan_chunks(batches: pd.DataFrame, seed: int, chunk: int) -> pd.DataFrame:
             takes = np.array([k], dtype=np.int64)
         else:
             rng = np.random.default_rng(_seed_words(seed, b, 0))
-            takes = rng.multivariate_hypergeometric(widths, k, method="marginals")
+            takes = _shares(rng, widths, k)
         ids = np.arange(n_chunks, dtype=np.int64)
         keep = takes > 0
         out.append(pd.DataFrame({

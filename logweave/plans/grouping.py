@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import report_field
-from logweave.operators.ordering import compare_numbered, number_rows, number_sorted, sort_stable
+from logweave.operators.ordering import compare_numbered, number_rows, sort_stable
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.shards import count_by_shard, group_report, shard_offsets
 from logweave.plans.expected_sql import PARSED_SQL, with_prelude
@@ -51,21 +51,24 @@ def run_sharded_grouping_job(
     are written from that checkpoint.
     """
     refuse_overwriting_input(lines, output)
+    # All three outputs are emptied first: a stop in between leaves no report of an earlier run.
+    for part in ("sorted", "offsets", "report"):
+        spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{output}/{part}")
     times = parse_times_lenient(lines)
     report = group_report(times, "t", num_shards)
     stable = sort_stable(report.select("line_id", "shard", "t", "group_id", "line"), ["shard", "t", "line_id"])
     # A partitioned write sorts each task by the partition column; with the full order given
     # here that sort keeps t ascending inside each shard.
     in_order = stable.sortWithinPartitions("shard", "t", "line_id")
-    in_order.select("shard", F.col("t").cast("string").alias("value")).write.mode("overwrite").partitionBy(
-        "shard"
-    ).text(f"{output}/sorted")
+    in_order.select("shard", F.col("t").cast("string").alias("value")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("shard").text(f"{output}/sorted")
     # The sorted checkpoint holds every valid row with its shard: count there, not in the raw lines.
     offsets = _named_offsets(shard_offsets(stable.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))))
     sink_key_value(offsets, f"{output}/offsets", "key", "start_index", mode="overwrite")
-    in_order.select("shard", F.col("line").alias("value")).write.mode("overwrite").partitionBy("shard").text(
-        f"{output}/report"
-    )
+    in_order.select("shard", F.col("line").alias("value")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("shard").text(f"{output}/report")
     return stable
 
 
@@ -89,9 +92,14 @@ def run_grouping_order_check(spark: SparkSession, lines: DataFrame, output: str)
     One row: ``n_lines, n_expected, n_mismatch``; every position counts, the longer side's
     extra lines included.
     """
-    # The job's sorted checkpoint already holds the valid times in order: number it as it is.
-    stable = run_global_grouping_job(spark, lines, output)
-    expected = number_sorted(stable.select(F.col("t").alias("v"), "line_id"))
+    run_global_grouping_job(spark, lines, output)
+    return check_report_order(spark, lines, output)
+
+
+def check_report_order(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
+    """Compare a written global group report with the times of ``lines``, sorted anew."""
+    times = parse_times_lenient(lines)
+    expected = number_rows(times.select(F.col("t").alias("v"), "line_id"), ["v", "line_id"])
     read_back = scan_lines_in_order(spark, output).select(
         report_field("value", 5).try_cast("int").alias("v"), "line_order"
     )

@@ -36,6 +36,7 @@ def run_shard_and_sort_job(spark: SparkSession, lines: DataFrame, output: str, n
         placed.sortWithinPartitions("shard", "pos")
         .select("shard", F.col("t").cast("string").alias("value"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("shard")
         .text(output)
     )

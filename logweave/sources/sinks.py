@@ -2,7 +2,7 @@
 
 Text is written unquoted and unescaped, one row per line. Order matters to readers of these
 reports, so every ordered sink sorts globally (a parallel range sort) and relies on part files
-being numbered in partition order: reading the part files by name gives the rows in order.
+being numbered in partition order: reading the part files by number gives the rows in order.
 """
 
 from __future__ import annotations
@@ -78,6 +78,7 @@ def sink_sorted_shards(
         df.orderBy(*order)
         .select(shard, _c(col).cast("string").alias("value"))
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy(shard)
         .text(path)
     )

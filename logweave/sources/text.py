@@ -51,9 +51,10 @@ def _folder_marker(path: str) -> str:
 
 
 def scan_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a folder written in order (part files by name, lines by position).
+    """Lines of a folder written in order (part files by number, lines by position).
 
-    Adds ``line_order``, a struct that sorts in file-then-line order: the file name, the byte
+    Adds ``line_order``, a struct that sorts in file-then-line order: the part number (part
+    names are padded to five digits only, so they do not sort by name), the file name, the byte
     offset of the split inside the file and the row's place within its read task. A file split
     across tasks keeps its order because splits are ordered by their offset.
     """
@@ -61,6 +62,7 @@ def scan_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     return df.select(
         "value",
         F.struct(
+            F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long").alias("part"),
             F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("row"),
