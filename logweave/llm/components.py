@@ -24,7 +24,9 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         new = stored(small.union(low.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "links")
         # Done once every id has one link, and only to ids that have none themselves.
-        unsettled = new.groupBy("a").count().where("count > 1").select("a").union(new.join(new.select(F.col("a").alias("b")), "b", "left_semi").select("a"))
+        ends = new.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("out")), F.struct(F.col("b").alias("id"), F.lit(0).alias("out")))).alias("end"))
+        ends = ends.select("end.*").groupBy("id").agg(F.sum("out").alias("out"), F.count("*").alias("n"))
+        unsettled = ends.where("out > 1 OR (out = 1 AND n > 1)")
         edges = new
         if unsettled.isEmpty():
             break

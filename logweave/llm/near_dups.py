@@ -11,7 +11,7 @@ Signatures are cut into bands, and documents that agree in a band are candidates
 bucket each document is compared, on its text, with the most central one only, so a bucket of n
 similar texts costs n comparisons, not n squared. Buckets in which some texts turn out to
 differ from it are gone through once more: there a document is compared with each of the
-LEADERS most central ones that no chain of links connects to it yet. Sixteen bands bring
+LEADERS most central ones that share no similar document with it yet. Sixteen bands bring
 similar texts together in several buckets with different centres, so few links are missed.
 
 Exact copies are put together first and stand for one document. NULL texts are empty, texts
@@ -20,8 +20,6 @@ without words equal each other, and rows with a NULL id are in no group.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -142,17 +140,15 @@ def _with_leaders(members: DataFrame, n: int) -> DataFrame:
     return members.join(leaders, "bucket").where("rank > _before").drop("_before")
 
 
-def _groups(found: list[DataFrame]) -> DataFrame:
-    """(doc, component) of all documents with a link so far."""
-    links = reduce(DataFrame.union, found).select(F.col("doc").alias("a"), F.col("leader").alias("b"))
-    return components(links).withColumnRenamed("id", "doc")
-
+def _apart(pairs: DataFrame, similar: DataFrame) -> DataFrame:
+    """Distinct pairs (doc, leader) whose least similar documents differ.
 
-def _apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Distinct pairs (doc, leader) that no chain of links connects yet."""
-    own = pairs.select("doc", "leader").distinct().join(grouped, "doc", "left")
-    other = grouped.select(F.col("doc").alias("leader"), F.col("component").alias("_component"))
-    apart = F.coalesce("component", "doc") != F.coalesce("_component", "leader")
+    Pairs with the same one are connected through it, so comparing them would add nothing.
+    """
+    least = similar.groupBy("doc").agg(F.min("leader").alias("_doc_near"))
+    own = pairs.select("doc", "leader").distinct().join(least, "doc", "left")
+    other = least.select(F.col("doc").alias("leader"), F.col("_doc_near").alias("_leader_near"))
+    apart = F.coalesce("_doc_near", "doc") != F.coalesce("_leader_near", "leader")
     return own.join(other, "leader", "left").where(apart).select("doc", "leader")
 
 
@@ -173,14 +169,15 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     if candidates.isEmpty():
         return signed.join(copies.select("digest", "doc"), "digest").select(F.col("id").alias("doc_id"), F.col("doc").alias("group_id"))
     tested = stored(candidates.select("doc", "leader").distinct(), "pairs")
-    found = [stored(_confirmed(tested, involved, least), "similar")]
-    doubtful = candidates.join(found[0], ["doc", "leader"], "left_anti").select("bucket").distinct()
+    similar = stored(_confirmed(tested, involved, least), "similar")
+    doubtful = candidates.join(similar, ["doc", "leader"], "left_anti").select("bucket").distinct()
     members = members.join(doubtful, "bucket", "left_semi")
-    pairs = _apart(_with_leaders(members, LEADERS), _groups(found)).join(tested, ["doc", "leader"], "left_anti")
-    found.append(stored(_confirmed(stored(pairs, "pairs"), involved, least), "similar"))
+    pairs = _apart(_with_leaders(members, LEADERS), similar).join(tested, ["doc", "leader"], "left_anti")
+    links = similar.union(_confirmed(stored(pairs, "pairs"), involved, least))
+    grouped = components(links.toDF("a", "b")).withColumnRenamed("id", "doc")
 
     of_copy = signed.select("id", "digest").join(copies.select("digest", "doc"), "digest").select("id", "doc")
-    return of_copy.join(_groups(found), "doc", "left").select(
+    return of_copy.join(grouped, "doc", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "doc").alias("group_id")
     )
 
