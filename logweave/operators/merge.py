@@ -1,42 +1,69 @@
-"""Merging new counts into a stored count table by upsert, at most once per source.
-
-The stored table is a parquet folder partitioned by ``part`` = pmod(xxhash64(key), parts).
-Each partition holds two kinds of rows: count rows (key, n) and ledger rows naming the sources
-(a batch, a file) whose counts it already contains. Every row also records ``parts``, the
-table's layout, so later merges hash keys the same way whatever they are asked for. A merge rewrites only the partitions that
-new data touches, and writes their counts and their ledger together, by dynamic partition
-overwrite. A rerun after a stop skips, partition by partition, every source already merged
-there, so no source is counted twice.
+"""Merging new counts into a stored count table by upsert, exactly once per source.
+
+A stored table is a folder with three kinds of sub-folders:
+
+- ``counts/run=<r>/part=<p>``: the counts (key, n) of the keys that hash to part p, as merge r
+  left them;
+- ``sources/run=<r>``: every source (a batch, a file) counted in the table after merge r;
+- ``commits/version=<v>``: one small file that names, for each part, the run that holds it.
+
+A merge writes the parts it touches as new folders and its list of sources, and only then the
+file of the next version. Readers follow the newest version, so a merge that stops earlier
+leaves the table as it was, and a source is either counted in full or not at all. Nothing that
+is stored is ever replaced; folders no version in use names can be deleted by whoever keeps
+the table. One merge may run at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-
 # Parts of a new table; choose about one part per few million distinct keys.
 DEFAULT_PARTS = 16
 
-
-def _state_schema(key_type: DataType, source_type: DataType) -> str:
-    return (
-        f"key {key_type.simpleString()}, n bigint, "
-        f"source {source_type.simpleString()}, parts int, part int"
-    )
+_COMMIT = "part int, held_by string, run string, parts int"
 
 
-def read_state(spark: SparkSession, path: str, key_type: DataType, source_type: DataType) -> DataFrame:
-    """All rows of the stored table, or an empty table when nothing is stored yet."""
-    schema = _state_schema(key_type, source_type)
+def _newest(spark: SparkSession, path: str) -> tuple[int, list]:
+    """The newest version and its rows, at most one per part; (0, []) for a new table."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        commits = spark.read.schema(f"{_COMMIT}, version int").parquet(f"{path}/commits")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return 0, []
         raise
+    version = commits.agg(F.max("version")).first()[0]
+    return version or 0, commits.where(F.col("version") == version).collect() if version else []
+
+
+def _held_counts(spark: SparkSession, path: str, commit: list, key_type: DataType) -> DataFrame:
+    """``part, key, n`` of the parts that the rows of a version name."""
+    schema = f"key {key_type.simpleString()}, n bigint"
+    if not commit:
+        return spark.createDataFrame([], f"part int, {schema}")
+    folders = [f"{path}/counts/run={row.held_by}/part={row.part}" for row in commit]
+    counts = spark.read.schema(f"{schema}, part int").option("basePath", f"{path}/counts").parquet(*folders)
+    return counts.select("part", "key", "n")
+
+
+def merged_sources(spark: SparkSession, path: str, source_type: DataType) -> DataFrame:
+    """``source``: every source whose counts the stored table contains."""
+    _, commit = _newest(spark, path)
+    schema = f"source {source_type.simpleString()}"
+    if not commit:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/sources/run={commit[0].run}")
+
+
+def not_merged(spark: SparkSession, path: str, rows: DataFrame, source: str) -> DataFrame:
+    """The ``rows`` whose source is not in the stored table yet; NULL is a source of its own."""
+    merged = merged_sources(spark, path, rows.schema[source].dataType).withColumnRenamed("source", "_merged")
+    return rows.join(merged, F.col(source).eqNullSafe(F.col("_merged")), "left_anti")
 
 
 def merge_counts(
@@ -51,58 +78,39 @@ def merge_counts(
     """Upsert ``increments`` (rows of key, source, n) into the stored table at ``path``.
 
     Counts of a key are added to the stored count or inserted when the key is new. Increments
-    of a source already recorded in a partition's ledger are ignored there. ``parts`` sets the
-    layout of a new table; an existing table keeps its own.
+    of a source that is merged already are ignored; filter the raw rows with ``not_merged``
+    first, so that they are not even counted. ``parts`` sets the layout of a new table; an
+    existing table keeps its own.
     """
-    key_type = increments.schema[key].dataType
-    source_type = increments.schema[source].dataType
-    state = read_state(spark, path, key_type, source_type)
-    stored_parts = state.agg(F.max("parts")).first()[0]
-    parts = int(stored_parts or parts)
-    inc = increments.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), F.col(n).cast("bigint").alias("n")
-    ).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int"))
-    ledger = state.where(F.col("key").isNull()).select("part", "source")
-    fresh = inc.join(ledger, ["part", "source"], "left_anti")
-    touched = F.broadcast(fresh.select("part").distinct())  # at most `parts` rows
-    kept = state.join(touched, "part", "left_semi")
-    counts = (
-        kept.where(F.col("key").isNotNull()).select("part", "key", "n")
-        .unionByName(fresh.select("part", "key", "n"))
-        .groupBy("part", "key")
-        .agg(F.sum("n").alias("n"))
-        .select("key", "n", F.lit(None).cast(source_type).alias("source"), F.lit(parts).alias("parts"), "part")
-    )
-    entries = (
-        kept.where(F.col("key").isNull()).select("part", "source")
-        .unionByName(fresh.select("part", "source"))
-        .distinct()
-        .select(
-            F.lit(None).cast(key_type).alias("key"), F.lit(None).cast("bigint").alias("n"), "source",
-            F.lit(parts).alias("parts"), "part",
-        )
-    )
-    # Dynamic overwrite replaces the touched partition folders only at job commit, after every
-    # task has read the old files, so the job may read the partitions it rewrites.
-    # A range split on (part, key, source) lets several tasks write one large part, while each
-    # task touches only one or two part folders, so the file count stays near tasks + parts.
-    (
-        counts.unionByName(entries)
-        .repartitionByRange("part", "key", "source")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(path)
+    version, commit = _newest(spark, path)
+    parts = commit[0].parts if commit else parts
+    run = uuid.uuid4().hex
+    key_type, source_type = increments.schema[key].dataType, increments.schema[source].dataType
+    fresh = not_merged(spark, path, increments, source).where(F.col(key).isNotNull()).select(
+        F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"),
+        F.col(key).alias("key"), F.col(source).alias("source"), F.col(n).cast("bigint").alias("n"),
     )
-
-
-def stored_counts(spark: SparkSession, path: str, key_type: DataType, source_type: DataType, key: str = "key") -> DataFrame:
+    # Written first: the parts it touches decide which stored parts are read.
+    fresh_path = f"{path}/increments/run={run}"
+    fresh.write.parquet(fresh_path)
+    fresh = spark.read.schema(fresh.schema).parquet(fresh_path)
+    touched = {row.part for row in fresh.select("part").distinct().collect()}  # at most `parts`
+    if not touched:
+        return
+
+    held = _held_counts(spark, path, [row for row in commit if row.part in touched], key_type)
+    counts = held.unionByName(fresh.drop("source")).groupBy("part", "key").agg(F.sum("n").alias("n"))
+    # Splitting by (part, key) lets several tasks write one large part.
+    counts.repartitionByRange("part", "key").write.partitionBy("part").parquet(f"{path}/counts/run={run}")
+    sources = merged_sources(spark, path, source_type).union(fresh.select("source")).distinct()
+    sources.write.parquet(f"{path}/sources/run={run}")
+
+    holders = {row.part: row.held_by for row in commit} | dict.fromkeys(touched, run)
+    rows = [(part, holder, run, parts) for part, holder in sorted(holders.items())]
+    spark.createDataFrame(rows, _COMMIT).coalesce(1).write.parquet(f"{path}/commits/version={version + 1}")
+
+
+def stored_counts(spark: SparkSession, path: str, key_type: DataType, key: str = "key") -> DataFrame:
     """The merged count table: ``key, n``."""
-    state = read_state(spark, path, key_type, source_type)
-    return state.where(F.col("key").isNotNull()).select(F.col("key").alias(key), "n")
-
-
-def merged_sources(spark: SparkSession, path: str, key_type: DataType, source_type: DataType) -> DataFrame:
-    """Sources recorded as merged, in any partition."""
-    state = read_state(spark, path, key_type, source_type)
-    return state.where(F.col("key").isNull()).select("source").distinct()
+    _, commit = _newest(spark, path)
+    return _held_counts(spark, path, commit, key_type).select(F.col("key").alias(key), "n")

@@ -6,23 +6,24 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
-from logweave.operators.merge import DEFAULT_PARTS, merge_counts, stored_counts
+from logweave.operators.merge import DEFAULT_PARTS, merge_counts, not_merged, stored_counts
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.sampling import draw_batches
 from logweave.operators.stable import materialize
 from logweave.operators.tokens import words
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
+from logweave.sources.text import written_order
 
 
 def run_batch_draw_job(spark: SparkSession, batches: DataFrame, root: str, seed: int) -> DataFrame:
     """Draw each batch's k distinct times and append them to the batch's log file.
 
     Every run adds one folder ``<root>/<run>/`` whose ``file_name=<name>/`` folders hold the
-    new lines of each log file; earlier runs stay untouched, and run folders sort in run order,
-    so reading a file's folders in name order gives its whole content in write order. Within a
+    new lines of each log file; earlier runs stay untouched, and ``read_drawn_lines`` gives a
+    file's whole content in write order. Within a
     run, batches are applied in ``written_ts`` order (then batch_id), each batch's times in
     draw order. Returns ``batch_id, t``.
     """
@@ -47,23 +48,35 @@ def batch_draws(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     return run_batch_draw_job(spark, batches, fresh_dir(spark, "batch_draws"), seed)
 
 
+def read_drawn_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every log file below ``root``, all runs of the draw job together.
+
+    ``file_name, value`` and ``line_order``, which sorts a file's lines as they were written.
+    """
+    lines = spark.read.schema("value string, run string, file_name string").text(root)
+    return lines.select("file_name", "value", F.struct("run", written_order().alias("line")).alias("line_order"))
+
+
 def merge_batch_time_counts(
-    spark: SparkSession, state: str, lines: DataFrame, batches: DataFrame, parts: int = DEFAULT_PARTS
+    spark: SparkSession, state: str, lines: DataFrame, batches: DataFrame, delivery: str = "",
+    parts: int = DEFAULT_PARTS,
 ) -> DataFrame:
     """Upsert the per-time counts of the lines of ``batches`` into the stored table ``state``.
 
-    Counts are keyed by (batch, time) before merging, so each partition of the stored table
-    records which batches it holds and a rerun never counts a batch twice. Returns the merged
-    table ``t, n``.
+    A batch that is merged already is skipped before its lines are counted, so a rerun adds
+    nothing. Lines that reach a batch after it was merged are a ``delivery`` of their own: pass
+    them alone, under a name not used for the batch before. Returns the merged table ``t, n``.
     """
-    fresh = lines.join(batches.select("batch_id"), "batch_id", "left_semi")
+    source = F.concat_ws("/", F.col("batch_id").cast("string"), F.lit(delivery))
+    named = batches.select("batch_id", source.alias("source")).distinct()
+    fresh = lines.join(not_merged(spark, state, named, "source"), "batch_id")
     increments = (
-        parse_times_lenient(fresh, keep=("batch_id",))
-        .groupBy("t", "batch_id")
+        parse_times_lenient(fresh, keep=("source",))
+        .groupBy("t", "source")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    merge_counts(spark, state, increments, key="t", source="batch_id", parts=parts)
-    return stored_counts(spark, state, increments.schema["t"].dataType, LongType(), key="t")
+    merge_counts(spark, state, increments, key="t", source="source", parts=parts)
+    return stored_counts(spark, state, increments.schema["t"].dataType, key="t")
 
 
 def merge_file_word_counts(
@@ -71,11 +84,12 @@ def merge_file_word_counts(
 ) -> DataFrame:
     """Upsert the word counts of the prose lines' files into the stored table ``state``.
 
-    Counts are keyed by (file, word); a file already merged into a partition is skipped there.
-    Returns the merged table ``word, n``.
+    A file that is merged already is skipped before its words are counted. Returns the merged
+    table ``word, n``.
     """
-    increments = words(prose, keep=("file_name",)).groupBy("word", "file_name").agg(
+    fresh = not_merged(spark, state, prose, "file_name")
+    increments = words(fresh, keep=("file_name",)).groupBy("word", "file_name").agg(
         F.count(F.lit(1)).alias("n")
     )
     merge_counts(spark, state, increments, key="word", source="file_name", parts=parts)
-    return stored_counts(spark, state, StringType(), StringType(), key="word")
+    return stored_counts(spark, state, StringType(), key="word")

@@ -7,7 +7,7 @@ decompressed by extension, and a leading UTF-8 byte-order mark is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,26 +50,26 @@ def _folder_marker(path: str) -> str:
     return re.escape(tail) + "/"
 
 
-def scan_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a folder written in order (part files by number, lines by position).
+def written_order() -> Column:
+    """Where a line stands in a folder of ordered part files, as a struct that sorts.
 
-    Adds ``line_order``, a struct that sorts in file-then-line order: the part number (part
-    names are padded to five digits only, so they do not sort by name), the file name, the byte
-    offset of the split inside the file and the row's place within its read task. A file split
-    across tasks keeps its order because splits are ordered by their offset.
+    Part number first (part names are padded to five digits only, so they do not sort by name),
+    then file name, byte offset of the split inside the file and the row's place within its
+    read task. A file split across tasks keeps its order because splits are ordered by offset.
     """
-    df = spark.read.text(path)
-    return df.select(
-        "value",
-        F.struct(
-            F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long").alias("part"),
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("row"),
-        ).alias("line_order"),
+    return F.struct(
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long").alias("part"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
+def scan_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a folder written in order, with ``line_order``, which sorts them that way."""
+    return spark.read.text(path).select("value", written_order().alias("line_order"))
+
+
 def scan_key_value(spark: SparkSession, path: str) -> DataFrame:
     """A small white-space separated table of names and integers: ``key STRING, n BIGINT``.
 
