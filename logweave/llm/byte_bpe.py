@@ -15,6 +15,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import accumulate
@@ -176,7 +177,7 @@ class ByteBpe:
         self.words: dict[str, bytes] = {}
         self.token = {rank: token for token, rank in self.ranks.items()}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         encoded: list[bytes] = []
         block: list[list[str]] = []
@@ -203,7 +204,13 @@ class ByteBpe:
         used = set().union(*new.values())
         if len(self.pieces) >= _REMEMBERED:
             self.pieces = {piece: self.pieces[piece] for piece in used & self.pieces.keys()}
-        pieces = list(used.difference(self.pieces))
+        pieces = []
+        for piece in used.difference(self.pieces):
+            whole = self.ranks.get(piece.encode("utf-8"))
+            if whole is None:
+                pieces.append(piece)
+            else:
+                self.pieces[piece] = array("I", (whole,)).tobytes()
         ids = merge_pieces([piece.encode("utf-8") for piece in pieces], self.ranks, self.pair_ranks)
         self.pieces.update(zip(pieces, (array("I", i).tobytes() for i in ids)))
         piece_ids = self.pieces.__getitem__
@@ -226,17 +233,17 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         bpe = worker_bpe(ranks_path, pattern)
-        return pa.array(bpe.encode(texts.to_pylist()), pa.binary())
+        return pa.array(bpe.encode(text.as_py() for text in texts), pa.binary())
 
     return ids(text)
 
 
-def decode(ids: Column, ranks_path: str) -> Column:
+def decode(ids: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes that a column of encoded ids stands for; NULL ids give no bytes."""
 
     @F.arrow_udf("binary")
     def text(encoded: pa.Array) -> pa.Array:
-        bpe = worker_bpe(ranks_path)
+        bpe = worker_bpe(ranks_path, pattern)  # the tables that encoding has loaded
         return pa.array((bpe.decode(i.as_py()) for i in encoded), pa.binary())
 
     return text(ids)

@@ -8,7 +8,7 @@ import numpy as np
 
 WORDS = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
-_PART = 1 << 21  # bytes hashed together
+_PART = 1 << 18  # bytes hashed together
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
 
