@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.stable import materialize
-
 
 def approx_distinct(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
     """One row ``n_distinct DOUBLE``: HyperLogLog estimate of distinct non-NULL values.
@@ -39,35 +37,20 @@ def approx_quantiles(df: DataFrame, col: str, probabilities, accuracy: int = 10_
 def heavy_hitters(items: DataFrame, col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Frequent values with estimated counts: ``<col>, n_est``.
 
-    A Misra-Gries summary of k = ceil(1/error) counters is built per input partition: exact
-    partial counts (combined map-side), keep the k largest and subtract the (k+1)-th largest
-    count. Summaries are merged by summing. Each estimate is at most the true count and at
-    least the true count minus N/(k+1) < error*N, where N is the number of items. Values whose
-    estimate reaches (support - error)*N are reported, so every value with n >= support*N is
-    reported and none with n < (support - error)*N.
-
-    The per-partition counts are materialized: N is their sum, so the items are read once.
+    Each task keeps a frequent-items sketch with a bounded number of counters; sketches are
+    merged, so neither memory nor the shuffle grows with the number of distinct values. With N
+    non-NULL items, an estimate is off by less than error*N. Values whose estimate reaches
+    (support - error/2)*N are reported: every value with n >= support*N is among
+    them and none with n < (support - error)*N.
     """
-    k = math.ceil(1.0 / error)
-    per_part = materialize(
-        items.select(F.spark_partition_id().alias("_part"), col)
-        .groupBy("_part", col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    by_size = Window.partitionBy("_part").orderBy(F.col("_c").desc())
-    ranked = per_part.withColumn("_r", F.row_number().over(by_size))
-    kth1 = (
-        ranked.where(F.col("_r") == k + 1)
-        .select("_part", F.col("_c").alias("_cut"))
-    )
-    summary = (
-        ranked.where(F.col("_r") <= k)
-        .join(kth1, "_part", "left")
-        .select(col, (F.col("_c") - F.coalesce("_cut", F.lit(0))).alias("_est"))
-        .where(F.col("_est") > 0)
+    # A sketch of m counters is off by at most 3.5/m of all items; an eighth of the error is
+    # allowed for, so that no estimate crosses the middle of the band between the two limits.
+    tracked = 1 << math.ceil(math.log2(8 * 3.5 / min(error, support)))
+    most = math.ceil(2 / support)
+    found = items.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k({col}, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n")
     )
-    total = per_part.agg(F.sum("_c")).scalar()
-    merged = summary.groupBy(col).agg(F.sum("_est").alias("n_est"))
-    return merged.where(F.col("n_est") >= F.lit(support - error) * total).select(
+    least = F.lit(support - error / 2) * F.col("_n")
+    return found.select("_n", F.inline("_top").alias(col, "n_est")).where(F.col("n_est") >= least).select(
         col, F.col("n_est").cast("bigint")
     )
