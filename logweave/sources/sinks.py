@@ -7,7 +7,7 @@ being numbered in partition order: reading the part files by number gives the ro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,23 +15,38 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _norm(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path.rstrip("/") + "/"
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and host, as the cluster's default file system completes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return found.makeQualified(system.getUri(), system.getWorkingDirectory()).toString().rstrip("/") + "/"
 
 
 def refuse_overwriting_input(source: DataFrame, output: str) -> None:
     """Fail before a replacing write whose output folder holds files ``source`` reads.
 
     Replacing such a folder would delete the job's own input. ``source`` should be the frame
-    read from storage (checkpointed frames list no input files).
+    read from storage (checkpointed frames have no input files). Only the
+    folders named in the reads are compared, whatever the number of files in them.
     """
-    out = _norm(output)
-    for f in source.inputFiles():
-        if _norm(f).startswith(out):
-            raise ValueError(f"output folder {output} contains the input file {f}")
+    spark = source.sparkSession
+    out = _qualified(spark, output)
+    for folder in _input_folders(source):
+        read = _qualified(spark, folder)
+        if read.startswith(out) or out.startswith(read):
+            raise ValueError(f"output folder {output} overlaps the input {folder}")
+
+
+def _input_folders(source: DataFrame) -> list[str]:
+    """The root paths of the file tables that ``source`` reads."""
+    leaves = source._jdf.queryExecution().analyzed().collectLeaves()
+    folders = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            folders += [roots.apply(k).toString() for k in range(roots.size())]
+    return folders
 
 
 def sink_key_value(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> None:

@@ -55,3 +55,15 @@ def test_shares_of_the_widest_range(k):
     widths = np.full(4096, 1 << 20, np.int64)
     shares = sampling._shares(np.random.default_rng(1), widths, k)
     assert shares.sum() == k and (shares >= 0).all() and (shares <= widths).all()
+
+
+def test_a_job_refuses_to_replace_its_input_with_or_without_scheme(spark, tmp_path):
+    from logweave.sources.sinks import refuse_overwriting_input
+
+    spark.range(3).write.parquet(str(tmp_path / "landing/lines"))
+    lines = spark.read.parquet(str(tmp_path / "landing/lines"))
+    for output in (f"{tmp_path}/landing", f"file:{tmp_path}/landing", f"file://{tmp_path}/landing/"):
+        with pytest.raises(ValueError, match="overlaps"):
+            refuse_overwriting_input(lines, output)
+    refuse_overwriting_input(lines, f"{tmp_path}/landing2")
+    refuse_overwriting_input(spark.range(3), f"{tmp_path}/landing")

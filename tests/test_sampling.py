@@ -92,3 +92,14 @@ def test_draw_job_appends_in_written_order(spark, tmp_path):
     values = [int(r.value) for r in read.orderBy("f", "i").collect()]
     assert len(values) == 10
     assert all(v >= 100 for v in values[:2]) and all(v < 10 for v in values[2:5])
+
+
+def test_drawn_log_files_read_back_in_write_order(spark, tmp_path):
+    from logweave.plans.batches import read_drawn_lines, run_batch_draw_job
+
+    batches = spark.sql("SELECT 1L AS batch_id, 'logs/a b.txt' AS file_name, timestamp'2026-01-01' AS written_ts, 5 AS range_lo, 9 AS range_hi, 3L AS k")
+    drawn = []
+    for seed in (1, 2):
+        drawn += [str(r.t) for r in run_batch_draw_job(spark, batches, str(tmp_path), seed).collect()]
+    lines = read_drawn_lines(spark, str(tmp_path)).orderBy("file_name", "line_order").collect()
+    assert [(r.file_name, r.value) for r in lines] == [("logs/a b.txt", t) for t in drawn]
