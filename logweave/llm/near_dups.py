@@ -7,12 +7,14 @@ one of the signature's coordinates, and the earliest dart of a coordinate is kep
 agree in a coordinate with the probability of their weighted Jaccard similarity, and only
 about k log k darts need to be looked at whatever the length of a text.
 
-Signatures are cut into bands, and documents that agree in a band are candidates. Within a
-bucket each document is compared, on its text, with the most central one only, so a bucket of n
-similar texts costs n comparisons, not n squared. Buckets in which some texts turn out to
-differ from it are gone through once more: there a document is compared with each of the
-LEADERS most central ones that share no similar document with it yet. Sixteen bands bring
-similar texts together in several buckets with different centres, so few links are missed.
+Signatures are cut into bands, and documents that agree in a band are candidates. The groups are
+those that a comparison of all candidates would give, with far fewer of them compared. Each
+document of a bucket is first compared, on its text, with the most central one, so a bucket of n
+similar texts costs n comparisons, not n squared. Documents that differ from it get leaders chosen
+among themselves, round after round, until links connect each to a leader. Last, the pairs of a
+bucket that no chain of links connects are compared, except those that cannot be similar: one
+minus the similarity is a distance, so two texts differ at least as much as their similarities
+to a third one do.
 
 Exact copies are put together first and stand for one document. NULL texts are empty, texts
 without words equal each other, and rows with a NULL id are in no group.
@@ -32,7 +34,7 @@ from logweave.llm.storage import stored
 SIMILARITY = 0.8
 # 16 bands of 4 find a pair of similarity 0.8 with probability 0.9998, one of 0.9 always.
 BANDS, ROWS = 16, 4
-LEADERS = 5
+LEADERS = 4  # of each bucket in the second round; later rounds have four times as many
 _TEXTS = 512  # signed together
 
 
@@ -107,11 +109,13 @@ def similarity(a: Column, b: Column) -> Column:
     return jaccard(a, b)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (doc, leader) whose texts agree to ``least`` or more."""
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (doc, leader) with the similarity of their texts, computed once."""
+    pairs = stored(pairs, "pairs")
     doc = texts.select(F.col("id").alias("doc"), F.col("text").alias("_a"))
     leader = texts.select(F.col("id").alias("leader"), F.col("text").alias("_b"))
-    return pairs.join(doc, "doc").join(leader, "leader").where(similarity(F.col("_a"), F.col("_b")) >= least).select("doc", "leader")
+    both = pairs.join(doc, "doc").join(leader, "leader")
+    return stored(both.select("doc", "leader", similarity(F.col("_a"), F.col("_b")).alias("similarity")), "compared")
 
 
 def _ranked(members: DataFrame) -> DataFrame:
@@ -129,27 +133,44 @@ def _ranked(members: DataFrame) -> DataFrame:
 def _with_first(members: DataFrame) -> DataFrame:
     """Members (bucket, doc, rank) with the first document of their bucket."""
     first = members.groupBy("bucket").agg(F.min("rank").alias("first"))
-    return members.join(first, "bucket").where("rank > first").withColumn("leader", F.col("first.doc")).drop("first")
+    return members.join(first, "bucket").withColumn("leader", F.col("first.doc")).drop("first")
 
 
-def _with_leaders(members: DataFrame, n: int) -> DataFrame:
-    """Members with each of the first ``n`` documents of their bucket that come before them."""
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the ``group`` that chains of links put them in."""
+    groups = components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b"))).toDF("doc", "_group")
+    return members.join(groups, "doc", "left").withColumn("group", F.coalesce("_group", "doc")).drop("_group")
+
+
+def _may_link(a: str, b: str, least: float) -> Column:
+    """Whether two members of a bucket are unconnected and close enough to be similar."""
+    near = F.abs(F.col(f"{a}.near") - F.col(f"{b}.near")) <= 1 - least + 1e-9
+    return (F.col(f"{a}.bucket") == F.col(f"{b}.bucket")) & (F.col(f"{a}.group") != F.col(f"{b}.group")) & near
+
+
+def _with_leaders(members: DataFrame, n: int, least: float) -> DataFrame:
+    """Pairs of members with the first ``n`` documents of their bucket that come before them."""
     order = Window.partitionBy("bucket").orderBy("rank")
     leaders = members.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n)
-    leaders = leaders.select("bucket", F.col("doc").alias("leader"), F.col("rank").alias("_before"))
-    return members.join(leaders, "bucket").where("rank > _before").drop("_before")
+    found = members.alias("m").join(leaders.alias("l"), _may_link("m", "l", least) & (F.col("m.rank") > F.col("l.rank")))
+    return found.select("m.doc", F.col("l.doc").alias("leader")).distinct()
 
 
-def _apart(pairs: DataFrame, similar: DataFrame) -> DataFrame:
-    """Distinct pairs (doc, leader) whose least similar documents differ.
+def _without_leader(members: DataFrame, n: int) -> DataFrame:
+    """Members that are in no group of the first ``n`` documents of their bucket."""
+    order = Window.partitionBy("bucket").orderBy("rank")
+    led = members.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n).select("bucket", "group").distinct()
+    return members.join(led, ["bucket", "group"], "left_anti")
 
-    Pairs with the same one are connected through it, so comparing them would add nothing.
-    """
-    least = similar.groupBy("doc").agg(F.min("leader").alias("_doc_near"))
-    own = pairs.select("doc", "leader").distinct().join(least, "doc", "left")
-    other = least.select(F.col("doc").alias("leader"), F.col("_doc_near").alias("_leader_near"))
-    apart = F.coalesce("_doc_near", "doc") != F.coalesce("_leader_near", "leader")
-    return own.join(other, "leader", "left").where(apart).select("doc", "leader")
+
+def _unconnected(members: DataFrame, least: float) -> DataFrame:
+    """All pairs of a bucket that are in different groups and may be similar."""
+    main = members.where("doc = leader").select("bucket", F.col("group").alias("_main"))
+    members = members.join(main, "bucket").withColumn("outside", F.col("group") != F.col("_main"))
+    later = F.col("a.rank") > F.col("b.rank")
+    found = members.where("outside").alias("a").join(members.alias("b"), _may_link("a", "b", least) & (later | ~F.col("b.outside")))
+    ordered = [F.when(later, F.col(f"{x}.doc")).otherwise(F.col(f"{y}.doc")).alias(name) for x, y, name in (("a", "b", "doc"), ("b", "a", "leader"))]
+    return found.select(*ordered).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -161,20 +182,26 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(texts.select("id", F.md5("text").alias("digest"), bands(F.col("text")).alias("bands")), "signatures")
     copies = signed.groupBy("digest").agg(F.min("id").alias("doc"), F.min("bands").alias("bands"))
-    members = stored(_ranked(copies.select("doc", F.explode("bands").alias("bucket"))), "members")
-    candidates = stored(_with_first(members), "candidates")
-    involved = candidates.select("doc").union(candidates.select("leader")).distinct()
-    involved = stored(texts.join(involved.withColumnRenamed("doc", "id"), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
-
-    if candidates.isEmpty():
+    members = stored(_with_first(_ranked(copies.select("doc", F.explode("bands").alias("bucket")))), "members")
+    if members.isEmpty():
         return signed.join(copies.select("digest", "doc"), "digest").select(F.col("id").alias("doc_id"), F.col("doc").alias("group_id"))
-    tested = stored(candidates.select("doc", "leader").distinct(), "pairs")
-    similar = stored(_confirmed(tested, involved, least), "similar")
-    doubtful = candidates.join(similar, ["doc", "leader"], "left_anti").select("bucket").distinct()
-    members = members.join(doubtful, "bucket", "left_semi")
-    pairs = _apart(_with_leaders(members, LEADERS), similar).join(tested, ["doc", "leader"], "left_anti")
-    links = similar.union(_confirmed(stored(pairs, "pairs"), involved, least))
-    grouped = components(links.toDF("a", "b")).withColumnRenamed("id", "doc")
+    involved = members.select(F.col("doc").alias("id")).distinct()
+    involved = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
+
+    tested = _compared(members.where("doc != leader").select("doc", "leader").distinct(), involved)
+    members = members.join(tested, ["doc", "leader"], "left").withColumn("near", F.coalesce("similarity", F.lit(1.0))).drop("similarity")
+    similar = F.col("similarity") >= least
+    members = stored(_grouped(members, tested.where(similar)), "members")
+    rest, leaders = stored(_without_leader(members, 1), "without_leader"), LEADERS
+    while not rest.isEmpty():
+        new = _with_leaders(rest, leaders, least).join(tested, ["doc", "leader"], "left_anti")
+        tested = tested.union(_compared(new, involved))
+        members = stored(_grouped(members.drop("group"), tested.where(similar)), "members")
+        rest = rest.drop("group").join(members.select("bucket", "doc", "group"), ["bucket", "doc"])
+        rest, leaders = stored(_without_leader(rest, leaders), "without_leader"), leaders * 4
+    new = _unconnected(members, least).join(tested, ["doc", "leader"], "left_anti")
+    links = tested.union(_compared(new, involved)).where(similar)
+    grouped = components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("id", "doc")
 
     of_copy = signed.select("id", "digest").join(copies.select("digest", "doc"), "digest").select("id", "doc")
     return of_copy.join(grouped, "doc", "left").select(

@@ -144,6 +144,25 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {d: g for d, g in got.items() if d not in wordless} == {d: g for d, g in group.items() if d not in wordless}
 
 
+def test_every_family_of_a_shared_bucket_is_found(spark, monkeypatch):
+    # Made-up texts: eight unlike ones, then pairs of near copies, all in a single bucket.
+    monkeypatch.setattr(near_dups, "bands", lambda text: F.array(F.lit(1).cast("long")))
+    texts = [sentences(i, 60) for i in range(8)]
+    for i in range(8, 12):
+        texts += [sentences(i, 60), sentences(i, 60) + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_dups.near_duplicate_groups(docs).collect()}
+    assert got == {i: i if i < 8 else i - i % 2 for i in range(16)}
+
+
+def test_links_between_followers_of_different_leaders_are_found(spark, monkeypatch):
+    # Made-up texts, each with more words of the first one replaced: only neighbours are similar.
+    monkeypatch.setattr(near_dups, "bands", lambda text: F.array(F.lit(1).cast("long")))
+    old, new = sentences(1, 200).split(" "), sentences(2, 200).split(" ")
+    docs = spark.createDataFrame([(i, " ".join(new[: 15 * i] + old[15 * i :])) for i in range(8)], "doc_id long, text string")
+    assert {r.group_id for r in near_dups.near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_repeats_equal_a_table_of_all_strings(docs, rows, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
     first: dict[bytes, int] = {}
