@@ -26,9 +26,6 @@ SAMPLE_ROWS = 20_000
 VOTERS = 600
 OPENINGS = (4, 5, 6)
 THRESHOLD = 0.3
-# Letters of a sampled text's beginning; of texts that begin alike, one is a witness, since
-# copies would make any rare word look telling.
-_BEGINNING = 24
 _WORD = r"[^\s\d.,;:!?\"'()\[\]{}<>|*#%&$=+/\\@_-]+"
 _find_words = re.compile(_WORD).findall
 
@@ -117,7 +114,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy(F.substring("text", 1, _BEGINNING).alias("beginning")).agg(
+    # Copies would make any rare word look telling, so each text is a witness once.
+    sample = sample.groupBy(F.sha2("text", 256).alias("digest")).agg(
         F.min_by(F.struct("text", "toxic"), "doc_id").alias("s")
     ).select("s.*").persist()
     voters = {v: i for i, v in enumerate(_candidates(sample))}

@@ -214,7 +214,9 @@ def test_damaged_arc_records_fail():
         archives.parse_arc(b"http://x 192.0.2.1 20080430204825 text/html 10\nshort", 1)
 
 
-def test_toxic_words_are_learned_for_held_out_texts(spark):
+@pytest.mark.parametrize("header", ["", "every page of this source begins alike "])
+def test_toxic_words_are_learned_for_held_out_texts(spark, header):
+    # Texts, labels and toxic words are made up for the test.
     draw = random.Random(3)
     texts, labels = [], []
     for i in range(600):
@@ -222,7 +224,7 @@ def test_toxic_words_are_learned_for_held_out_texts(spark):
         if i % 6 == 0:
             words[draw.randint(5, 39)] = draw.choice(["zonk", "zonkish"])
             words[draw.randint(5, 39)] = "quux"
-        texts.append((i, " ".join(words)))
+        texts.append((i, header + " ".join(words)))
         labels.append((i, int(i % 6 == 0)))
     texts.append((9999, None))
     scored = toxicity.score_documents(
