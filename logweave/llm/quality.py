@@ -47,8 +47,8 @@ class Fence:
 
 FENCES = (
     Fence("symbol_share", 4.0, 0.01),
-    Fence("duplicate_line_share", 4.0, 0.05),
-    Fence("repeat_share", 4.0, 0.05),
+    Fence("duplicate_line_share", 4.0, 0.025),
+    Fence("repeat_share", 4.0, 0.025),
     Fence("word_length", 4.0, 1.0, below=True),
 )
 SPREAD = 0.75
@@ -88,20 +88,24 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+    """``docs`` with n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
 
     Columns of these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, f"{WHITE_SPACE}+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    line_counts = _let(lines, lambda kept: F.struct(F.size(kept).cast("long").alias("n"), (F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("repeated")))
     counts = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeated")))
     return docs.withColumns({
         "_words": counts,
         "word_chars": (F.length(text) - F.regexp_count(text, F.lit(WHITE_SPACE))).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long"),
-    }).withColumns({"n_words": F.col("_words.n"), "n_repeat_words": F.col("_words.repeated")}).drop("_words")
+        "_lines": line_counts,
+    }).withColumns({
+        "n_words": F.col("_words.n"), "n_repeat_words": F.col("_words.repeated"),
+        "n_lines": F.col("_lines.n"), "n_dup_lines": F.col("_lines.repeated"),
+    }).drop("_words", "_lines")
 
 
 def base_failed() -> Column:
@@ -113,7 +117,7 @@ def _rates() -> dict[str, Column]:
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return {
         "symbol_share": F.col("n_symbols") / chars,
-        "duplicate_line_share": F.col("n_dup_lines") / words,
+        "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }

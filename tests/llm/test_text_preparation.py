@@ -126,6 +126,19 @@ def test_quality_rejects_what_stands_out_in_its_group(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(300))
 
 
+def test_quality_rejects_repeats_where_a_source_has_none(spark):
+    # Made-up texts: one repeats 14 of its 100 words, one a fifth of its lines.
+    texts = [(i, sentences(i, 100)) for i in range(300)]
+    words = sentences(900, 100).split(" ")
+    texts.append((900, " ".join(words[:50] + words[:7] + words[57:])))
+    lines = [sentences(1000 + i, 12) for i in range(8)] + ["all rights reserved"] * 3
+    texts.append((901, "\n".join(lines)))
+    table = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'a' AS source")
+    judged = {r.doc_id: r for r in quality.judge_texts(table).collect()}
+    assert not judged[900].base_failed and not judged[901].base_failed
+    assert {d for d, r in judged.items() if r.kept} == set(range(300))
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = {}
     for doc, text, *_ in rows:
