@@ -257,13 +257,14 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every text, decode its ids and give digests of both.
 
-    Returns doc_id, n_tokens, ids_sha256, decoded_sha256 for every row, repeated rows included.
-    A NULL or empty text has no tokens and the digests of no bytes.
+    Returns doc_id, ids, n_tokens, ids_sha256, decoded_sha256 for every row, repeated rows
+    included; ids are little-endian unsigned 32-bit integers. A NULL or empty text has no tokens and the digests of no bytes.
     """
     path = ranks_path or default_ranks_path()
     encoded = encode_documents(docs, path)
     return encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded")).select(
         "doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -271,5 +272,5 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of all documents, checked by decoding them again."""
-    return round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Digests of the token ids of all documents, checked by decoding them again."""
+    return round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("ids")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logweave.llm import (
     archives, byte_bpe, decontaminate, lm, near_dups, packing, quality, repeats, token_counts, toxicity,
 )
@@ -57,6 +58,12 @@ def test_bpe_equals_library_and_decodes(docs, rows):
         assert got[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_finished_corpus_holds_its_tokens(spark, docs, rows):
+    encoder = byte_bpe.worker_bpe(byte_bpe.default_ranks_path())
+    for r in corpus_pipeline.encode(spark, docs, "").collect():
+        assert encoder.decode(r.ids).decode() == (rows[r.doc_id // 3][1] or "")
+
+
 def test_token_counts_equal_library(docs, rows):
     from tokenizers import Tokenizer
 
