@@ -15,7 +15,7 @@ from logweave.operators.stable import materialize
 from logweave.operators.tokens import words
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
-from logweave.sources.text import written_order
+from logweave.sources.text import number_lines, split_order, written_order
 
 
 def run_batch_draw_job(spark: SparkSession, batches: DataFrame, root: str, seed: int) -> DataFrame:
@@ -57,6 +57,23 @@ def read_drawn_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_name", "value", F.struct("run", written_order().alias("line")).alias("line_order"))
 
 
+def numbered_drawn_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name, line_no, value``: the log files below ``root``, each with its lines numbered
+    from 1 in the order they were written, through all runs of the draw job."""
+    lines = spark.read.schema("value string, run string, file_name string").text(root)
+    named = lines.select(
+        F.coalesce("file_name", F.lit("")).alias("file_name"), "value", F.struct("run", split_order().alias("at")).alias("split")
+    )
+    return number_lines(named).select("file_name", "line_no", "value")
+
+
+def drawn_log_readback(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The log files that the batch draw job writes for ``log_batches``, read back in order."""
+    root = fresh_dir(spark, "drawn_logs")
+    run_batch_draw_job(spark, read_table(spark, tables_dir, "log_batches"), root, seed)
+    return numbered_drawn_lines(spark, root)
+
+
 def merge_batch_time_counts(
     spark: SparkSession, state: str, lines: DataFrame, batches: DataFrame, delivery: str = "",
     parts: int = DEFAULT_PARTS,
@@ -75,7 +92,7 @@ def merge_batch_time_counts(
         .groupBy("t", "source")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    merge_counts(spark, state, increments, key="t", source="source", parts=parts)
+    merge_counts(spark, state, increments, key="t", source="source", parts=parts, sources=named)
     return stored_counts(spark, state, increments.schema["t"].dataType, key="t")
 
 
@@ -91,5 +108,6 @@ def merge_file_word_counts(
     increments = words(fresh, keep=("file_name",)).groupBy("word", "file_name").agg(
         F.count(F.lit(1)).alias("n")
     )
-    merge_counts(spark, state, increments, key="word", source="file_name", parts=parts)
+    files = prose.select(F.col("file_name").alias("source"))
+    merge_counts(spark, state, increments, key="word", source="file_name", parts=parts, sources=files)
     return stored_counts(spark, state, StringType(), key="word")

@@ -13,12 +13,15 @@ def _quote(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
+def time_sql(text: str) -> str:
+    """The 32-bit time that the expression ``text`` spells, or NULL."""
+    plain = f"translate({text}, {_quote(NON_ASCII_DIGITS)}, {_quote(ASCII_EQUIVALENTS)})"
+    return f"CASE WHEN regexp_full_match({plain}, '[+-]?[0-9]+') THEN TRY_CAST({plain} AS INTEGER) END"
+
+
 # Parsed time of every log line (NULL when not a whole 32-bit integer).
 PARSED_SQL = f"""
-parsed AS (
-  SELECT *, CASE WHEN regexp_full_match(translate(value, {_quote(NON_ASCII_DIGITS)}, {_quote(ASCII_EQUIVALENTS)}), '[+-]?[0-9]+')
-                 THEN TRY_CAST(translate(value, {_quote(NON_ASCII_DIGITS)}, {_quote(ASCII_EQUIVALENTS)}) AS INTEGER) END AS t
-  FROM log_lines),
+parsed AS (SELECT *, {time_sql("value")} AS t FROM log_lines),
 valid AS (SELECT * FROM parsed WHERE t IS NOT NULL)"""
 
 TOKENS_SQL = r"""

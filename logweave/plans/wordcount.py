@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.lookup import lookup_by_key
 from logweave.operators.sketches import approx_distinct, heavy_hitters
+from logweave.operators.stable import materialize
 from logweave.operators.tokens import tokenize, top_counts, word_count, word_count_by, words
 from logweave.plans.expected_sql import TOKENS_SQL, with_prelude
 from logweave.session import fresh_dir
@@ -77,6 +79,26 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(words(read_table(spark, tables_dir, "prose_lines")), "word", 0.001, 0.0005)
 
 
+def word_weights(lines: DataFrame) -> DataFrame:
+    """``file_name, word, n, n_files, weight``: how typical each word is of each of its files.
+
+    weight = n * ln(files / n_files): words that all files share weigh nothing. Every file
+    counts, also one without any word. A word that many files share is looked up in salted
+    copies, so that it does not gather in one task.
+    """
+    counts = materialize(word_count_by(lines, "file_name"))
+    spread = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")))
+    files = lines.agg(F.count_distinct("file_name")).scalar()
+    return lookup_by_key(counts, spread, "word", count_col="n_files").select(
+        "file_name", "word", "n", "n_files", (F.col("n") * F.log(files / F.col("n_files"))).alias("weight")
+    )
+
+
+def word_weights_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weight of every word of every file of ``prose_lines``."""
+    return word_weights(read_table(spark, tables_dir, "prose_lines"))
+
+
 WORD_COUNT_SQL = with_prelude("SELECT word, count(*) AS n FROM tokens GROUP BY word", TOKENS_SQL)
 
 TOKENIZE_SQL = r"""
@@ -98,3 +120,10 @@ TOP_WORDS_SQL = with_prelude(
   FROM (SELECT word, count(*) AS n FROM tokens GROUP BY word)) WHERE rnk <= 100""",
     TOKENS_SQL,
 )
+
+WORD_WEIGHTS_SQL = with_prelude(
+    """SELECT file_name, word, n, n_files, n * ln((SELECT count(DISTINCT file_name) FROM prose_lines) / n_files) AS weight
+FROM (SELECT file_name, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_files
+      FROM tokens GROUP BY file_name, word)""",
+    TOKENS_SQL,
+)

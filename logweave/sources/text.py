@@ -7,9 +7,11 @@ decompressed by extension, and a leading UTF-8 byte-order mark is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.stable import materialize
+
 
 def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of every file below ``path``: ``value STRING``."""
@@ -23,8 +25,8 @@ def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def scan_with_provenance(spark: SparkSession, path: str) -> DataFrame:
     """Lines tagged with their file: ``file_name`` (path relative to ``path``), ``value``.
 
-    Also keeps ``file_path`` (full URI) and ``split_length`` (bytes of the split a line was
-    read from) for callers that track splits.
+    Also keeps ``file_path`` (full URI), ``split_start`` and ``split_length`` (offset and bytes
+    of the split a line was read from) for callers that track splits.
     """
     df = spark.read.option("recursiveFileLookup", "true").text(path)
     full = F.col("_metadata.file_path")
@@ -34,6 +36,7 @@ def scan_with_provenance(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace(decoded, r"^.*?" + _folder_marker(path), "").alias("file_name"),
         "value",
         full.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_block_length").alias("split_length"),
     )
 
@@ -57,12 +60,20 @@ def written_order() -> Column:
     then file name, byte offset of the split inside the file and the row's place within its
     read task. A file split across tasks keeps its order because splits are ordered by offset.
     """
-    return F.struct(
+    return F.struct(*_split_fields(), F.monotonically_increasing_id().alias("row"))
+
+
+def split_order() -> Column:
+    """As written_order, but for the split that a line was read from."""
+    return F.struct(*_split_fields())
+
+
+def _split_fields() -> list[Column]:
+    return [
         F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long").alias("part"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    ]
 
 
 def scan_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +81,27 @@ def scan_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("value", written_order().alias("line_order"))
 
 
+def number_lines(lines: DataFrame, file: str = "file_name") -> DataFrame:
+    """``line_id, <file>, line_no, value``: text lines numbered from 1, without gaps, per file.
+
+    ``lines`` comes straight from a scan, with ``file``, ``value`` and ``split``, which sorts
+    the splits of a file. A scan reads each split in one go. So a line's number is its place
+    within its split plus the lines of the file's earlier splits, and a file of any length is
+    numbered by as many tasks as it has splits. ``line_id`` is unique, not dense.
+    """
+    fixed = materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), file, "value", "split"))
+    sizes = fixed.groupBy(file, "split").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(file).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    number = (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("bigint")
+    return fixed.join(starts, [file, "split"]).select("line_id", file, number.alias("line_no"), "value")
+
+
+def scan_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of log files, as in a table of raw lines (see number_lines)."""
+    return number_lines(scan_with_provenance(spark, path).withColumnRenamed("split_start", "split"))
+
+
 def scan_key_value(spark: SparkSession, path: str) -> DataFrame:
     """A small white-space separated table of names and integers: ``key STRING, n BIGINT``.
 

@@ -7,6 +7,7 @@ input) and publishes its output from ``foreachBatch``. Every micro-batch writes
 of adding to it.
 """
 
+from logweave.streaming.hours import read_hour_counts, start_hour_counts
 from logweave.streaming.jobs import (
     compact_counts,
     current_counts,
@@ -21,8 +22,10 @@ __all__ = [
     "compact_counts",
     "current_counts",
     "land_stream",
+    "read_hour_counts",
     "start_clean_times",
     "start_cumulative_timeline",
+    "start_hour_counts",
     "start_time_histogram",
     "start_word_count",
 ]

@@ -14,7 +14,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ("log_lines", "prose_lines", "log_batches", "events", "documents")
+TABLES = ("log_lines", "prose_lines", "log_batches", "shipped_lines", "events", "documents")
 
 
 @pytest.fixture(scope="session")
