@@ -28,9 +28,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word in bytes of UTF-8; words are cut at white space."""
-    edge = np.diff(np.concatenate(([True], _IS_SPACE[text], [True])).view(np.int8))
+def word_hashes(text: np.ndarray, is_gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in bytes of UTF-8; words are cut at white space, or at
+    the bytes that ``is_gap`` marks."""
+    edge = np.diff(np.concatenate(([True], is_gap[text], [True])).view(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     size = max(_PART * 2, 1 << (len(text) + 1).bit_length())
     up, down = _powers(size)
