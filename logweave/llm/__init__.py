@@ -13,5 +13,8 @@ subpackage imports it.
   decontaminate  training passages that contain benchmark items
   toxicity       toxicity scores learned from weak voters
   lm             n-gram language-model scores
+  manifest       Merkle trees over a dataset, with a proof for every row
+  phrases        words that belong together, by language
+  language       the language of each text, by a small convolutional network
   archives       legacy ARC records rewritten as WARC files
 """
