@@ -2,11 +2,11 @@
 
 Most phrases are rare, and counting them all as text is costly. So the corpus is cut into a few
 shards, and each shard is mined completely: a phrase that occurs ``least`` times in all occurs at
-least ``least / shards`` times in one of them. Shards are counted by hashes of the phrases,
-which can only add up too much, never too little. The phrases that are frequent in some shard
-mark their hashes in one bitmap of fixed size; then all marked phrases are counted as text,
-over the whole corpus. Where many phrases share a bit, more are counted than needed; the
-result is the same.
+least ``least / shards`` times in one of them. For this, phrases are counted in cells of a fixed
+table that their hashes choose; phrases that share a cell can only add up too much, never too
+little. What is frequent in some shard, and often enough in all of them together, is marked in
+one bitmap of fixed size. Then all marked phrases are counted as text, over the whole corpus.
+Where many phrases share a bit, more are counted than needed; the result is the same.
 
 A-Z are lower-cased. Texts fall into pieces at ``.,;:!?`` and line breaks, pieces into words at
 spaces and tabs; a phrase lies within one piece. NULL languages count as ``und``. NULL and
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.packed import pack, split_by, unpack
 from logweave.llm.shingles import mixed, word_hashes
 from logweave.llm.storage import stored
 from logweave.operators.lookup import lookup_by_key
@@ -35,9 +36,9 @@ COVERED_PERCENT = 50
 UNKNOWN = "und"
 
 LONGEST = 3  # words of a phrase
-_BLOCK = 1 << 23  # bytes whose phrases are counted together
+_BLOCK = 1 << 22  # bytes whose phrases are counted together
 _PART = 1 << 18  # bytes hashed together
-_ROW_BITS = 1 << 15  # bits that Spark keeps in one row of a bitmap
+_GROUP_BITS, _CELL_BITS = 10, 22  # the first bits of a hash: its group, and its cell there
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -65,21 +66,35 @@ class Phrases:
         # A phrase of another language is another phrase.
         salt = {lang: sum(b * 257**i for i, b in enumerate(lang.encode("utf-8"), 1)) % (1 << 64) for lang in set(langs)}
         total = mixed(word + np.array([salt[lang] for lang in langs], np.uint64)[self.owner])
-        piece = np.cumsum(_BREAKS[self.text])[self.starts]
-        first = np.arange(len(word))
-        hashes, firsts = [total], [first]
+        piece = np.cumsum(_BREAKS[self.text], dtype=np.int32)[self.starts]
+        self.hashes, self.whole = [total], [np.ones(len(word), bool)]
         for k in range(1, LONGEST):
             n = max(len(word) - k, 0)
             total = mixed(total[:n] * _BASE + word[k:])
-            within = piece[k:] == piece[:n]
-            hashes.append(total[within])
-            firsts.append(first[:n][within])
-        self.hashes, self.firsts = np.concatenate(hashes), np.concatenate(firsts)
-        self.words = np.repeat(np.arange(1, LONGEST + 1), [len(h) for h in hashes])
-
-    def texts(self, chosen: np.ndarray) -> list[bytes]:
-        """The chosen phrases, their words joined by single spaces."""
-        first, words = self.firsts[chosen], self.words[chosen]
+            self.hashes.append(total)
+            self.whole.append(piece[k:] == piece[:n])
+
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of all phrases, in order, and how many phrases are in each."""
+        hashes = np.concatenate([h[whole] for h, whole in zip(self.hashes, self.whole)])
+        return np.unique((hashes >> np.uint64(64 - _GROUP_BITS - _CELL_BITS)).astype(np.uint32), return_counts=True)
+
+    def marked(self, bitmap: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Number of words, first occurrences and counts of the phrases that the bitmap marks.
+
+        A phrase is left out if a part of it is not marked.
+        """
+        for k, (hashes, whole) in enumerate(zip(self.hashes, self.whole)):
+            bit = hashes >> np.uint64(64 - bits)
+            found = whole & (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            if k:
+                found &= shorter[: len(found)] & shorter[1 : len(found) + 1]
+            shorter, at = found, np.flatnonzero(found)
+            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+            yield k + 1, at[first], n
+
+    def texts(self, first: np.ndarray, words: int) -> list[bytes]:
+        """The phrases of so many words that start there, joined by single spaces."""
         data = self.text.tobytes()
         wide = np.cumsum(np.concatenate(([0], (self.starts[1:] - self.ends[:-1] > 1) | (self.text[self.ends[:-1]] != 32))))
         last = first + words - 1
@@ -115,35 +130,71 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
         yield Phrases(texts, langs)
 
 
-def _local_counts(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(key, n) of the phrases of each block; a key is a hash with its shard in the lowest bits."""
+def _bytes_for(count: int) -> int:
+    return (count.bit_length() + 7) // 8
+
+
+def _local_counts(least: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The cells of each block with their counts, packed into one row per group."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = np.uint64(TaskContext.get().partitionId() % shards)
-        free = np.uint64((1 << 64) - (1 << (shards - 1).bit_length()))
+        shard = TaskContext.get().partitionId() % shards
         for block in _blocks(batches):
-            keys, n = np.unique(block.hashes & free | shard, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            cells, n = block.cells()
+            groups = split_by(cells >> np.uint32(_CELL_BITS), cells.astype(np.int64) % (1 << _CELL_BITS), np.minimum(n, least))
+            rows = [(group, shard, pack(c, 3), pack(k, _bytes_for(least))) for group, c, k in groups]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["group", "shard", "cells", "n"])
 
     return count
 
 
+def _frequent_cells(least: int, shards: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Bitmap of each group from its packed counts, which come in order of group and shard."""
+    bits_of_group = max(bits - _GROUP_BITS, 0)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        within, total = np.zeros(1 << _CELL_BITS, np.int64), np.zeros(1 << _CELL_BITS, np.int64)
+        frequent = np.zeros(1 << _CELL_BITS, bool)
+        at = None
+
+        def end_shard() -> None:
+            np.logical_or(frequent, within >= -(-least // shards), out=frequent)
+            total[:] += within
+            within[:] = 0
+
+        def end_group() -> pa.RecordBatch:
+            end_shard()
+            marked = (frequent & (total >= least)).reshape(1 << bits_of_group, -1).any(axis=1)
+            total[:], frequent[:] = 0, False
+            return pa.RecordBatch.from_pydict({"group": [at[0]], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
+
+        for batch in batches:
+            for group, shard, cells, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if at is not None and group != at[0]:
+                    yield end_group()
+                elif at is not None and shard != at[1]:
+                    end_shard()
+                at = group, shard
+                within[unpack([cells], 3)] += unpack([n], _bytes_for(least), np.int64)
+        if at is not None:
+            yield end_group()
+
+    return mark
+
+
 def frequent_bits(texts: DataFrame, least: int, shards: int, bits: int) -> np.ndarray:
-    """A bitmap of ``bits`` address bits that marks every phrase frequent in some shard.
+    """A bitmap of ``bits`` address bits (10 to 32) that marks every phrase frequent in some shard.
 
-    ``texts``: text, lang. Shards are groups of input partitions. At most 2^bits / 8 bytes come
-    to the driver.
+    ``texts``: text, lang. Shards are groups of input partitions. 2^bits / 8 bytes come to the
+    driver. A task that counts holds one group's tables, whatever the size of the corpus.
     """
-    counted = texts.mapInArrow(_local_counts(shards), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("key", 64 - bits)
-    marked = counted.where(F.col("n") >= -(-least // shards)).select(
-        F.shiftright(bit, 15).alias("row"), (bit % _ROW_BITS).alias("bit")
-    )
-    rows = marked.groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
-    bitmap = np.zeros(max(1 << bits, _ROW_BITS) // 8, np.uint8)
-    for row in rows:
-        bitmap[row.row * _ROW_BITS // 8 :][: _ROW_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
+    counted = texts.mapInArrow(_local_counts(least, shards), "group bigint, shard bigint, cells binary, n binary")
+    ordered = counted.repartition("group").sortWithinPartitions("group", "shard")
+    bitmap = np.zeros(((1 << _GROUP_BITS), max((1 << bits - _GROUP_BITS) // 8, 1)), np.uint8)
+    for row in ordered.mapInArrow(_frequent_cells(least, shards, bits), "group bigint, bits binary").toLocalIterator():
+        bitmap[row.group] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
 
 
 def phrase_counts(texts: DataFrame, least: int = LEAST, shards: int = SHARDS, bits: int = BITMAP_BITS) -> DataFrame:
@@ -157,20 +208,16 @@ def phrase_counts(texts: DataFrame, least: int = LEAST, shards: int = SHARDS, bi
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            bit = block.hashes >> np.uint64(64 - bits)
-            marked = np.flatnonzero(bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-            _, first, n = np.unique(block.hashes[marked], return_index=True, return_counts=True)
-            chosen = marked[first]
-            langs, owners = np.unique(block.langs, return_inverse=True)
-            all_words = np.bincount(owners[block.owner], minlength=len(langs))
-            columns = [
-                [*langs[owners[block.owner[block.firsts[chosen]]]].tolist(), *langs.tolist()],
-                np.concatenate((block.words[chosen], np.zeros(len(langs), np.int64))),
-                [*block.texts(chosen), *[None] * len(langs)],
-                np.concatenate((n, all_words)),
-            ]
-            columns[2] = pa.array(columns[2], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, schema.types)], schema=schema)
+            langs, lang_of = np.unique(block.langs, return_inverse=True)
+            words = np.bincount(lang_of[block.owner], minlength=len(langs))
+            yield rows(langs, 0, pa.nulls(len(langs), pa.string()), words)
+            for length, first, n in block.marked(bitmap.value, bits):
+                phrase = pa.array(block.texts(first, length), pa.binary()).cast(pa.string())
+                yield rows(langs[lang_of[block.owner[first]]], length, phrase, n)
+
+    def rows(langs: np.ndarray, words: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        columns = langs.tolist(), np.full(len(n), words), phrases, n
+        return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, schema.types)], schema=schema)
 
     found = texts.mapInArrow(count, "lang string, words int, phrase string, n bigint")
     counts = found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))

@@ -50,7 +50,7 @@ def rows() -> list[tuple]:
     return rows + [(None, "en"), ("", None), ("...,", "fr"), ("a b " * 3000, "long")] + rows[:5]
 
 
-@pytest.mark.parametrize("shards, bits", [(1, 28), (4, 28), (3, 6)])
+@pytest.mark.parametrize("shards, bits", [(1, 28), (4, 28), (3, 13)])
 def test_phrases_equal_a_full_count(spark, rows, shards, bits):
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
     got = phrases.collocations(docs, least=5, top=20, shards=shards, bits=bits).collect()
