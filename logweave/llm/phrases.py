@@ -192,7 +192,7 @@ def frequent_bits(texts: DataFrame, least: int, shards: int, bits: int) -> np.nd
     counted = texts.mapInArrow(_local_counts(least, shards), "group bigint, shard bigint, cells binary, n binary")
     ordered = counted.repartition("group").sortWithinPartitions("group", "shard")
     bitmap = np.zeros(((1 << _GROUP_BITS), max((1 << bits - _GROUP_BITS) // 8, 1)), np.uint8)
-    for row in ordered.mapInArrow(_frequent_cells(least, shards, bits), "group bigint, bits binary").toLocalIterator():
+    for row in ordered.mapInArrow(_frequent_cells(least, shards, bits), "group bigint, bits binary").collect():
         bitmap[row.group] = np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()
 
