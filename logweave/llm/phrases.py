@@ -154,13 +154,15 @@ def _frequent_cells(least: int, shards: int, bits: int) -> Callable[[Iterator[pa
     bits_of_group = max(bits - _GROUP_BITS, 0)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        within, total = np.zeros(1 << _CELL_BITS, np.int64), np.zeros(1 << _CELL_BITS, np.int64)
+        # No count goes beyond ``least``, so small integers do.
+        kind = np.min_scalar_type(2 * least)
+        within, total = np.zeros(1 << _CELL_BITS, kind), np.zeros(1 << _CELL_BITS, kind)
         frequent = np.zeros(1 << _CELL_BITS, bool)
         at = None
 
         def end_shard() -> None:
             np.logical_or(frequent, within >= -(-least // shards), out=frequent)
-            total[:] += within
+            np.minimum(total + within, least, out=total)
             within[:] = 0
 
         def end_group() -> pa.RecordBatch:
@@ -176,7 +178,8 @@ def _frequent_cells(least: int, shards: int, bits: int) -> Callable[[Iterator[pa
                 elif at is not None and shard != at[1]:
                     end_shard()
                 at = group, shard
-                within[unpack([cells], 3)] += unpack([n], _bytes_for(least), np.int64)
+                cell, more = unpack([cells], 3), unpack([n], _bytes_for(least)).astype(kind)
+                within[cell] = np.minimum(within[cell] + more, least)
         if at is not None:
             yield end_group()
 
