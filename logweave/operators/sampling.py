@@ -18,8 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MIN_LONG = -(1 << 63)
 _MAX_LONG = (1 << 63) - 1
-# Above this k a plain top-k would gather k rows per task into one merging task.
-_TOP_K_LIMIT = 100_000
 
 
 def sample_exact(df: DataFrame, k: int, seed: int, key: str = "line_id", cols=None, oversample: float = 3.0) -> DataFrame:
@@ -29,7 +27,8 @@ def sample_exact(df: DataFrame, k: int, seed: int, key: str = "line_id", cols=No
     row and independent of partitioning; the sample is the k smallest ranks. A first count
     fixes a rank cut-off that keeps about ``oversample * k`` keys; only rows under it are
     de-duplicated and ranked. If fewer than k distinct keys pass, the cut-off widens and the
-    check repeats, so the result is always exact.
+    check repeats, so the result is always exact. Ranks are numbered by a range sort, so that
+    a sample of any size is spread over tasks.
     """
     if k <= 0:
         raise ValueError("k must be positive")
@@ -49,8 +48,6 @@ def sample_exact(df: DataFrame, k: int, seed: int, key: str = "line_id", cols=No
         if share >= 1.0 or cand.count() >= k:
             break
         share *= 4
-    if k <= _TOP_K_LIMIT:
-        return cand.orderBy("_rank", key).limit(k).select(*cols)
     return number_rows(cand, ["_rank", key]).where(F.col("pos") <= k).select(*cols)
 
 

@@ -13,7 +13,7 @@ from logweave.functions.reports import group_line
 from logweave.functions.times import shard_of
 from logweave.operators.counting import count_by_time
 from logweave.operators.lookup import lookup_by_key
-from logweave.operators.ordering import number_rows
+from logweave.operators.ordering import number_sorted, sort_stable
 from logweave.operators.prefix import index_times
 from logweave.operators.stable import materialize
 
@@ -97,12 +97,12 @@ def shard_and_sort(times: DataFrame, t: str = "t", num_shards: int = 4, tiebreak
     """``shard, pos, t`` (+ tiebreak): each row's 1-based place in its shard in ascending t.
 
     One global range sort on (shard, t, tiebreak) numbers all rows; subtracting the rows of
-    lower shards gives the place within the shard. A hot time is split across tasks by the
-    tiebreak column.
+    lower shards, counted in the sorted rows, gives the place within the shard. A hot time is
+    split across tasks by the tiebreak column.
     """
     sharded = with_shard(times.select(t, tiebreak), t, num_shards)
-    offsets = shard_offsets(count_by_shard(times, t, num_shards))
-    numbered = number_rows(sharded, ["shard", t, tiebreak])
-    return attach_offsets(numbered, offsets).select(
+    ordered = sort_stable(sharded, ["shard", t, tiebreak])
+    offsets = shard_offsets(ordered.groupBy("shard").agg(F.count(F.lit(1)).alias("n")))
+    return attach_offsets(number_sorted(ordered), offsets).select(
         "shard", (F.col("pos") - F.col("start_index") + 1).alias("pos"), t, tiebreak
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweave.operators.ordering import number_rows
 from logweave.operators.parsing import parse_times_lenient
 from logweave.operators.shards import count_by_shard, shard_and_sort
+from logweave.operators.stable import materialize
 from logweave.plans.grouping import NUM_SHARDS, offset_table
 from logweave.session import fresh_dir
 from logweave.sources.sinks import refuse_overwriting_input, sink_key_value
@@ -47,7 +48,7 @@ def run_shard_offsets_job(spark: SparkSession, lines: DataFrame, output: str, nu
     """Write the offset table (``shard-<s><TAB><start_index>`` per non-empty shard) to
     ``output``, replacing it. Returns ``shard, start_index``."""
     refuse_overwriting_input(lines, output)
-    table = offset_table(parse_times_lenient(lines), num_shards)
+    table = materialize(offset_table(parse_times_lenient(lines), num_shards))
     sink_key_value(table, output, "key", "start_index", mode="overwrite")
     return table.select("shard", "start_index")
 
