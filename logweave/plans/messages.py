@@ -115,7 +115,8 @@ def log_anomalies(lines: DataFrame, width: int = WINDOW_WIDTH, departs_at: float
     keeps the score that departs most. Windows without messages between a file's first and last
     one are compared as one, whatever their number. Line numbers that are missing after a
     window's first line are lines lost on the way (n_lost): each may have been a message, so
-    what they explain is not called quiet.
+    what they explain is not called quiet. Nor are a file's first and last window, which it may
+    cover in part only.
 
     After the counting, a file has one row per window at most, so the windows of a file are
     compared by one task.
@@ -129,7 +130,8 @@ def log_anomalies(lines: DataFrame, width: int = WINDOW_WIDTH, departs_at: float
     )
     written = F.lead("from_line").over(in_file) - F.col("from_line")
     lost = F.greatest(written - F.col("seen"), F.lit(0)).alias("lost")
-    counts = materialize(counted.select("file_name", "first", "n", "errors", lost))
+    whole = F.lag("first").over(in_file).isNotNull() & F.lead("first").over(in_file).isNotNull()
+    counts = materialize(counted.select("file_name", "first", "n", "errors", lost, whole.alias("whole")))
     median = counts.groupBy("file_name").agg(
         F.percentile_approx("n", 0.5).alias("usual"), (F.sum("errors") / F.sum("n")).alias("share")
     )
@@ -141,11 +143,12 @@ def log_anomalies(lines: DataFrame, width: int = WINDOW_WIDTH, departs_at: float
 
     before = [F.lag(name).over(in_file).alias(name) for name in ("first", "lost")]
     silent = counts.select("file_name", (F.col("first") - 1).alias("last"), *before).where("last > first")
-    empty = silent.select("file_name", (F.col("first") + 1).alias("first"), "last", "lost", F.lit(0).alias("n"), F.lit(0).alias("errors"))
+    empty = silent.select("file_name", (F.col("first") + 1).alias("first"), "last", "lost", F.lit(0).alias("n"), F.lit(0).alias("errors"), F.lit(True).alias("whole"))
     windows = counts.withColumn("last", F.col("first")).unionByName(empty).join(usual, "file_name")
     expected = F.col("n") * F.col("share")
     more, at_most = F.col("n") - F.col("usual"), F.col("n") + F.col("lost") - F.col("usual")
-    by_number = F.when(more > 0, more).otherwise(F.least(at_most, F.lit(0.0))) / F.col("spread")
+    fewer = F.when(F.col("whole"), F.least(at_most, F.lit(0.0))).otherwise(0.0)
+    by_number = F.when(more > 0, more).otherwise(fewer) / F.col("spread")
     by_errors = (F.col("errors") - expected) / F.sqrt(F.greatest(expected, F.lit(1.0)))
     found = F.array(
         F.struct(F.when(by_number > 0, "busy").otherwise("quiet").alias("kind"), "usual", by_number.alias("score")),
