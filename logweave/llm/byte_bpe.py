@@ -1,10 +1,12 @@
 """Byte-level BPE: texts to token ids and back.
 
-Each match of the split pattern is merged on its own. The tokens of a piece form a linked
+Each match of the split pattern is merged on its own. The tokens of all pieces form a linked
 list, and the positions of mergeable pairs lie in one bucket per merge rank. Three levels of
 64-bit words mark the buckets in use, so the next rank is found by three find-first-set
-steps whatever the length of the piece; entries that a merge has outdated are skipped when
-they surface. A piece of a million bytes therefore costs n log n.
+steps whatever the length of a piece; entries that a merge has outdated are skipped when
+they surface. A large bucket is merged by array operations, as far as its pairs are in pieces of
+their own; a small one, and pairs that share a piece, are merged one by one from the left. A
+piece of a million bytes therefore costs n log n.
 
 NULL texts count as empty. Lone texts of any length are handled whole.
 """
@@ -17,8 +19,6 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces whose ids a Python worker remembers before it drops those not in use, about 60 MB.
+# Words whose ids a Python worker remembers before it drops those not in use, about 60 MB.
 _REMEMBERED = 300_000
 # Characters whose new pieces are merged together.
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 22
+# Pairs of one rank that are merged by array operations.
+_MANY = 32
 
 
 def default_ranks_path() -> str:
@@ -47,118 +49,160 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def byte_pair_ranks(ranks: dict[bytes, int]) -> np.ndarray:
-    """Rank of each pair of single bytes; -1 where they do not merge."""
-    table = np.full((256, 256), -1, np.int64)
-    for token, rank in ranks.items():
-        if len(token) == 2:
-            table[token[0], token[1]] = rank
-    return table
-
-
-def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pair_ranks: np.ndarray) -> list[list[int]]:
-    """The ids of each piece: its lowest-ranked pair merges first, the leftmost of equals.
-
-    All pieces share one rank queue, so its upkeep is spread over them.
+class Merges:
+    """Which two tokens merge into which, for one set of ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.size = max(ranks.values(), default=0) + 1
+        self.of_byte = np.array([ranks.get(bytes([b]), 0) for b in range(256)], np.int64)
+        found = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    found[left * self.size + right] = rank
+        self.rank_of = found.get
+        self.pairs = np.array(sorted(found) or [-1], np.int64)
+        self.ranks = np.array([found.get(pair, -1) for pair in self.pairs.tolist()], np.int64)
+        left, right = np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256)
+        self.of_bytes = self.look_up(left, right, np.ones(1 << 16, bool))
+
+    def look_up(self, left: np.ndarray, right: np.ndarray, within: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens ``within`` one piece; -1 where they do not merge."""
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(within & (self.pairs[at] == pair), self.ranks[at], -1)
+
+
+class RankQueue:
+    """Positions of mergeable pairs, in one bucket per rank; gives the lowest rank in use."""
+
+    def __init__(self, size: int):
+        self.buckets: list[list[int]] = [[] for _ in range(size)]
+        self.low, self.middle, self.top = [0] * ((size >> 6) + 1), [0] * ((size >> 12) + 1), 0
+
+    def _mark(self, rank: int) -> None:
+        word = rank >> 6
+        self.low[word] |= 1 << (rank & 63)
+        self.middle[word >> 6] |= 1 << (word & 63)
+        self.top |= 1 << (word >> 6)
+
+    def fill(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put many positions into an empty queue."""
+        order = np.argsort(ranks, kind="stable")
+        used, starts = np.unique(ranks[order], return_index=True)
+        positions = positions[order].tolist()
+        starts = [*starts.tolist(), len(positions)]
+        for rank, a, b in zip(used.tolist(), starts, starts[1:]):
+            self.buckets[rank] = positions[a:b]
+            self._mark(rank)
+
+    def put(self, ranks: list[int], positions: list[int]) -> None:
+        buckets = self.buckets
+        for rank, position in zip(ranks, positions):
+            bucket = buckets[rank]
+            if not bucket:
+                self._mark(rank)
+            bucket.append(position)
+
+    def take(self) -> tuple[int, list[int]]:
+        """The lowest rank with its positions, which leave the queue; nothing is left if none."""
+        if not self.top:
+            return -1, []
+        group = (self.top & -self.top).bit_length() - 1
+        bits = self.middle[group]
+        word = group << 6 | (bits & -bits).bit_length() - 1
+        bits = self.low[word]
+        rank = word << 6 | (bits & -bits).bit_length() - 1
+        self.low[word] ^= 1 << (rank & 63)
+        if not self.low[word]:
+            self.middle[group] ^= 1 << (word & 63)
+            if not self.middle[group]:
+                self.top ^= 1 << group
+        positions, self.buckets[rank] = self.buckets[rank], []
+        return rank, positions
+
+
+def merge_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """The ids of each piece, as 32-bit integers.
+
+    The lowest-ranked pair of a piece merges first, the leftmost of equals.
     """
-    text = b"".join(pieces)
+    text = np.frombuffer(b"".join(pieces), np.uint8)
     n = len(text)
-    ends = list(accumulate(map(len, pieces)))
-    after = list(range(1, n + 1))
-    before = list(range(-1, n - 1))
-    last = bytearray(n + 1)  # marks the tokens that end a piece
-    first = bytearray(n + 1)
-    start = 0
-    for end in ends:
-        if end > start:
-            first[start] = last[end - 1] = 1
-        start = end
-    size = max(ranks.values(), default=0) + 1
-    rank_of = ranks.get
-
-    # Buckets of the single bytes' pairs, filled together in order of position.
-    codes = np.frombuffer(text, np.uint8)
-    initial = pair_ranks[codes[:-1], codes[1:]] if n > 1 else np.empty(0, np.int64)
-    initial = np.where(np.frombuffer(last, np.uint8)[: max(n - 1, 0)] == 1, -1, initial)
-    pair = [*initial.tolist(), -1, -1]
-    positions = np.argsort(initial, kind="stable")
-    used, starts = np.unique(initial[positions], return_index=True)
-    buckets = dict(zip(used.tolist(), (p.tolist() for p in np.split(positions, starts[1:]))))
-    buckets.pop(-1, None)
-    low, middle, top = [0] * ((size >> 6) + 1), [0] * ((size >> 12) + 1), 0
-    for used_rank in buckets:
-        word = used_rank >> 6
-        low[word] |= 1 << (used_rank & 63)
-        middle[word >> 6] |= 1 << (word & 63)
-        top |= 1 << (word >> 6)
-
-    rank, bucket = size, None
+    if not n:
+        return [b""] * len(pieces)
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    # Both loops below work on the same memory. The last place stands for what is beyond the text.
+    tokens, pairs, after, before, owners = (array("q", bytes(8 * n + 8)) for _ in range(5))
+    token, pair, next_, previous, piece = (np.frombuffer(a, np.int64) for a in (tokens, pairs, after, before, owners))
+    token[:n] = merges.of_byte[text]
+    next_[:] = np.minimum(np.arange(1, n + 2), n)
+    previous[:] = np.arange(-1, n)
+    previous[0] = n
+    piece[:n], piece[n] = np.repeat(np.arange(len(pieces)), lengths), -1
+    alive = np.ones(n, bool)
+    pair[:] = -1
+    pair[: n - 1] = np.where(piece[: n - 1] == piece[1:n], merges.of_bytes[text[:-1].astype(np.int64) << 8 | text[1:]], -1)
+    queue = RankQueue(merges.size)
+    start = np.flatnonzero(pair >= 0)
+    queue.fill(pair[start], start)
+    size, rank_of = merges.size, merges.rank_of
+
     while True:
-        if not bucket:
-            if not top:
-                break
-            group = (top & -top).bit_length() - 1
-            bits = middle[group]
-            word = group << 6 | (bits & -bits).bit_length() - 1
-            bits = low[word]
-            rank = word << 6 | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
-            word = rank >> 6
-            low[word] ^= 1 << (rank & 63)
-            if not low[word]:
-                middle[word >> 6] ^= 1 << (word & 63)
-                if not middle[word >> 6]:
-                    top ^= 1 << (word >> 6)
-        if pair[at] != rank:
-            continue
-        gone = after[at]
-        end = after[at] = after[gone]
-        pair[gone] = pair[at] = -1
-        if last[gone]:
-            last[at] = 1
-            around = () if first[at] else ((before[at], end),)
+        rank, positions = queue.take()
+        if rank < 0:
+            break
+        if len(positions) > _MANY:
+            at = np.sort(np.array(positions, np.int64))
+            valid = pair[at] == rank
+            valid[1:] &= at[1:] != at[:-1]
+            at = at[valid]
+            own = piece[at]
+            shared = np.zeros(len(at), bool)
+            shared[1:] = own[1:] == own[:-1]
+            shared[:-1] |= shared[1:]
+            positions, at, own = at[shared].tolist(), at[~shared], own[~shared]
+            gone, left = next_[at], previous[at]
+            end = next_[gone]
+            next_[at], previous[end] = end, at
+            token[at], pair[gone], alive[gone] = rank, -1, False
+            new = merges.look_up(
+                np.concatenate((token[at], token[left])), np.concatenate((token[end], token[at])),
+                np.concatenate((piece[end], piece[left])) == np.concatenate((own, own)),
+            )
+            changed = np.concatenate((at, left))
+            pair[changed] = new
+            found = new >= 0
+            queue.put(new[found].tolist(), changed[found].tolist())
         else:
-            before[end] = at
-            around = ((at, after[end]),) if first[at] else ((at, after[end]), (before[at], end))
-        least = rank
-        for start, stop in around:
-            new = rank_of(text[start:stop])
-            if new is None:
-                pair[start] = -1
-                continue
-            pair[start] = new
-            if new < least:
-                least = new
-            waiting = buckets.get(new)
-            if waiting:
-                heappush(waiting, start)
-                continue
-            if waiting is None:
-                buckets[new] = [start]
-            else:
-                waiting.append(start)
-            word = new >> 6
-            low[word] |= 1 << (new & 63)
-            middle[word >> 6] |= 1 << (word & 63)
-            top |= 1 << (word >> 6)
-        if least < rank:
-            bucket = None
-
-    encoded, at = [], 0
-    for piece, end in zip(pieces, ends):
-        whole = rank_of(piece)
-        if whole is not None:
-            encoded.append([whole])
-            at = end
+            positions.sort()
+        if not positions:
             continue
-        ids = []
-        while at < end:
-            ids.append(ranks[text[at : after[at]]])
-            at = after[at]
-        encoded.append(ids)
-    return encoded
+        for i, at in enumerate(positions):
+            if pairs[at] != rank:
+                continue
+            gone, left, own = after[at], before[at], owners[at]
+            end = after[gone]
+            after[at], before[end] = end, at
+            tokens[at], pairs[gone], alive[gone] = rank, -1, False
+            right_rank = rank_of(rank * size + tokens[end], -1) if owners[end] == own else -1
+            left_rank = rank_of(tokens[left] * size + rank, -1) if owners[left] == own else -1
+            pairs[at] = right_rank
+            if right_rank >= 0:
+                queue.put((right_rank,), (at,))
+            if owners[left] == own:
+                pairs[left] = left_rank
+                if left_rank >= 0:
+                    queue.put((left_rank,), (left,))
+            if 0 <= right_rank < rank or 0 <= left_rank < rank:
+                rest = positions[i + 1 :]
+                queue.put([rank] * len(rest), rest)
+                break
+
+    ids = token[:n][alive].astype("<u4").tobytes()
+    ends = np.concatenate(([0], np.cumsum(alive)))[np.concatenate(([0], np.cumsum(lengths)))] * 4
+    return [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
 # A space beside other white space; elsewhere a space always opens a piece.
@@ -170,10 +214,9 @@ class ByteBpe:
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         self.ranks = load_ranks(path)
-        self.pair_ranks = byte_pair_ranks(self.ranks)
+        self.merges = Merges(self.ranks)
         self.split = regex.compile(pattern).findall
         self.cut_at_spaces = pattern == SPLIT_PATTERN
-        self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.token = {rank: token for token, rank in self.ranks.items()}
 
@@ -200,22 +243,15 @@ class ByteBpe:
         used = set().union(*block)
         if len(self.words) >= _REMEMBERED:
             self.words = {word: self.words[word] for word in used & self.words.keys()}
-        new = {word: self.split(word) for word in used.difference(self.words)}
-        used = set().union(*new.values())
-        if len(self.pieces) >= _REMEMBERED:
-            self.pieces = {piece: self.pieces[piece] for piece in used & self.pieces.keys()}
-        pieces = []
-        for piece in used.difference(self.pieces):
-            whole = self.ranks.get(piece.encode("utf-8"))
-            if whole is None:
-                pieces.append(piece)
-            else:
-                self.pieces[piece] = array("I", (whole,)).tobytes()
-        ids = merge_pieces([piece.encode("utf-8") for piece in pieces], self.ranks, self.pair_ranks)
-        self.pieces.update(zip(pieces, (array("I", i).tobytes() for i in ids)))
-        piece_ids = self.pieces.__getitem__
-        self.words.update((word, b"".join(map(piece_ids, parts))) for word, parts in new.items())
-        return [b"".join(map(self.words.__getitem__, words)) for words in block]
+        new = used.difference(self.words)
+        # A space and letters are one match of the split pattern.
+        whole = {word for word in new if word[:1] == " " and word[1:].isalpha()} if self.cut_at_spaces else set()
+        parts = {word: self.split(word) for word in new - whole}
+        pieces = [*whole.union(*parts.values()).difference(self.words)]
+        self.words.update(zip(pieces, merge_pieces([piece.encode("utf-8") for piece in pieces], self.merges)))
+        ids = self.words.__getitem__
+        self.words.update([(word, b"".join(map(ids, found))) for word, found in parts.items()])
+        return [b"".join(map(ids, words)) for words in block]
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist())) if ids else b""
@@ -261,8 +297,14 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     included; ids are little-endian unsigned 32-bit integers. A NULL or empty text has no tokens and the digests of no bytes.
     """
     path = ranks_path or default_ranks_path()
-    encoded = encode_documents(docs, path)
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded")).select(
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        bpe = worker_bpe(path)
+        ids = bpe.encode(text.as_py() for text in texts)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"])
+
+    return docs.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*").select(
         "doc_id",
         "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
