@@ -9,8 +9,11 @@ still hold several documents are refined, by the bucket identifiers found at lat
    anywhere have the same one. About one position in eighteen remains.
 2. A bucket is refined by the identifiers at the offsets that complete the stretch of text
    which its gram speaks for. Where whole stretches agree, all of their strings repeat.
-3. Buckets whose stretches agree in part are refined once more, string by string: the
-   identifier of 50 bytes is made of those of its grams at offsets 0, 16, 32 and 34.
+3. Buckets whose stretches differ are refined by halves: a string of 50 bytes holds, besides
+   its gram, the 16 bytes before or the 16 bytes after it. Stretches without a half that
+   another block has too are done.
+4. What is left is refined string by string: the identifier of 50 bytes is made of those of
+   its grams at offsets 0, 16, 32 and 34.
 
 Identifiers are hashes (16-byte grams 48 bits, stretches 40 more, strings 64), since ranks of
 a whole corpus cannot be kept in one place. Documents are worked on in blocks of a few
@@ -39,8 +42,9 @@ _PART = 1 << 20  # positions looked at together
 _GRAM_BYTES, _STRETCH_BYTES = 6, 5
 _LAST_ID = np.iinfo(np.int64).max
 
-# What a bucket's task tells a block: its strings repeat, look closer, this string repeats.
-REPEATED, OPEN, STRING = range(3)
+# What a bucket's task tells a block: its strings repeat, look closer, this string repeats,
+# this half is in other blocks too.
+REPEATED, OPEN, STRING, HALF = _KINDS = range(4)
 _ENTRIES = "part int, block int, key binary, stretch binary, doc binary"
 _REPLIES = "block int, kind int, key binary"
 
@@ -147,6 +151,27 @@ class _Block:
         at, owner = _spread(self.first[chosen], self.last[chosen])
         return at, _string_ids(self.words, at), self.doc[chosen][owner]
 
+    def halves(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Identifiers of the halves of some stretches, and which of the chosen each belongs to.
+
+        Where a text of short period holds the gram several times, each time counts.
+        """
+        found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        mask = np.uint64((1 << 8 * _GRAM_BYTES) - 1)
+        for a in range(0, len(chosen), _PART >> 5):
+            some = chosen[a : a + (_PART >> 5)]
+            at, owner = _spread(self.first[some], self.last[some] + _SPAN - 1)
+            grams = _gram_ids(self.words, at)
+            here = np.flatnonzero(grams & mask == self.key[some][owner])
+            at, owner, grams = at[here], owner[here], grams[here]
+            for offset, inside in (
+                (-GRAM, at - self.first[some][owner] >= GRAM), (GRAM, self.last[some][owner] + LENGTH - at >= 2 * GRAM)
+            ):
+                half = _gram_ids(self.words, at[inside] + offset) * np.uint64(0xD6E8FEB86659FD93)
+                found.append(_mixed(half + grams[inside] + np.uint64(offset + GRAM)))
+                owners.append(owner[inside] + a)
+        return np.concatenate(found), np.concatenate(owners)
+
     def has_key(self, keys: np.ndarray) -> np.ndarray:
         return np.isin(self.key, keys)
 
@@ -164,7 +189,8 @@ def _entries(parts: int, block: int, key: np.ndarray, doc: np.ndarray, stretch:
 
 
 def _replies(blocks: np.ndarray, kinds: np.ndarray, keys: np.ndarray) -> pa.Table:
-    rows = [(at // 3, at % 3, pack(k)) for at, k in split_by(blocks * 3 + kinds, keys)]
+    n = len(_KINDS)
+    rows = [(at // n, at % n, pack(k)) for at, k in split_by(blocks * n + kinds, keys)]
     types = [pa.int32(), pa.int32(), pa.binary()]
     return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["block", "kind", "key"])
 
@@ -208,15 +234,46 @@ def _told(replies: pa.Table, kind: int) -> np.ndarray:
     return unpack(replies.filter(pa.compute.equal(replies["kind"], kind))["key"].to_pylist())
 
 
+def _open_stretches(block: _Block, replies: pa.Table) -> np.ndarray:
+    """One of each different stretches of a block whose buckets need a closer look."""
+    return block.firsts[np.isin(block.key[block.firsts], _told(replies, OPEN))]
+
+
+def _block_halves(parts: int):
+    """The halves of a block's open stretches, each once."""
+
+    def send(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
+        if not texts.num_rows or not len(_told(replies, OPEN)):
+            return _entries(parts, 0, np.empty(0, np.uint64), np.empty(0, np.int64))
+        block = _Block(texts)
+        halves = np.unique(block.halves(_open_stretches(block, replies))[0])
+        return _entries(parts, key[0].as_py(), halves, np.zeros(len(halves), np.int64))
+
+    return send
+
+
+def _compare_halves(key: tuple, table: pa.Table) -> pa.Table:
+    """Halves that several blocks hold."""
+    halves, _, blocks = _columns(table, 8)
+    order = np.argsort(halves, kind="stable")
+    halves, blocks = halves[order], blocks[order]
+    new = first_of_runs(halves)
+    shared = ~new
+    shared[:-1] |= ~new[1:]
+    return _replies(blocks[shared], np.full(shared.sum(), HALF), halves[shared])
+
+
 def _block_strings(parts: int):
-    """The strings of a block's open buckets, each once with its smallest document."""
+    """The strings of a block's stretches with shared halves, each once with its smallest document."""
 
     def send(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
-        opened = _told(replies, OPEN) if texts.num_rows else np.empty(0, np.uint64)
-        if not len(opened):
+        shared = _told(replies, HALF) if texts.num_rows else np.empty(0, np.uint64)
+        if not len(shared):
             return _entries(parts, 0, np.empty(0, np.uint64), np.empty(0, np.int64))
         block = _Block(texts)
-        chosen = block.firsts[np.isin(block.key[block.firsts], opened)]
+        opened = _open_stretches(block, replies)
+        halves, owner = block.halves(opened)
+        chosen = opened[np.unique(owner[np.isin(halves, shared)])]
         _, ids, docs = block.strings(chosen)
         order = np.lexsort((docs, ids))
         ids, docs = ids[order], docs[order]
@@ -289,7 +346,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by_block = texts.groupBy("block")
     buckets = by_block.applyInArrow(_block_buckets(blocks), _ENTRIES)
     replies = buckets.groupBy("part").applyInArrow(_compare_buckets, _REPLIES)
-    strings = by_block.cogroup(replies.groupBy("block")).applyInArrow(_block_strings(blocks), _ENTRIES)
+    halves = by_block.cogroup(replies.groupBy("block")).applyInArrow(_block_halves(blocks), _ENTRIES)
+    closer = replies.union(halves.groupBy("part").applyInArrow(_compare_halves, _REPLIES))
+    strings = by_block.cogroup(closer.groupBy("block")).applyInArrow(_block_strings(blocks), _ENTRIES)
     told = replies.union(strings.groupBy("part").applyInArrow(_compare_strings, _REPLIES))
     cut = (
         StructType()
