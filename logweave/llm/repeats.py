@@ -146,31 +146,35 @@ class _Block:
         ids = _mixed(ids + (self.last - self.first).astype(np.uint64))
         self.stretch = ids & np.uint64((1 << 8 * _STRETCH_BYTES) - 1) | np.uint64(1)
 
-    def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, identifier and document of every string of some stretches."""
-        at, owner = _spread(self.first[chosen], self.last[chosen])
-        return at, _string_ids(self.words, at), self.doc[chosen][owner]
+    def strings(self, parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, identifier and document of every string in parts of stretches (see halves)."""
+        stretch, first, last = parts
+        at, owner = _spread(first, last)
+        return at, _string_ids(self.words, at), self.doc[stretch][owner]
 
-    def halves(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Identifiers of the halves of some stretches, and which of the chosen each belongs to.
+    def halves(self, chosen: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Identifiers of the halves of some stretches, and the strings that hold each.
 
-        Where a text of short period holds the gram several times, each time counts.
+        The strings are given by their stretch, first and last start. Where a text of short
+        period holds the gram several times, each time counts.
         """
-        found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        found = [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)]
         mask = np.uint64((1 << 8 * _GRAM_BYTES) - 1)
         for a in range(0, len(chosen), _PART >> 5):
             some = chosen[a : a + (_PART >> 5)]
             at, owner = _spread(self.first[some], self.last[some] + _SPAN - 1)
             grams = _gram_ids(self.words, at)
             here = np.flatnonzero(grams & mask == self.key[some][owner])
-            at, owner, grams = at[here], owner[here], grams[here]
-            for offset, inside in (
-                (-GRAM, at - self.first[some][owner] >= GRAM), (GRAM, self.last[some][owner] + LENGTH - at >= 2 * GRAM)
-            ):
-                half = _gram_ids(self.words, at[inside] + offset) * np.uint64(0xD6E8FEB86659FD93)
-                found.append(_mixed(half + grams[inside] + np.uint64(offset + GRAM)))
-                owners.append(owner[inside] + a)
-        return np.concatenate(found), np.concatenate(owners)
+            at, stretch, grams = at[here], some[owner[here]], grams[here]
+            first, last = self.first[stretch], self.last[stretch]
+            before, after = np.minimum(last, at - GRAM), np.maximum(first, at + 2 * GRAM - LENGTH)
+            for offset, start, stop in ((-GRAM, first, before), (GRAM, after, last)):
+                held = start <= stop
+                half = _gram_ids(self.words, at[held] + offset) * np.uint64(0xD6E8FEB86659FD93)
+                ids = _mixed(half + grams[held] + np.uint64(offset + GRAM))
+                found.append((ids, stretch[held], start[held], stop[held]))
+        ids, *parts = map(np.concatenate, zip(*found))
+        return ids, tuple(parts)
 
     def has_key(self, keys: np.ndarray) -> np.ndarray:
         return np.isin(self.key, keys)
@@ -272,9 +276,9 @@ def _block_strings(parts: int):
             return _entries(parts, 0, np.empty(0, np.uint64), np.empty(0, np.int64))
         block = _Block(texts)
         opened = _open_stretches(block, replies)
-        halves, owner = block.halves(opened)
-        chosen = opened[np.unique(owner[np.isin(halves, shared)])]
-        _, ids, docs = block.strings(chosen)
+        halves, strings = block.halves(opened)
+        held = np.isin(halves, shared)
+        _, ids, docs = block.strings(tuple(column[held] for column in strings))
         order = np.lexsort((docs, ids))
         ids, docs = ids[order], docs[order]
         new = first_of_runs(ids)
@@ -298,12 +302,17 @@ def _cut(texts: pa.Table, replies: pa.Table) -> pa.Table:
     whole = (block.doc > block.least) | block.has_key(repeated)
     near = ~whole & (block.has_key(opened) | block.has_key(block.keys[block.varied]))
     # Sources of a string are the smallest documents of its stretches in this block.
-    sources = block.firsts[block.has_key(block.key[near])[block.firsts]]
-    at, ids, docs = block.strings(sources)
+    source = np.zeros(len(near), bool)
+    source[block.firsts] = True
+    source &= block.has_key(block.key[near])
+    halves, parts = block.halves(np.flatnonzero(near | source))
+    known, which, n = np.unique(halves, return_inverse=True, return_counts=True)
+    shared = ((n > 1) | np.isin(known, _told(replies, HALF)))[which]
+    at, ids, docs = block.strings(tuple(p[shared & source[parts[0]]] for p in parts))
     order = np.lexsort((docs, ids))
     new = first_of_runs(ids[order])
     least, known = docs[order][new], ids[order][new]
-    at, ids, docs = block.strings(np.flatnonzero(near))
+    at, ids, docs = block.strings(tuple(p[shared & near[parts[0]]] for p in parts))
     elsewhere = np.isin(ids, _told(replies, STRING))
     if len(ids):
         elsewhere |= docs > least[np.searchsorted(known, ids)]
@@ -349,7 +358,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     halves = by_block.cogroup(replies.groupBy("block")).applyInArrow(_block_halves(blocks), _ENTRIES)
     closer = replies.union(halves.groupBy("part").applyInArrow(_compare_halves, _REPLIES))
     strings = by_block.cogroup(closer.groupBy("block")).applyInArrow(_block_strings(blocks), _ENTRIES)
-    told = replies.union(strings.groupBy("part").applyInArrow(_compare_strings, _REPLIES))
+    told = closer.union(strings.groupBy("part").applyInArrow(_compare_strings, _REPLIES))
     cut = (
         StructType()
         .add("doc_id", "long")
