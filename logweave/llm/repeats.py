@@ -77,6 +77,15 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner], owner
 
 
+def _least_docs(ids: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids with their smallest document; the order that sorts the ids, and each one's run."""
+    order = np.argsort(ids, kind="stable")
+    new = first_of_runs(ids[order])
+    starts = np.flatnonzero(new)
+    least = np.minimum.reduceat(docs[order], starts) if len(ids) else docs
+    return ids[order][starts], least, order, np.cumsum(new) - 1
+
+
 class _Block:
     """The documents of a block and their stretches: ranges of string starts with one gram."""
 
@@ -279,10 +288,8 @@ def _block_strings(parts: int):
         halves, strings = block.halves(opened)
         held = np.isin(halves, shared)
         _, ids, docs = block.strings(tuple(column[held] for column in strings))
-        order = np.lexsort((docs, ids))
-        ids, docs = ids[order], docs[order]
-        new = first_of_runs(ids)
-        return _entries(parts, key[0].as_py(), ids[new], docs[new])
+        ids, docs, *_ = _least_docs(ids, docs)
+        return _entries(parts, key[0].as_py(), ids, docs)
 
     return send
 
@@ -305,22 +312,18 @@ def _cut(texts: pa.Table, replies: pa.Table) -> pa.Table:
     source = np.zeros(len(near), bool)
     source[block.firsts] = True
     source &= block.has_key(block.key[near])
-    halves, parts = block.halves(np.flatnonzero(near | source))
+    halves, strings = block.halves(np.flatnonzero(near | source))
     known, which, n = np.unique(halves, return_inverse=True, return_counts=True)
     shared = ((n > 1) | np.isin(known, _told(replies, HALF)))[which]
-    at, ids, docs = block.strings(tuple(p[shared & source[parts[0]]] for p in parts))
-    order = np.lexsort((docs, ids))
-    new = first_of_runs(ids[order])
-    least, known = docs[order][new], ids[order][new]
-    at, ids, docs = block.strings(tuple(p[shared & near[parts[0]]] for p in parts))
-    elsewhere = np.isin(ids, _told(replies, STRING))
-    if len(ids):
-        elsewhere |= docs > least[np.searchsorted(known, ids)]
+    at, ids, docs = block.strings(tuple(column[shared] for column in strings))
+    known, least, order, run = _least_docs(ids, docs)
+    elsewhere = np.isin(known, _told(replies, STRING))[run] | (docs[order] > least[run])
+    at = at[order][elsewhere]
     covered = np.zeros(len(block.bytes) + 1, np.int32)
     np.add.at(covered, block.first[whole], 1)
     np.add.at(covered, block.last[whole] + LENGTH, -1)
-    np.add.at(covered, at[elsewhere], 1)
-    np.add.at(covered, at[elsewhere] + LENGTH, -1)
+    np.add.at(covered, at, 1)
+    np.add.at(covered, at + LENGTH, -1)
     covered = np.cumsum(covered) > 0
 
     kept, spans = [], []
