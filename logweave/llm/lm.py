@@ -1,68 +1,53 @@
-"""N-gram language-model scores from a compact trie.
-
-Spark counts every word of the training texts, and every pair of frequent words; the counts
-become the levels of a trie. Each level keeps its sorted keys as Elias-Fano sequences: the low
-bits of a key packed side by side, the high bits as a unary bitmap, about the least space a
-sorted list can take. Pairs are keyed within their context, so the successors of a word are one
-range of the level, which monotone pointers delimit, and a query searches only that range.
-Probabilities are smoothed by absolute discounting, interpolated with the word's own
-probability, and quantised to 16 bits.
-
-Levels are built by many tasks, each for a range of keys, and written to shared storage.
-Executors fetch those files themselves and map them into memory; neither the driver nor a
-broadcast ever holds the model. Only the list of frequent words (each at least one in
-20,000 of all words, so at most 20,000) is passed around.
-
-Tokens: the words of a text, A-Z in lower case, and one end token. NULL and empty texts have
-only the end token. Words unseen in training share one probability.
+"""N-gram language-model scores with a trie that is split over the cluster.
+
+The model holds every word and every pair of neighbouring words of the training texts, so it
+grows with them and no machine has to hold it. Texts are first turned into chunks of word
+numbers, which are kept on shared storage. Each chunk then asks for its distinct words and
+pairs, one row for each part of the model, along with how often they occur in its training
+texts. The task of a part adds those up, lays the pairs out as a trie (words, monotone pointers
+to the range of their successors, and a quantised count for each successor) and answers every
+question by a search within the range of the pair's first word. However frequent a word or pair
+is, a chunk asks for it once, and the successors of a word are dealt over all parts.
+
+A word's probability after another is (n(pair) + W * p(word)) / (n(first) + W): the counts of
+the pair, filled up with W = 100 words drawn from the whole corpus. p is the add-one probability
+of single words, in which all unseen words together count as one.
+
+Tokens: the words of a text, A-Z in lower case, and one end token. A text begins after an end
+token. NULL and empty texts have only the end token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.packed import pack, split_by, unpack
-from logweave.llm.shingles import word_hashes
+from logweave.llm.shingles import mixed, word_hashes
 from logweave.llm.storage import stored
 
-FREQUENT = 20_000  # words with at least this part of all tokens have a context level
-END = np.uint64(0x00E7D0F7E47)
-_PART = 1 << 21
-_SCALE = 2048.0  # steps of a quantised log10 probability
+END = np.uint64(0x9A3C70E7D0F7E471)
+PRIOR = 100.0  # words of the whole corpus that every context is filled up with
+_CHUNK = 1 << 23  # bytes of text whose words and pairs are asked for together
+_PART = 2_000_000  # tokens for each part of the model
+_SCALE = 4096.0  # steps of a quantised log10 count
+_WORDS, _PAIRS = 1, 2
 
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
-def elias_fano(values: np.ndarray, low_bytes: int) -> tuple[bytes, bytes]:
-    """Low bytes and unary high parts of sorted values."""
-    high = (values >> np.uint64(8 * low_bytes)).astype(np.int64)
-    bits = np.zeros(len(values) + int(high[-1]) + 1 if len(values) else 0, np.uint8)
-    bits[high + np.arange(len(values))] = 1
-    return pack(values, low_bytes), np.packbits(bits).tobytes()
-
-
-def from_elias_fano(low: bytes, high: bytes, low_bytes: int) -> np.ndarray:
-    """The values of a sequence."""
-    ones = np.flatnonzero(np.unpackbits(np.frombuffer(high, np.uint8)))
-    return unpack([low], low_bytes) | (ones - np.arange(len(ones))).astype(np.uint64) << np.uint64(8 * low_bytes)
-
-
 def tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and text numbers of all tokens in order, for groups of texts."""
+    """Hashes and text numbers of all tokens in order, for groups of whole texts."""
     data = [(t or "").encode("utf-8") for t in texts]
     at = 0
     while at < len(data):
         upto, size = at, 0
-        while upto < len(data) and (upto == at or size + len(data[upto]) < _PART):
+        while upto < len(data) and (upto == at or size + len(data[upto]) < _CHUNK):
             size += len(data[upto]) + 1
             upto += 1
         starts, _, words = word_hashes(_LOWER[np.frombuffer(b" ".join(data[at:upto]), np.uint8)])
@@ -72,277 +57,192 @@ def tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = upto
 
 
-_PACKED = "part int, keys binary, counts binary"
+def _width(n: int) -> int:
+    """Bytes that hold the numbers below ``n``."""
+    return max(1, (n.bit_length() + 7) // 8)
 
 
-def _counted(texts: DataFrame, keys_of: Callable, part_of: Callable) -> DataFrame:
-    """Counts of the keys of all texts, summed within a task before they travel."""
+def _chunks(docs: DataFrame) -> DataFrame:
+    """Texts (doc_id, held_out, text) as numbers of the distinct words of their chunk."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"chunk string, doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, words binary, sequence binary, trained bigint"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(keys_of(*group), return_counts=True) for group in tokens(batch["text"].to_pylist())]
-            keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True) if found else (np.empty(0, np.uint64), [])
-            if not len(keys):
-                continue
-            counts = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
-            rows = [(p, pack(k), pack(n)) for p, k, n in split_by(part_of(keys), keys, counts)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
-
-    return texts.select("text").mapInArrow(count, _PACKED)
-
-
-def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(unpack(table["keys"].to_pylist()), return_inverse=True)
-    return keys, np.bincount(at, unpack(table["counts"].to_pylist(), 8, np.int64)).astype(np.int64)
-
-
-_WORD_LEVEL = "part int, low binary, high binary, counts binary, n_words bigint, n_tokens bigint, once bigint, twice bigint"
-
-
-def _word_level(key: tuple, table: pa.Table) -> pa.Table:
-    """Keys of a range of words, with their counts as a monotone running total."""
-    keys, counts = _summed(table)
-    low, high = elias_fano(keys & np.uint64((1 << 56) - 1), 5)
-    total_low, total_high = elias_fano(np.cumsum(counts).astype(np.uint64), 1)
+            for words, owner in tokens(batch["text"].to_pylist()):
+                first, upto = int(owner[0]), int(owner[-1]) + 1
+                distinct, at = np.unique(words, return_inverse=True)
+                lengths = np.bincount(owner - first)
+                held_out = batch["held_out"][first:upto]
+                row = {
+                    "chunk": pa.array([uuid.uuid4().hex]),
+                    "doc_ids": pa.ListArray.from_arrays(pa.array([0, upto - first], pa.int32()), batch["doc_id"][first:upto]),
+                    "held_out": pa.ListArray.from_arrays(pa.array([0, upto - first], pa.int32()), held_out),
+                    "lengths": pa.array([lengths], pa.list_(pa.int64())),
+                    "words": pa.array([pack(distinct)]),
+                    "sequence": pa.array([pack(at.astype(np.uint64), _width(len(distinct)))]),
+                    "trained": pa.array([int(lengths[~np.array(held_out.to_pylist(), bool)].sum())]),
+                }
+                yield pa.RecordBatch.from_pydict(row)
+
+    return docs.select("doc_id", "held_out", "text").mapInArrow(number, schema)
+
+
+class _Chunk:
+    """The tokens of a chunk, its distinct words and its distinct pairs."""
+
+    def __init__(self, row: dict):
+        self.words = unpack([row["words"]])
+        self.at = unpack([row["sequence"]], _width(len(self.words))).astype(np.int64)
+        self.lengths = np.array(row["lengths"], np.int64)
+        self.trained = np.repeat(~np.array(row["held_out"], bool), self.lengths)
+        self.before = np.roll(self.at, 1)
+        self.before[np.cumsum(self.lengths) - self.lengths] = np.searchsorted(self.words, END)
+        short = self.words >> np.uint64(32)
+        self.pairs, self.pair_at = np.unique(short[self.before] << np.uint64(32) | short[self.at], return_inverse=True)
+
+    def levels(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(level, distinct keys, key of each token)."""
+        yield _WORDS, self.words, self.at
+        yield _PAIRS, self.pairs, self.pair_at
+
+
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (mixed(keys) % np.uint64(parts)).astype(np.int64)
+
+
+def _questions(chunks: DataFrame, parts: int) -> DataFrame:
+    """The distinct keys of each chunk by part, with their counts in its training texts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                chunk = _Chunk(row)
+                for level, keys, at in chunk.levels():
+                    counts = np.bincount(at, chunk.trained, len(keys)).astype(np.uint64)
+                    found = [(pack(k), pack(n, 4)) for _, k, n in split_by(_part_of(keys, parts), keys, counts)]
+                    yield pa.RecordBatch.from_pydict({
+                        "level": pa.array([level] * len(found), pa.int32()),
+                        "part": pa.array(np.unique(_part_of(keys, parts)), pa.int64()),
+                        "chunk": pa.array([row["chunk"]] * len(found)),
+                        "keys": pa.array([k for k, _ in found], pa.binary()),
+                        "counts": pa.array([n for _, n in found], pa.binary()),
+                    })
+
+    columns = ("chunk", "held_out", "lengths", "words", "sequence")
+    return chunks.select(*columns).mapInArrow(ask, "level int, part bigint, chunk string, keys binary, counts binary")
+
+
+class Successors:
+    """A part of the trie: first words, pointers to their successors, and quantised counts."""
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        """``pairs``: sorted, the first word in the high half; ``counts``: above 0."""
+        self.first, starts = np.unique(pairs >> np.uint64(32), return_index=True)
+        self.pointers = np.append(starts, len(pairs))
+        self.words = pairs.astype(np.uint32)
+        self.codes = (np.round(np.log10(counts) * _SCALE) + 1).astype("<u2")
+
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """Code of each pair's count; 0 if it is not in the trie."""
+        if not len(self.words):
+            return np.zeros(len(pairs), "<u2")
+        first, word = pairs >> np.uint64(32), pairs.astype(np.uint32)
+        at = np.minimum(np.searchsorted(self.first, first), len(self.first) - 1)
+        low = self.pointers[at]
+        end = np.where(self.first[at] == first, self.pointers[at + 1], low)
+        high = end.copy()
+        while (low < high).any():
+            middle = (low + high) >> 1
+            less = (low < high) & (self.words[np.minimum(middle, len(self.words) - 1)] < word)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        place = np.minimum(low, len(self.words) - 1)
+        return np.where((low < end) & (self.words[place] == word), self.codes[place], 0).astype("<u2")
+
+
+def counts_of(codes: np.ndarray) -> np.ndarray:
+    """The counts that codes stand for, to 0.03 %."""
+    return np.where(codes > 0, 10 ** ((codes.astype(np.float64) - 1) / _SCALE), 0.0)
+
+
+def _answer(key: tuple, table: pa.Table) -> pa.Table:
+    """Answers of one part to all chunks; a row without a chunk tells how many keys it knows."""
+    level, asked = key[0].as_py(), table["keys"].to_pylist()
+    keys, at = np.unique(unpack(asked), return_inverse=True)
+    counts = np.bincount(at, unpack(table["counts"].to_pylist(), 4)).astype(np.int64)
+    known = counts > 0
+    if level == _PAIRS:
+        found, size = Successors(keys[known], counts[known]).find(keys).astype(np.uint64)[at], 2
+    else:
+        found, size = counts[at].astype(np.uint64), 8
+    cuts = np.cumsum([len(k) // 8 for k in asked])[:-1]
+    n = len(asked)
     return pa.table({
-        "part": pa.array([key[0].as_py()], pa.int32()), "low": [low], "high": [high],
-        "counts": [len(total_low).to_bytes(8, "little") + total_low + total_high],
-        "n_words": [len(keys)], "n_tokens": [int(counts.sum())], "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())],
+        "level": pa.array([level] * (n + 1), pa.int32()),
+        "part": pa.array([key[1].as_py()] * (n + 1), pa.int64()),
+        "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.string()),
+        "found": pa.array([*(pack(f, size) for f in np.split(found, cuts)), None], pa.binary()),
+        "known": pa.array([None] * n + [int(known.sum())], pa.int64()),
     })
 
 
-def _words_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (without their top byte, which is the part) and counts of a range of words."""
-    n = int.from_bytes(row["counts"][:8], "little")
-    totals = from_elias_fano(row["counts"][8 : 8 + n], row["counts"][8 + n :], 1).astype(np.int64)
-    keys = from_elias_fano(row["low"], row["high"], 5) | np.uint64(row["part"]) << np.uint64(56)
-    return keys, np.diff(totals, prepend=0)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Totals of the training tokens, and the frequent words with their counts."""
-
-    n_tokens: int
-    n_words: int
-    discount: float
-    frequent: np.ndarray
-    counts: np.ndarray
-
-    def log_probability(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of a word's smoothed probability; 0 stands for unseen words together."""
-        unseen = self.discount * self.n_words / max(self.n_tokens, 1)
-        share = np.where(counts > 0, counts - self.discount, 0) / max(self.n_tokens, 1)
-        return np.log10(np.where(counts > 0, share, unseen if self.n_tokens else 1.0))
-
-    def ranks(self, words: np.ndarray) -> np.ndarray:
-        """Place of each word among the frequent ones, or -1."""
-        if not len(self.frequent):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == words, at, -1)
-
-
-def _vocabulary(words: DataFrame) -> Vocabulary:
-    total = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_words", "once", "twice")]).first()
-    least = max(total[0] / FREQUENT, 2)
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, counts = _words_of(row)
-                often = counts >= least
-                yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
-
-    rows = words.select("part", "low", "high", "counts").mapInArrow(frequent, "word bigint, n bigint").collect()
-    keys = np.array([r.word for r in rows], np.int64).view(np.uint64)
-    counts = np.array([r.n for r in rows], np.int64)
-    order = np.argsort(keys)
-    discount = (total[2] + 1) / (total[2] + 2 * total[3] + 2)
-    return Vocabulary(total[0], total[1], discount, keys[order], counts[order])
-
-
-_PAIR_LEVEL = "part int, low binary, high binary, codes binary, rest binary"
-
-
-def _pair_level(vocabulary: Vocabulary, contexts: int):
-    """Successors of a range of contexts: keys, quantised probabilities and back-off weights."""
-    size = len(vocabulary.frequent)
-    own = 10 ** vocabulary.log_probability(vocabulary.counts)
-
-    def build(key: tuple, table: pa.Table) -> pa.Table:
-        part = key[0].as_py()
-        keys, counts = _summed(table)
-        context, word = np.divmod(keys.astype(np.int64), size)
-        first = part * contexts
-        seen = np.bincount(context - first, minlength=contexts)
-        total = vocabulary.counts[first : first + contexts]
-        total = np.pad(total, (0, contexts - len(total)), constant_values=1)
-        kept = np.bincount(context - first, counts - 0.75, minlength=contexts)
-        rest = np.where(seen > 0, 1 - kept / total, 1.0)
-        probability = (counts - 0.75) / total[context - first] + rest[context - first] * own[word]
-        codes = np.round(-np.log10(np.minimum(probability, 1)) * _SCALE).astype("<u2")
-        low, high = elias_fano((keys - np.uint64(first * size)), 1)
+def _scores(parts: int, n_tokens: int, n_words: int):
+    """Scores of the texts of a chunk from the answers of all parts."""
+
+    def score(chunk_rows: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk_rows.to_pylist()[0]
+        chunk = _Chunk(row)
+        answers = {(r["level"], r["part"]): r["found"] for r in answers.to_pylist()}
+        found = {}
+        for level, keys, _ in chunk.levels():
+            found[level] = np.zeros(len(keys), np.uint64)
+            for part, places in split_by(_part_of(keys, parts), np.arange(len(keys))):
+                found[level][places] = unpack([answers[level, part]], 8 if level == _WORDS else 2)
+        counts = found[_WORDS].astype(np.float64)
+        single = (counts + 1) / (n_tokens + n_words + 1)
+        both = counts_of(found[_PAIRS])[chunk.pair_at]
+        after = (both + PRIOR * single[chunk.at]) / (counts[chunk.before] + PRIOR)
+        owner = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
+        total = lambda values: np.bincount(owner, values, len(chunk.lengths))
         return pa.table({
-            "part": pa.array([part], pa.int32()), "low": [low], "high": [high],
-            "codes": [codes.tobytes()], "rest": [rest.astype("<f4").tobytes()],
+            "doc_id": chunk_rows["doc_ids"].combine_chunks().flatten(),
+            "held_out": pa.array(row["held_out"], pa.bool_()),
+            "n_tokens": chunk.lengths,
+            "n_known": total(counts[chunk.at] > 0).astype(np.int64),
+            "train_tokens": np.full(len(chunk.lengths), n_tokens),
+            "base_score": total(np.log10(single)[chunk.at]),
+            "score": total(np.log10(np.minimum(after, 1.0))),
         })
 
-    return build
-
-
-def _fetched(spark: SparkSession, level: DataFrame) -> list[str]:
-    """Names under which executors find the files of a stored level."""
-    names = []
-    for uri in level.inputFiles():
-        spark.sparkContext.addFile(uri)
-        names.append(uri.rsplit("/", 1)[1])
-    return names
-
-
-@dataclass(frozen=True)
-class TrieFiles:
-    vocabulary: Vocabulary
-    words: tuple[str, ...]
-    pairs: tuple[str, ...]
-    contexts: int
-
-
-class Trie:
-    """The levels of a model, opened from its files."""
-
-    def __init__(self, files: TrieFiles):
-        self.vocabulary = files.vocabulary
-        rows = sorted((r for n in files.words for r in self._rows(n)), key=lambda r: r["part"])
-        found = [_words_of(r) for r in rows]
-        self.words = np.concatenate([k for k, _ in found] or [np.empty(0, np.uint64)])
-        self.counts = np.concatenate([n for _, n in found] or [np.empty(0, np.int64)]).astype(np.uint32)
-        # Pointers to the words of each 24-bit beginning.
-        self.starts = np.searchsorted(self.words, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)).astype(np.uint32)
-        size = len(files.vocabulary.frequent)
-        rest = np.ones(size + files.contexts, np.float32)
-        keys, codes = [np.empty(0, np.uint64)], [np.empty(0, "<u2")]
-        for r in sorted((r for n in files.pairs for r in self._rows(n)), key=lambda r: r["part"]):
-            first = r["part"] * files.contexts
-            keys.append(from_elias_fano(r["low"], r["high"], 1) + np.uint64(first * size))
-            codes.append(np.frombuffer(r["codes"], "<u2"))
-            rest[first : first + files.contexts] = np.frombuffer(r["rest"], "<f4")
-        keys = np.concatenate(keys)
-        self.codes = np.concatenate(codes)
-        self.pointers = np.searchsorted(keys, np.arange(size + 1, dtype=np.uint64) * np.uint64(max(size, 1)))
-        self.successors = (keys % np.uint64(max(size, 1))).astype(np.uint16)
-        self.rest = np.log10(np.maximum(rest, 1e-6))
-
-    @staticmethod
-    def _rows(name: str) -> list[dict]:
-        return pq.read_table(SparkFiles.get(name), memory_map=True).to_pylist()
-
-    @staticmethod
-    def _search(level: np.ndarray, low: np.ndarray, high: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """Position of each value within its own range of a level, or -1."""
-        low, end = low.astype(np.int64), high.astype(np.int64)
-        high = end.copy()
-        while (low < high).any():
-            middle = (low + high) >> 1
-            less = (low < high) & (level[np.minimum(middle, len(level) - 1)] < value)
-            high = np.where(less | (low >= high), high, middle)
-            low = np.where(less, middle + 1, low)
-        hit = low < end
-        hit[hit] = level[low[hit]] == value[hit]
-        return np.where(hit, low, -1)
-
-    def count(self, words: np.ndarray) -> np.ndarray:
-        part = (words >> np.uint64(48)).astype(np.int64)
-        at = self._search(self.words, self.starts[part], np.append(self.starts, len(self.words))[part + 1], words)
-        return np.where(at >= 0, self.counts[at], 0) if len(self.words) else np.zeros(len(words), np.int64)
-
-    def log_probabilities(self, words: np.ndarray, counts: np.ndarray, new: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before; new: begins a text."""
-        result = self.vocabulary.log_probability(counts)
-        ranks = self.vocabulary.ranks(words)
-        context = np.where(new, -1, np.roll(ranks, 1))
-        after = context >= 0
-        result[after] += self.rest[context[after]]
-        pair = np.flatnonzero(after & (ranks >= 0))
-        at = self._search(self.successors, self.pointers[context[pair]], self.pointers[context[pair] + 1], ranks[pair].astype(np.uint16))
-        result[pair[at >= 0]] = self.codes[at[at >= 0]] / -_SCALE
-        return result
-
-    def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
-        """n_tokens, n_known, base_score and score of each text."""
-        n = len(texts)
-        out = {k: np.zeros(n) for k in ("n_tokens", "n_known", "base_score", "score")}
-        v = self.vocabulary
-        for words, owner in tokens(texts):
-            distinct, at = np.unique(words, return_inverse=True)
-            counts = self.count(distinct)[at]
-            new = np.concatenate(([True], owner[1:] != owner[:-1]))
-            base = np.log10((counts + 1.0) / (v.n_tokens + v.n_words + 1))
-            for name, value in (("n_tokens", None), ("n_known", counts > 0), ("base_score", base), ("score", self.log_probabilities(words, counts, new))):
-                out[name] += np.bincount(owner, value, n)
-        return out
-
-
-@lru_cache(maxsize=1)
-def _worker_trie(words: tuple[str, ...], load: _Loader) -> Trie:
-    return Trie(load.files)
-
-
-class _Loader:
-    """Model files compared by name, so that a worker opens a model once."""
-
-    def __init__(self, files: TrieFiles):
-        self.files = files
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, _Loader) and self.files.words == other.files.words
-
-    def __hash__(self) -> int:
-        return hash(self.files.words)
-
-
-def train(texts: DataFrame) -> TrieFiles:
-    """Count the texts of a table and write the levels of their trie to shared storage."""
-    spark = texts.sparkSession
-    top = lambda keys: (keys >> np.uint64(56)).astype(np.int64)
-    words = stored(_counted(texts, lambda words, _: words, top).groupBy("part").applyInArrow(_word_level, _WORD_LEVEL), "lm_words")
-    vocabulary = _vocabulary(words)
-    size = len(vocabulary.frequent)
-    contexts = size // 256 + 1
-
-    def pairs(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        ranks = vocabulary.ranks(words)
-        both = (ranks[1:] >= 0) & (ranks[:-1] >= 0) & (owner[1:] == owner[:-1])
-        return (ranks[:-1][both] * size + ranks[1:][both]).astype(np.uint64)
-
-    counted = _counted(texts, pairs, lambda keys: keys.astype(np.int64) // max(size, 1) // contexts)
-    level = stored(counted.groupBy("part").applyInArrow(_pair_level(vocabulary, contexts), _PAIR_LEVEL), "lm_pairs")
-    return TrieFiles(vocabulary, tuple(_fetched(spark, words)), tuple(_fetched(spark, level)), contexts)
-
-
-_SCORES = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double>"
+    return score
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Train on six sevenths of the documents, by a checksum of their ids, and score all.
+def score_texts(docs: DataFrame) -> DataFrame:
+    """Train on the rows of (doc_id, held_out, text) that are not held out, and score all rows.
 
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (add-one word
-    probabilities) and score (the model's log10 probability) for every row.
+    Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
+    base_score (add-one word probabilities) and score (the model's log10 probability). Repeated
+    rows and rows with a NULL id are scored like all others.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    files = train(docs.where(~held_out))
-    loader = _Loader(files)
-
-    @F.arrow_udf(_SCORES)
-    def scores(texts: pa.Array) -> pa.Array:
-        found = _worker_trie(files.words, loader).score(texts.to_pylist())
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.StructArray.from_arrays([pa.array(v).cast(t) for v, t in zip(found.values(), kinds)], list(found))
-
-    scored = docs.select("doc_id", held_out.alias("held_out"), scores("text").alias("s"))
-    return scored.select(
-        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(files.vocabulary.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"
+    chunks = stored(_chunks(docs), "lm_chunks")
+    n_tokens = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
+    parts = n_tokens // _PART + 1
+    answered = _questions(chunks, parts).groupBy("level", "part").applyInArrow(
+        _answer, "level int, part bigint, chunk string, found binary, known bigint"
     )
+    answers = stored(answered, "lm_answers")
+    n_words = answers.where(F.col("level") == _WORDS).agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    found = answers.where("chunk IS NOT NULL").select("chunk", "level", "part", "found")
+    return chunks.drop("trained").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_scores(parts, n_tokens, n_words), schema)
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
+    """Train on six sevenths of the documents, by a checksum of their ids, and score all."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -259,13 +259,33 @@ def test_model_scores_and_base(docs, rows):
     tokens = {d: [*WORDS.findall((t or "").translate(lower)), "\n"] for d, t, *_ in rows}
     held = {d: zlib.crc32(str(d).encode()) % 7 == 2 for d in tokens}
     counts = collections.Counter(w for d, words in tokens.items() if not held[d] for w in words)
+    pairs = collections.Counter(p for d, words in tokens.items() if not held[d] for p in zip(["\n", *words], words))
     total, distinct = sum(counts.values()), len(counts)
+    single = lambda w: (counts[w] + 1) / (total + distinct + 1)
     for r in lm.score_documents(docs).collect():
         words = tokens[r.doc_id]
         assert (r.held_out, r.n_tokens, r.train_tokens) == (held[r.doc_id], len(words), total)
         assert r.n_known == sum(w in counts for w in words)
-        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
-        assert np.isfinite(r.score) and r.score <= 0
+        assert r.base_score == pytest.approx(sum(np.log10(single(w)) for w in words))
+        after = [(pairs[v, w] + lm.PRIOR * single(w)) / (counts[v] + lm.PRIOR) for v, w in zip(["\n", *words], words)]
+        assert r.score == pytest.approx(sum(np.log10(after)), rel=1e-3)
+
+
+def test_model_scores_do_not_depend_on_parts_and_chunks(docs, monkeypatch):
+    whole = {r.doc_id: r for r in lm.score_documents(docs).collect()}
+    monkeypatch.setattr(lm, "_PART", 100)
+    split = lm.score_documents(docs.union(docs.where("false")).repartition(7)).collect()
+    assert len(split) == len(whole)
+    for r in split:
+        assert r.n_known == whole[r.doc_id].n_known
+        assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score))
+
+
+def test_model_scores_repeated_rows_and_rows_without_id(spark):
+    rows = [(None, "a b", False), (None, None, True), (1, "a b", False), (1, "a b", False), (2, "b a", True)]
+    scored = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known) for r in scored) == [("1", 3, 3), ("1", 3, 3), ("2", 3, 3), ("None", 1, 1), ("None", 3, 3)]
+    assert {r.train_tokens for r in scored} == {9}
 
 
 def test_empty_tables(spark, docs):
