@@ -33,8 +33,8 @@ from logweave.llm.storage import stored
 
 END = np.uint64(0x9A3C70E7D0F7E471)
 PRIOR = 100.0  # words of the whole corpus that every context is filled up with
-_CHUNK = 1 << 23  # bytes of text whose words and pairs are asked for together
-_PART = 2_000_000  # tokens for each part of the model
+_CHUNK = 1 << 22  # bytes of text whose words and pairs are asked for together
+_PART = 1_000_000  # tokens for each part of the model
 _SCALE = 4096.0  # steps of a quantised log10 count
 _WORDS, _PAIRS = 1, 2
 
@@ -43,18 +43,18 @@ _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8
 
 def tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes and text numbers of all tokens in order, for groups of whole texts."""
-    data = [(t or "").encode("utf-8") for t in texts]
     at = 0
-    while at < len(data):
-        upto, size = at, 0
-        while upto < len(data) and (upto == at or size + len(data[upto]) < _CHUNK):
-            size += len(data[upto]) + 1
-            upto += 1
-        starts, _, words = word_hashes(_LOWER[np.frombuffer(b" ".join(data[at:upto]), np.uint8)])
-        owner = np.searchsorted(np.cumsum([len(t) + 1 for t in data[at:upto]]), starts, "right")
-        ends = np.searchsorted(owner, np.arange(upto - at), "right")
-        yield np.insert(words, ends, END), np.insert(owner, ends, np.arange(upto - at)) + at
-        at = upto
+    while at < len(texts):
+        data, size = [], 0
+        while at + len(data) < len(texts) and (not data or size < _CHUNK):
+            data.append((texts[at + len(data)] or "").encode("utf-8"))
+            size += len(data[-1]) + 1
+        n = len(data)
+        starts, _, words = word_hashes(_LOWER[np.frombuffer(b" ".join(data), np.uint8)])
+        owner = np.searchsorted(np.cumsum([len(t) + 1 for t in data]), starts, "right")
+        ends = np.searchsorted(owner, np.arange(n), "right")
+        yield np.insert(words, ends, END), np.insert(owner, ends, np.arange(n)) + at
+        at += n
 
 
 def _width(n: int) -> int:
