@@ -10,8 +10,8 @@ question by a search within the range of the pair's first word. However frequent
 is, a chunk asks for it once, and the successors of a word are dealt over all parts.
 
 A word's probability after another is (n(pair) + W * p(word)) / (n(first) + W): the counts of
-the pair, filled up with W = 100 words drawn from the whole corpus. p is the add-one probability
-of single words, in which all unseen words together count as one.
+the pair, filled up with W = 100 words drawn from the whole corpus. p is the share of a word among
+all tokens after absolute discounting; unseen words share what the discount leaves.
 
 Tokens: the words of a text, A-Z in lower case, and one end token. A text begins after an end
 token. NULL and empty texts have only the end token.
@@ -167,7 +167,8 @@ def counts_of(codes: np.ndarray) -> np.ndarray:
 
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
-    """Answers of one part to all chunks; a row without a chunk tells how many keys it knows."""
+    """Answers of one part to all chunks; a row without a chunk tells how many keys occur in
+    training texts, and how many of them once and twice."""
     level, asked = key[0].as_py(), table["keys"].to_pylist()
     keys, at = np.unique(unpack(asked), return_inverse=True)
     counts = np.bincount(at, unpack(table["counts"].to_pylist(), 4)).astype(np.int64)
@@ -183,11 +184,18 @@ def _answer(key: tuple, table: pa.Table) -> pa.Table:
         "part": pa.array([key[1].as_py()] * (n + 1), pa.int64()),
         "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.string()),
         "found": pa.array([*(pack(f, size) for f in np.split(found, cuts)), None], pa.binary()),
-        "known": pa.array([None] * n + [int(known.sum())], pa.int64()),
+        **{name: pa.array([None] * n + [int(hit.sum())], pa.int64()) for name, hit in (("known", known), ("once", counts == 1), ("twice", counts == 2))},
     })
 
 
-def _scores(parts: int, n_tokens: int, n_words: int):
+def single_probability(counts: np.ndarray, n_tokens: int, n_words: int, discount: float) -> np.ndarray:
+    """Probability of words that occur ``counts`` times; 0 stands for all unseen words together."""
+    if not n_tokens:
+        return np.ones(len(counts))
+    return np.where(counts > 0, counts - discount, discount * n_words) / n_tokens
+
+
+def _scores(parts: int, n_tokens: int, n_words: int, discount: float):
     """Scores of the texts of a chunk from the answers of all parts."""
 
     def score(chunk_rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -200,7 +208,8 @@ def _scores(parts: int, n_tokens: int, n_words: int):
             for part, places in split_by(_part_of(keys, parts), np.arange(len(keys))):
                 found[level][places] = unpack([answers[level, part]], 8 if level == _WORDS else 2)
         counts = found[_WORDS].astype(np.float64)
-        single = (counts + 1) / (n_tokens + n_words + 1)
+        base = np.log10((counts + 1) / (n_tokens + n_words + 1))
+        single = single_probability(counts, n_tokens, n_words, discount)
         both = counts_of(found[_PAIRS])[chunk.pair_at]
         after = (both + PRIOR * single[chunk.at]) / (counts[chunk.before] + PRIOR)
         owner = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
@@ -211,7 +220,7 @@ def _scores(parts: int, n_tokens: int, n_words: int):
             "n_tokens": chunk.lengths,
             "n_known": total(counts[chunk.at] > 0).astype(np.int64),
             "train_tokens": np.full(len(chunk.lengths), n_tokens),
-            "base_score": total(np.log10(single)[chunk.at]),
+            "base_score": total(base[chunk.at]),
             "score": total(np.log10(np.minimum(after, 1.0))),
         })
 
@@ -229,14 +238,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n_tokens = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
     parts = n_tokens // _PART + 1
     answered = _questions(chunks, parts).groupBy("level", "part").applyInArrow(
-        _answer, "level int, part bigint, chunk string, found binary, known bigint"
+        _answer, "level int, part bigint, chunk string, found binary, known bigint, once bigint, twice bigint"
     )
     answers = stored(answered, "lm_answers")
-    n_words = answers.where(F.col("level") == _WORDS).agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("known", "once", "twice")]
+    n_words, once, twice = answers.where(F.col("level") == _WORDS).agg(*sums).first()
+    discount = (once + 1) / (once + 2 * twice + 2)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     found = answers.where("chunk IS NOT NULL").select("chunk", "level", "part", "found")
-    return chunks.drop("trained").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_scores(parts, n_tokens, n_words), schema)
+    return chunks.drop("trained").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_scores(parts, n_tokens, n_words, discount), schema)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

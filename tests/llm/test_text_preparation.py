@@ -261,12 +261,14 @@ def test_model_scores_and_base(docs, rows):
     counts = collections.Counter(w for d, words in tokens.items() if not held[d] for w in words)
     pairs = collections.Counter(p for d, words in tokens.items() if not held[d] for p in zip(["\n", *words], words))
     total, distinct = sum(counts.values()), len(counts)
-    single = lambda w: (counts[w] + 1) / (total + distinct + 1)
+    once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+    discount = (once + 1) / (once + 2 * twice + 2)
+    single = lambda w: (counts[w] - discount if w in counts else discount * distinct) / total
     for r in lm.score_documents(docs).collect():
         words = tokens[r.doc_id]
         assert (r.held_out, r.n_tokens, r.train_tokens) == (held[r.doc_id], len(words), total)
         assert r.n_known == sum(w in counts for w in words)
-        assert r.base_score == pytest.approx(sum(np.log10(single(w)) for w in words))
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
         after = [(pairs[v, w] + lm.PRIOR * single(w)) / (counts[v] + lm.PRIOR) for v, w in zip(["\n", *words], words)]
         assert r.score == pytest.approx(sum(np.log10(after)), rel=1e-3)
 
