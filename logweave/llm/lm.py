@@ -34,6 +34,7 @@ from logweave.llm.storage import stored
 END = np.uint64(0x9A3C70E7D0F7E471)
 PRIOR = 100.0  # words of the whole corpus that every context is filled up with
 _CHUNK = 1 << 22  # bytes of text whose words and pairs are asked for together
+_HASHED = 1 << 17  # bytes of text hashed at once
 _PART = 1_000_000  # tokens for each part of the model
 _SCALE = 4096.0  # steps of a quantised log10 count
 _WORDS, _PAIRS = 1, 2
@@ -41,22 +42,36 @@ _WORDS, _PAIRS = 1, 2
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
-def tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and text numbers of all tokens in order, for groups of whole texts."""
+def _hashed(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Hashes and text numbers of all tokens in order, and bytes, for small groups of texts."""
     at = 0
     while at < len(texts):
         data, size = [], 0
-        while at + len(data) < len(texts) and (not data or size < _CHUNK):
+        while at + len(data) < len(texts) and (not data or size < _HASHED):
             data.append((texts[at + len(data)] or "").encode("utf-8"))
             size += len(data[-1]) + 1
         n = len(data)
         starts, _, words = word_hashes(_LOWER[np.frombuffer(b" ".join(data), np.uint8)])
         owner = np.searchsorted(np.cumsum([len(t) + 1 for t in data]), starts, "right")
         ends = np.searchsorted(owner, np.arange(n), "right")
-        yield np.insert(words, ends, END), np.insert(owner, ends, np.arange(n)) + at
+        yield np.insert(words, ends, END), np.insert(owner, ends, np.arange(n)) + at, size
         at += n
 
 
+def tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and text numbers of all tokens in order, for chunks of whole texts."""
+    words, owners, total = [], [], 0
+    for word, owner, size in _hashed(texts):
+        words.append(word)
+        owners.append(owner)
+        total += size
+        if total >= _CHUNK:
+            yield np.concatenate(words), np.concatenate(owners)
+            words, owners, total = [], [], 0
+    if words:
+        yield np.concatenate(words), np.concatenate(owners)
+
+
 def _width(n: int) -> int:
     """Bytes that hold the numbers below ``n``."""
     return max(1, (n.bit_length() + 7) // 8)
