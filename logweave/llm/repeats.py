@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -244,7 +245,7 @@ def _compare_buckets(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _told(replies: pa.Table, kind: int) -> np.ndarray:
-    return unpack(replies.filter(pa.compute.equal(replies["kind"], kind))["key"].to_pylist())
+    return unpack(replies.filter(pc.equal(replies["kind"], kind))["key"].to_pylist())
 
 
 def _open_stretches(block: _Block, replies: pa.Table) -> np.ndarray:

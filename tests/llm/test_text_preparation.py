@@ -7,9 +7,12 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,6 +205,23 @@ def test_repeats_equal_a_table_of_all_strings(docs, rows, monkeypatch):
         assert tuple(got[doc]) == (doc, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_replies_are_read_in_a_process_that_has_loaded_nothing_else():
+    columns = {"kind": pa.array([repeats.OPEN, repeats.HALF], pa.int32()), "key": [bytes([7]) + bytes(7), bytes(8)]}
+    replies = pa.table(columns)
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, replies.schema) as stream:
+        stream.write_table(replies)
+    script = """
+import sys
+import pyarrow as pa
+from logweave.llm import repeats
+replies = pa.ipc.open_stream(sys.stdin.buffer.read()).read_all()
+assert repeats._told(replies, repeats.OPEN).tolist() == [7]
+"""
+    root = os.path.dirname(corpus_pipeline.__file__)
+    subprocess.run([sys.executable, "-c", script], input=sent.getvalue().to_pybytes(), cwd=root, check=True)
+
+
 def test_leaks_are_found_and_others_left(spark, docs, rows):
     items = [(1, sentences(100, 30)), (2, sentences(101, 40)), (3, None), (4, "")]
     leaks = [(501, rows[25][1] + " " + items[0][1] + " " + rows[24][1]), (502, items[1][1].upper() + "!"), (503, items[0][1][:60])]
