@@ -17,7 +17,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -253,6 +253,11 @@ class ByteBpe:
         self.words.update([(word, b"".join(map(ids, found))) for word, found in parts.items()])
         return [b"".join(map(ids, words)) for words in block]
 
+    def forget(self) -> None:
+        """Drop the words met so far, so that an idle Python worker holds no memory for them."""
+        self.words = {}
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist())) if ids else b""
 
@@ -299,10 +304,13 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     path = ranks_path or default_ranks_path()
 
     @F.arrow_udf("ids binary, decoded binary")
-    def there_and_back(texts: pa.Array) -> pa.Array:
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(path)
-        ids = bpe.encode(text.as_py() for text in texts)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"])
+        for texts in batches:
+            ids = bpe.encode(text.as_py() for text in texts)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"])
+        texts = ids = None
+        bpe.forget()
 
     return docs.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*").select(
         "doc_id",

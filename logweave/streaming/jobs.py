@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logweave.functions.reports import cumulative_line
+from logweave.functions.times import time_bucket
 from logweave.operators.parsing import classify_lines, parse_times_lenient
 from logweave.operators.prefix import index_times
 from logweave.operators.tokens import words
@@ -110,7 +111,9 @@ def start_time_histogram(
     totals to ``table``; ``current_counts(spark, table, 't')`` gives the table's current view.
     Every ``compact_every`` micro-batches the published epochs are folded into a snapshot, so
     reading the view never needs the whole history. Late lines count whenever they arrive.
+    The counts of all times seen live in the state store, on executor disk.
     """
+    _use_disk_backed_state(spark)
     counts = parse_times_lenient(lines, keep=()).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
     return _start_counts(counts, checkpoint, table, "t", available_now, compact_every)
 
@@ -130,29 +133,26 @@ def start_cumulative_timeline(
 ) -> StreamingQuery:
     """Keep the cumulative timeline (``<cum> :<t>`` per distinct time) of a stream of log lines.
 
-    Per-time counts are kept in the state store. After each micro-batch the changed totals
-    replace their rows in a snapshot of all counts (``<table>/snapshot/epoch=<id>``, built from
-    the previous epoch's snapshot, so no micro-batch reads the whole history), and the report
-    folder is rewritten from that snapshot in ascending t. A time's total changes only when
-    lines at or before it arrive. A replayed micro-batch rebuilds the same snapshot.
+    Per-time counts are kept in the state store, on executor disk. After each micro-batch the
+    store gives all counts once; they are written as a snapshot (``<table>/snapshot/epoch=<id>``),
+    and the report folder is rewritten from that snapshot in ascending t. A time's total changes
+    only when lines at or before it arrive. A replayed micro-batch rebuilds the same snapshot.
     """
+    _use_disk_backed_state(spark)
     counts = parse_times_lenient(lines, keep=()).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
 
     def snapshot_and_report(df: DataFrame, epoch_id: int) -> None:
-        session = df.sparkSession
-        changed = df.select("t", "n")
-        previous = _read_if_present(session, f"{table}/snapshot/epoch={epoch_id - 1}")
-        current = changed
-        if previous is not None:
-            current = previous.join(changed, "t", "left_anti").unionByName(changed)
-        current.write.mode("overwrite").parquet(f"{table}/snapshot/epoch={epoch_id}")
-        hist = session.read.parquet(f"{table}/snapshot/epoch={epoch_id}")
-        cumulative_report_from_counts(hist).orderBy("t").select(F.col("line").alias("value")).write.mode(
+        snapshot = f"{table}/snapshot/epoch={epoch_id}"
+        df.select("t", "n").write.mode("overwrite").parquet(snapshot)
+        hist = df.sparkSession.read.schema("t int, n bigint").parquet(snapshot)
+        # Ranges of time buckets are in the order of t already, so one shuffle both ranks and sorts.
+        ranges = hist.repartitionByRange(time_bucket(F.col("t")))
+        cumulative_report_from_counts(ranges).sortWithinPartitions("t").select(F.col("line").alias("value")).write.mode(
             "overwrite"
         ).text(report)
 
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(snapshot_and_report)
     )
@@ -190,19 +190,22 @@ def start_clean_times(
     Seen line_ids live in the state store (disk-backed), so a copy arriving in a later
     micro-batch or after a restart is dropped. Valid lines go to ``clean`` (line_id, t), the
     rest to ``quarantine`` (line_id, file_name, line_no, batch_id, value), each micro-batch in
-    its own epoch folder.
+    its own epoch folder. Both are written from one pass over a micro-batch.
     """
     _use_disk_backed_state(spark)
     firsts = lines.dropDuplicates(["line_id"])
 
     def split(df: DataFrame, epoch_id: int) -> None:
-        classified = classify_lines(df)
-        classified.where(F.col("outcome") == "valid").select("line_id", "t").write.mode(
-            "overwrite"
-        ).parquet(f"{clean}/epoch={epoch_id}")
-        classified.where(F.col("outcome") != "valid").select(
-            "line_id", "file_name", "line_no", "batch_id", "value"
-        ).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
+        classified = classify_lines(df).select("line_id", "t", "file_name", "line_no", "batch_id", "value", "outcome").persist()
+        try:
+            classified.where(F.col("outcome") == "valid").select("line_id", "t").write.mode(
+                "overwrite"
+            ).parquet(f"{clean}/epoch={epoch_id}")
+            classified.where(F.col("outcome") != "valid").select(
+                "line_id", "file_name", "line_no", "batch_id", "value"
+            ).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
+        finally:
+            classified.unpersist()
 
     writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     if available_now:

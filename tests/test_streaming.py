@@ -101,3 +101,40 @@ def test_clean_stream_drops_replayed_lines(spark, odd, tmp_path):
     q = spark.read.parquet(quarantine)
     assert q.count() == q.select("line_id").distinct().count()
     assert got.count() + q.count() == lines.select("line_id").distinct().count()
+
+
+def _kept_keys(query) -> int:
+    return query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+
+
+def test_streams_look_each_line_up_in_their_state_once(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    landing = str(tmp_path / "in")
+    _land(lines, landing, 2)
+    cleaned = start_clean_times(
+        spark, land_stream(spark, landing, lines.schema, 1), str(tmp_path / "ck"), str(tmp_path / "clean"),
+        str(tmp_path / "q"), available_now=True,
+    )
+    cleaned.awaitTermination()
+    assert _kept_keys(cleaned) == lines.select("line_id").distinct().count()
+    timeline = start_cumulative_timeline(
+        spark, land_stream(spark, landing, lines.schema, 1), str(tmp_path / "ck2"), str(tmp_path / "c"),
+        str(tmp_path / "report"), available_now=True,
+    )
+    timeline.awaitTermination()
+    assert _kept_keys(timeline) == parse_times_lenient(lines, keep=()).distinct().count()
+    # The report's files hold its lines in ascending order of time.
+    told = [int(r.value.split(":")[1]) for r in spark.read.text(str(tmp_path / "report")).withColumn(
+        "part", F.input_file_name()).withColumn("at", F.monotonically_increasing_id()).orderBy("part", "at").collect()]
+    assert told == sorted(told)
+
+
+def test_time_counts_are_kept_on_disk(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    landing = str(tmp_path / "in")
+    _land(lines, landing, 1)
+    query = start_time_histogram(
+        spark, land_stream(spark, landing, lines.schema), str(tmp_path / "ck"), str(tmp_path / "n"), available_now=True
+    )
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[-1]["stateOperators"][0]["customMetrics"])
