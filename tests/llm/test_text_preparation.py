@@ -61,6 +61,17 @@ def test_bpe_equals_library_and_decodes(docs, rows):
         assert got[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_workers_drop_the_words_of_a_finished_task(docs):
+    path = byte_bpe.default_ranks_path()
+
+    @F.arrow_udf("long")
+    def remembered(texts: pa.Array) -> pa.Array:
+        return pa.array([len(byte_bpe.worker_bpe(path).words)] * len(texts), pa.int64())
+
+    byte_bpe.round_trip(docs).collect()
+    assert {r.n for r in docs.select(remembered("text").alias("n")).collect()} == {0}
+
+
 def test_finished_corpus_holds_its_tokens(spark, docs, rows):
     encoder = byte_bpe.worker_bpe(byte_bpe.default_ranks_path())
     for r in corpus_pipeline.encode(spark, docs, "").collect():
