@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from logweave.functions.reports import cumulative_line
 from logweave.functions.times import time_bucket
 from logweave.operators.parsing import classify_lines, parse_times_lenient
-from logweave.operators.prefix import index_times
 from logweave.operators.tokens import words
 from logweave.plans.timeline import read_cumulative_report as _parse_cumulative
 
@@ -145,11 +144,7 @@ def start_cumulative_timeline(
         snapshot = f"{table}/snapshot/epoch={epoch_id}"
         df.select("t", "n").write.mode("overwrite").parquet(snapshot)
         hist = df.sparkSession.read.schema("t int, n bigint").parquet(snapshot)
-        # Ranges of time buckets are in the order of t already, so one shuffle both ranks and sorts.
-        ranges = hist.repartitionByRange(time_bucket(F.col("t")))
-        cumulative_report_from_counts(ranges).sortWithinPartitions("t").select(F.col("line").alias("value")).write.mode(
-            "overwrite"
-        ).text(report)
+        cumulative_report_from_counts(hist).select(F.col("line").alias("value")).write.mode("overwrite").text(report)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -171,9 +166,19 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def cumulative_report_from_counts(hist: DataFrame) -> DataFrame:
-    """``t, cum, line`` from a table of distinct times with counts ``t, n``."""
-    ranked = index_times(hist, t="t", n="n")
-    return ranked.select("t", "cum", cumulative_line("cum", "t").alias("line"))
+    """``t, cum, line`` in ascending t, from a stored table of distinct times with counts ``t, n``.
+
+    The items before each time bucket come from a scan of their own, which leaves at most 65,536
+    rows. The times are shuffled and sorted once: ranges of buckets are in the order of t.
+    """
+    hist = hist.withColumn("_bucket", time_bucket(F.col("t")))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = hist.groupBy("_bucket").agg(F.sum("n").alias("_n"))
+    before = totals.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    upto = Window.partitionBy("_bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = hist.repartitionByRange("_bucket").withColumn("_upto", F.sum("n").over(upto))
+    report = running.join(F.broadcast(before), "_bucket").withColumn("cum", F.col("_before") + F.col("_upto"))
+    return report.sortWithinPartitions("_bucket", "t").select("t", "cum", cumulative_line("cum", "t").alias("line"))
 
 
 def read_cumulative_report(spark: SparkSession, report: str) -> DataFrame:

@@ -16,7 +16,7 @@ from logweave.streaming import (
     start_time_histogram,
     start_word_count,
 )
-from logweave.streaming.jobs import read_cumulative_report
+from logweave.streaming.jobs import cumulative_report_from_counts, read_cumulative_report
 
 
 def _land(df, landing, pieces):
@@ -138,3 +138,16 @@ def test_time_counts_are_kept_on_disk(spark, odd, tmp_path):
     )
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.recentProgress[-1]["stateOperators"][0]["customMetrics"])
+
+
+def test_the_cumulative_report_sorts_its_times_once(spark, tmp_path, capsys):
+    times = [(-70_000, 2), (-1, 1), (0, 3), (65_535, 1), (65_536, 4), (2_147_483_647, 1)]
+    spark.createDataFrame(times, "t int, n bigint").repartition(3).write.parquet(str(tmp_path / "n"))
+    report = cumulative_report_from_counts(spark.read.parquet(str(tmp_path / "n")))
+    assert [(r.t, r.cum) for r in report.collect()] == [
+        (-70_000, 2), (-1, 3), (0, 6), (65_535, 7), (65_536, 11), (2_147_483_647, 12)
+    ]
+    capsys.readouterr()
+    cumulative_report_from_counts(spark.read.parquet(str(tmp_path / "n"))).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line and " t#" in line]
+    assert len(sorts) == 1
