@@ -186,6 +186,13 @@ def read_cumulative_report(spark: SparkSession, report: str) -> DataFrame:
     return _parse_cumulative(spark, report)
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, t, valid`` of each line; the raw columns are kept only of lines that do not parse."""
+    valid = F.col("outcome") == "valid"
+    raw = [F.when(~valid, F.col(c)).alias(c) for c in ("file_name", "line_no", "batch_id", "value")]
+    return classify_lines(lines).select("line_id", "t", valid.alias("valid"), *raw)
+
+
 def start_clean_times(
     spark: SparkSession, lines: DataFrame, checkpoint: str, clean: str, quarantine: str,
     available_now: bool = False,
@@ -195,22 +202,21 @@ def start_clean_times(
     Seen line_ids live in the state store (disk-backed), so a copy arriving in a later
     micro-batch or after a restart is dropped. Valid lines go to ``clean`` (line_id, t), the
     rest to ``quarantine`` (line_id, file_name, line_no, batch_id, value), each micro-batch in
-    its own epoch folder. Both are written from one pass over a micro-batch.
+    its own epoch folder. Both are written from one pass over a micro-batch. Lines are parsed where
+    they are read; valid ones travel on as their id and time alone.
     """
     _use_disk_backed_state(spark)
-    firsts = lines.dropDuplicates(["line_id"])
+    firsts = parsed_lines(lines).dropDuplicates(["line_id"])
 
     def split(df: DataFrame, epoch_id: int) -> None:
-        classified = classify_lines(df).select("line_id", "t", "file_name", "line_no", "batch_id", "value", "outcome").persist()
+        df.persist()
         try:
-            classified.where(F.col("outcome") == "valid").select("line_id", "t").write.mode(
+            df.where("valid").select("line_id", "t").write.mode("overwrite").parquet(f"{clean}/epoch={epoch_id}")
+            df.where("NOT valid").select("line_id", "file_name", "line_no", "batch_id", "value").write.mode(
                 "overwrite"
-            ).parquet(f"{clean}/epoch={epoch_id}")
-            classified.where(F.col("outcome") != "valid").select(
-                "line_id", "file_name", "line_no", "batch_id", "value"
-            ).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
+            ).parquet(f"{quarantine}/epoch={epoch_id}")
         finally:
-            classified.unpersist()
+            df.unpersist()
 
     writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     if available_now:

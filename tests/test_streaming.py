@@ -16,7 +16,7 @@ from logweave.streaming import (
     start_time_histogram,
     start_word_count,
 )
-from logweave.streaming.jobs import cumulative_report_from_counts, read_cumulative_report
+from logweave.streaming.jobs import cumulative_report_from_counts, parsed_lines, read_cumulative_report
 
 
 def _land(df, landing, pieces):
@@ -151,3 +151,10 @@ def test_the_cumulative_report_sorts_its_times_once(spark, tmp_path, capsys):
     cumulative_report_from_counts(spark.read.parquet(str(tmp_path / "n"))).explain()
     sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line and " t#" in line]
     assert len(sorts) == 1
+
+
+def test_valid_lines_travel_without_their_text(spark, odd):
+    parsed = parsed_lines(spark.read.parquet(f"{odd}/log_lines.parquet"))
+    assert parsed.where("valid").count() > 0
+    assert parsed.where("valid AND coalesce(file_name, value) IS NOT NULL").count() == 0
+    assert parsed.where("NOT valid AND file_name IS NULL").count() == 0
