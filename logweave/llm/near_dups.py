@@ -7,14 +7,13 @@ one of the signature's coordinates, and the earliest dart of a coordinate is kep
 agree in a coordinate with the probability of their weighted Jaccard similarity, and only
 about k log k darts need to be looked at whatever the length of a text.
 
-Signatures are cut into bands, and documents that agree in a band are candidates. The groups are
-those that a comparison of all candidates would give, with far fewer of them compared. Each
-document of a bucket is first compared, on its text, with the most central one, so a bucket of n
-similar texts costs n comparisons, not n squared. Documents that differ from it get leaders chosen
-among themselves, round after round, until links connect each to a leader. Last, the pairs of a
-bucket that no chain of links connects are compared, except those that cannot be similar: one
-minus the similarity is a distance, so two texts differ at least as much as their similarities
-to a third one do.
+Signatures are cut into bands, and documents that agree in a band share a bucket. The groups are
+those that a comparison of all pairs of each bucket would give. A task gets whole buckets with
+their texts, turns each text into a set of numbers once, and grows one group after another: every
+member of a group is compared with the documents that no group has reached yet, so a bucket of n
+texts similar to one of them costs about n comparisons. Buckets with the same documents count
+once. A bucket too large for a task is cut into parts; then every two parts of it that still hold
+different groups meet in a task of their own.
 
 Exact copies are put together first and stand for one document. NULL texts are empty, texts
 without words equal each other, and rows with a NULL id are in no group.
@@ -28,13 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
+from logweave.llm.packed import first_of_runs
 from logweave.llm.shingles import mixed, numbered, shingles
 from logweave.llm.storage import stored
 
 SIMILARITY = 0.8
 # 16 bands of 4 find a pair of similarity 0.8 with probability 0.9998, one of 0.9 always.
 BANDS, ROWS = 16, 4
-LEADERS = 4  # of each bucket in the second round; later rounds have four times as many
+TASK_BYTES = 4 << 20  # of texts that are compared together
+_TEXT_BYTES = 256  # that each text counts for besides its own
 _TEXTS = 512  # signed together
 
 
@@ -88,89 +89,116 @@ def bands(text: Column) -> Column:
     return hashes(text)
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of the word shingles of two texts; 1 if neither has any."""
+def similar_sets(elements: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least: float) -> np.ndarray:
+    """The first set of the group that links of similarity ``least`` or more put each set in.
 
-    @F.arrow_udf("double")
-    def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-        n = len(left)
-        out = []
-        for at in range(0, n, _TEXTS):
-            x, y = left[at : at + _TEXTS].to_pylist(), right[at : at + _TEXTS].to_pylist()
-            ids, owner = numbered(*shingles(x + y))
-            pair = owner % len(x)
-            order = np.lexsort((ids, pair))
-            ids, pair = ids[order], pair[order]
-            both = np.bincount(pair[1:][(ids[1:] == ids[:-1]) & (pair[1:] == pair[:-1])], minlength=len(x))
-            every = np.bincount(pair, minlength=len(x)) - both
-            out.append(np.where(every > 0, both / np.maximum(every, 1), 1.0))
-        return pa.array(np.concatenate(out) if out else [], pa.float64())
-
-    return jaccard(a, b)
-
-
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (doc, leader) with the similarity of their texts, computed once."""
-    pairs = stored(pairs, "pairs")
-    doc = texts.select(F.col("id").alias("doc"), F.col("text").alias("_a"))
-    leader = texts.select(F.col("id").alias("leader"), F.col("text").alias("_b"))
-    both = pairs.join(doc, "doc").join(leader, "leader")
-    return stored(both.select("doc", "leader", similarity(F.col("_a"), F.col("_b")).alias("similarity")), "compared")
-
-
-def _ranked(members: DataFrame) -> DataFrame:
-    """Members (bucket, doc) of shared buckets, with a ``rank`` that orders leaders.
-
-    Documents whose buckets are largest come first: the original of many altered copies is
-    close to all of them, while two copies may differ too much from each other.
+    elements: small integers, those of one set after those of another; groups: sets with equal
+    ones are known to belong together.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(sizes, "bucket"), "buckets")
-    centrality = shared.groupBy("doc").agg(F.sum("n").alias("n"))
-    return shared.select("bucket", "doc").join(centrality, "doc").select("bucket", "doc", F.struct((-F.col("n")).alias("n"), "doc").alias("rank"))
-
-
-def _with_first(members: DataFrame) -> DataFrame:
-    """Members (bucket, doc, rank) with the first document of their bucket."""
-    first = members.groupBy("bucket").agg(F.min("rank").alias("first"))
-    return members.join(first, "bucket").withColumn("leader", F.col("first.doc")).drop("first")
-
-
-def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the ``group`` that chains of links put them in."""
-    groups = components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b"))).toDF("doc", "_group")
-    return members.join(groups, "doc", "left").withColumn("group", F.coalesce("_group", "doc")).drop("_group")
+    ends = np.cumsum(sizes)
+    first = np.empty(len(sizes), np.int64)
+    chosen = np.zeros(elements.max(initial=0) + 1, bool)
+    rest, left, reached, root = np.arange(len(sizes)), elements, [], 0
+    while len(rest):
+        if reached:
+            one = reached.pop()
+            own = elements[ends[one] - sizes[one] : ends[one]]
+            chosen[own] = True
+            size = sizes[rest]
+            upto = np.cumsum(size)
+            both = np.concatenate(([0], np.cumsum(chosen[left])))
+            both = both[upto] - both[upto - size]
+            chosen[own] = False
+            every = size + sizes[one] - both
+            new = np.where(every > 0, both / np.maximum(every, 1), 1.0) >= least
+            if not new.any():
+                continue
+            new = np.isin(groups[rest], groups[rest[new]])
+        else:
+            root = rest[0]
+            new = groups[rest] == groups[root]
+        first[rest[new]] = root
+        reached += rest[new].tolist()
+        left, rest = left[np.repeat(~new, sizes[rest])], rest[~new]
+    return first
+
+
+def _linked(least: float):
+    """Links (a, b) from the documents of some buckets to the first one of their group."""
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("bucket", "low", "high", "doc")])
+        n = table.num_rows
+        found = [numbered(*shingles(table["text"][a : a + _TEXTS].to_pylist())) for a in range(0, n, _TEXTS)]
+        sizes = np.concatenate([np.bincount(owners, minlength=min(_TEXTS, n - i * _TEXTS)) for i, (_, owners) in enumerate(found)])
+        elements = np.concatenate([ids for ids, _ in found])
+        groups = table["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        new = first_of_runs(*(table[c].to_numpy() for c in ("bucket", "low", "high")))
+        cuts, ends = [*np.flatnonzero(new).tolist(), n], np.concatenate(([0], np.cumsum(sizes)))
+        first = np.arange(n)
+        for a, b in zip(cuts, cuts[1:]):
+            own = np.unique(elements[ends[a] : ends[b]], return_inverse=True)[1]
+            first[a:b] = a + similar_sets(own, sizes[a:b], groups[a:b], least)
+        linked = np.flatnonzero(first != np.arange(n))
+        return pa.table([table["doc"].take(linked), table["doc"].take(first[linked])], ["a", "b"])
+
+    return link
+
+
+def _shared_buckets(copies: DataFrame) -> DataFrame:
+    """(bucket, parts, doc, digest, size) of all documents in buckets of several, each such set of documents once."""
+    members = copies.select("doc", "digest", "size", F.explode(F.array_distinct("bands")).alias("bucket"))
+    bucket = Window.partitionBy("bucket")
+    members = members.withColumns({
+        "n": F.count("*").over(bucket), "bytes": F.sum("size").over(bucket), "same": F.bit_xor(F.xxhash64("digest")).over(bucket),
+    })
+    members = stored(members.where("n > 1"), "buckets")
+    once = members.groupBy("n", "same").agg(F.min("bucket").alias("bucket"))
+    parts = F.ceil(F.col("bytes") / TASK_BYTES).cast("int").alias("parts")
+    return stored(members.join(once, ["n", "same", "bucket"], "left_semi").select("bucket", parts, "doc", "digest", "size"), "members")
+
+
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(doc, digest, text) of all ``members`` and of about one in eight other texts.
+
+    A bitmap with eight bits per document keeps most other texts out of the shuffles that follow.
+    """
+    docs = members.select("doc").distinct()
+    bits = 8 * docs.count() + 1
 
+    def bit(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(bits))
 
-def _may_link(a: str, b: str, least: float) -> Column:
-    """Whether two members of a bucket are unconnected and close enough to be similar."""
-    near = F.abs(F.col(f"{a}.near") - F.col(f"{b}.near")) <= 1 - least + 1e-9
-    return (F.col(f"{a}.bucket") == F.col(f"{b}.bucket")) & (F.col(f"{a}.group") != F.col(f"{b}.group")) & near
+    at = F.bitmap_bit_position(bit("doc"))
+    bitmap = docs.groupBy(F.bitmap_bucket_number(bit("doc")).alias("_range")).agg(F.bitmap_construct_agg(at).alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    texts = texts.select(F.col("id").alias("doc"), "text").withColumn("_range", F.bitmap_bucket_number(bit("doc")))
+    found = texts.join(F.broadcast(bitmap), "_range").where(F.getbit(byte, (at % 8).cast("int")) == 1)
+    return found.select("doc", _digest("text").alias("digest"), "text").dropDuplicates(["doc", "digest"])
 
 
-def _with_leaders(members: DataFrame, n: int, least: float) -> DataFrame:
-    """Pairs of members with the first ``n`` documents of their bucket that come before them."""
-    order = Window.partitionBy("bucket").orderBy("rank")
-    leaders = members.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n)
-    found = members.alias("m").join(leaders.alias("l"), _may_link("m", "l", least) & (F.col("m.rank") > F.col("l.rank")))
-    return found.select("m.doc", F.col("l.doc").alias("leader")).distinct()
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
 
 
-def _without_leader(members: DataFrame, n: int) -> DataFrame:
-    """Members that are in no group of the first ``n`` documents of their bucket."""
-    order = Window.partitionBy("bucket").orderBy("rank")
-    led = members.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n).select("bucket", "group").distinct()
-    return members.join(led, ["bucket", "group"], "left_anti")
+def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between similar ``members`` (bucket, low, high, doc, digest, size, group) that share the first three."""
+    tasks = (members.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + 1
+    task = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(tasks)).alias("task")
+    id_type = members.schema["doc"].dataType.simpleString()
+    whole = members.join(_texts_of(texts, members), ["doc", "digest"]).select(task, "bucket", "low", "high", "doc", "group", "text")
+    return stored(whole.groupBy("task").applyInArrow(_linked(least), f"a {id_type}, b {id_type}"), "similar")
 
 
-def _unconnected(members: DataFrame, least: float) -> DataFrame:
-    """All pairs of a bucket that are in different groups and may be similar."""
-    main = members.where("doc = leader").select("bucket", F.col("group").alias("_main"))
-    members = members.join(main, "bucket").withColumn("outside", F.col("group") != F.col("_main"))
-    later = F.col("a.rank") > F.col("b.rank")
-    found = members.where("outside").alias("a").join(members.alias("b"), _may_link("a", "b", least) & (later | ~F.col("b.outside")))
-    ordered = [F.when(later, F.col(f"{x}.doc")).otherwise(F.col(f"{y}.doc")).alias(name) for x, y, name in (("a", "b", "doc"), ("b", "a", "leader"))]
-    return found.select(*ordered).distinct()
+def _links_across(members: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between the parts of large buckets, as far as ``links`` leave them in different groups."""
+    groups = components(links).toDF("doc", "_group")
+    members = members.join(groups, "doc", "left").withColumn("group", F.coalesce("_group", "doc")).drop("_group")
+    open_ = members.groupBy("bucket").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a != _b").select("bucket")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    pairs = members.join(open_, "bucket", "left_semi").select("*", other).where("other != low")
+    pairs = pairs.withColumns({"low": F.least("low", "other"), "high": F.greatest("low", "other")})
+    return _links(stored(pairs, "pairs_of_parts"), texts, least)
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -180,30 +208,18 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     own. Documents are in one group if links of similarity ``least`` or more connect them.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = stored(texts.select("id", F.md5("text").alias("digest"), bands(F.col("text")).alias("bands")), "signatures")
-    copies = signed.groupBy("digest").agg(F.min("id").alias("doc"), F.min("bands").alias("bands"))
-    members = stored(_with_first(_ranked(copies.select("doc", F.explode("bands").alias("bucket")))), "members")
-    if members.isEmpty():
-        return signed.join(copies.select("digest", "doc"), "digest").select(F.col("id").alias("doc_id"), F.col("doc").alias("group_id"))
-    involved = members.select(F.col("doc").alias("id")).distinct()
-    involved = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
-
-    tested = _compared(members.where("doc != leader").select("doc", "leader").distinct(), involved)
-    members = members.join(tested, ["doc", "leader"], "left").withColumn("near", F.coalesce("similarity", F.lit(1.0))).drop("similarity")
-    similar = F.col("similarity") >= least
-    members = stored(_grouped(members, tested.where(similar)), "members")
-    rest, leaders = stored(_without_leader(members, 1), "without_leader"), LEADERS
-    while not rest.isEmpty():
-        new = _with_leaders(rest, leaders, least).join(tested, ["doc", "leader"], "left_anti")
-        tested = tested.union(_compared(new, involved))
-        members = stored(_grouped(members.drop("group"), tested.where(similar)), "members")
-        rest = rest.drop("group").join(members.select("bucket", "doc", "group"), ["bucket", "doc"])
-        rest, leaders = stored(_without_leader(rest, leaders), "without_leader"), leaders * 4
-    new = _unconnected(members, least).join(tested, ["doc", "leader"], "left_anti")
-    links = tested.union(_compared(new, involved)).where(similar)
-    grouped = components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("id", "doc")
-
-    of_copy = signed.select("id", "digest").join(copies.select("digest", "doc"), "digest").select("id", "doc")
+    size = (F.octet_length("text") + _TEXT_BYTES).cast("long").alias("size")
+    signed = stored(texts.select("id", _digest("text").alias("digest"), size, bands(F.col("text")).alias("bands")), "signatures")
+    copies = signed.groupBy("digest").agg(F.min("id").alias("doc"), F.min("size").alias("size"), F.min("bands").alias("bands"))
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+    members = _shared_buckets(copies).withColumns({"low": part, "high": part, "group": F.col("doc")})
+    links = _links(members, texts, least)
+    large = members.where("parts > 1")
+    if not large.isEmpty():
+        links = links.union(_links_across(large, links, texts, least))
+    grouped = components(links).toDF("doc", "component")
+
+    of_copy = signed.select("id", "digest").join(signed.groupBy("digest").agg(F.min("id").alias("doc")), "digest").select("id", "doc")
     return of_copy.join(grouped, "doc", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "doc").alias("group_id")
     )

@@ -197,6 +197,28 @@ def test_links_between_followers_of_different_leaders_are_found(spark, monkeypat
     assert {r.group_id for r in near_dups.near_duplicate_groups(docs).collect()} == {0}
 
 
+def test_links_between_parts_of_a_large_bucket_are_found(spark, monkeypatch):
+    # Made-up texts: a chain of changes that runs through parts of a few texts each, and unlike ones.
+    monkeypatch.setattr(near_dups, "bands", lambda text: F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(near_dups, "TASK_BYTES", 4000)
+    old, new = sentences(1, 200).split(" "), sentences(2, 200).split(" ")
+    texts = [" ".join(new[: 15 * i] + old[15 * i :]) for i in range(8)] + [sentences(i, 60) for i in range(3, 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_dups.near_duplicate_groups(docs).collect()}
+    assert got == {i: 0 if i < 8 else i for i in range(12)}
+
+
+def test_unlike_texts_in_a_bucket_take_no_further_jobs(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "bands", lambda text: F.array(F.lit(1).cast("long")))
+    jobs = []
+    for n in (3, 40):
+        docs = spark.createDataFrame([(i, sentences(i, 60)) for i in range(n)], "doc_id long, text string")
+        spark.sparkContext.setJobGroup(f"unlike texts {n}", "")
+        assert near_dups.near_duplicate_groups(docs).where("doc_id = group_id").count() == n
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"unlike texts {n}")))
+    assert jobs[0] == jobs[1]
+
+
 def test_repeats_equal_a_table_of_all_strings(docs, rows, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
     first: dict[bytes, int] = {}
