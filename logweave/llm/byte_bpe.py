@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back.
 
-Each match of the split pattern is merged on its own. The tokens of all pieces form a linked
-list, and the positions of mergeable pairs lie in one bucket per merge rank. Three levels of
+Each match of the split pattern is merged on its own. Short pieces of one length form a table that
+loses a column with every merge, since each of them merges one pair at a time; pieces that have no
+pair left leave it. The tokens of all longer pieces form a linked list, and the positions of mergeable pairs lie in one bucket per merge rank. Three levels of
 64-bit words mark the buckets in use, so the next rank is found by three find-first-set
 steps whatever the length of a piece; entries that a merge has outdated are skipped when
 they surface. A large bucket is merged by array operations, as far as its pairs are in pieces of
@@ -19,6 +20,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ _REMEMBERED = 300_000
 _BLOCK_CHARS = 1 << 22
 # Pairs of one rank that are merged by array operations.
 _MANY = 32
+# Bytes of a piece that is merged in a table with others of its length.
+_SHORT = 32
+_PLACE_BITS = 20
 
 
 def default_ranks_path() -> str:
@@ -64,15 +69,26 @@ class Merges:
         self.rank_of = found.get
         self.pairs = np.array(sorted(found) or [-1], np.int64)
         self.ranks = np.array([found.get(pair, -1) for pair in self.pairs.tolist()], np.int64)
+        # Most pairs have a place of their own here; only those that share one are searched for.
+        places = self._place(self.pairs)
+        self.at, self.shared = np.zeros(1 << _PLACE_BITS, np.int32), np.bincount(places, minlength=1 << _PLACE_BITS) > 1
+        self.at[places] = np.arange(len(places))
         left, right = np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256)
         self.of_bytes = self.look_up(left, right, np.ones(1 << 16, bool))
 
-    def look_up(self, left: np.ndarray, right: np.ndarray, within: np.ndarray) -> np.ndarray:
+    def look_up(self, left: np.ndarray, right: np.ndarray, within: np.ndarray | bool) -> np.ndarray:
         """Rank of each pair of tokens ``within`` one piece; -1 where they do not merge."""
         pair = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        place = self._place(pair)
+        at = self.at[place]
+        shared = np.flatnonzero(self.shared[place])
+        at[shared] = np.minimum(np.searchsorted(self.pairs, pair[shared]), len(self.pairs) - 1)
         return np.where(within & (self.pairs[at] == pair), self.ranks[at], -1)
 
+    @staticmethod
+    def _place(pair: np.ndarray) -> np.ndarray:
+        return (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PLACE_BITS)).view(np.int64)
+
 
 class RankQueue:
     """Positions of mergeable pairs, in one bucket per rank; gives the lowest rank in use."""
@@ -128,6 +144,50 @@ def merge_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
 
     The lowest-ranked pair of a piece merges first, the leftmost of equals.
     """
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    merged = np.full(len(pieces), b"", object)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        if length <= _SHORT:
+            which = np.flatnonzero(lengths == length)
+            text = np.frombuffer(b"".join([pieces[i] for i in which.tolist()]), np.uint8)
+            for done, ids in _merge_short(text.reshape(-1, length), merges):
+                merged[which[done]] = ids
+    long = np.flatnonzero(lengths > _SHORT)
+    merged[long] = _merge_long([pieces[i] for i in long.tolist()], merges)
+    return merged.tolist()
+
+
+def _merge_short(text: np.ndarray, merges: Merges) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Rows of ``text``, pieces of equal length, with their ids, as soon as no pair of theirs merges."""
+    tokens = merges.of_byte[text]
+    ranks = merges.of_bytes[text[:, :-1].astype(np.int64) << 8 | text[:, 1:]]
+    rows = np.arange(len(text))
+    while len(rows):
+        length = tokens.shape[1]
+        lowest = ranks.view(np.uint64).argmin(axis=1) if length > 1 else None  # -1 becomes the highest
+        open_ = ranks[np.arange(len(rows)), lowest] >= 0 if length > 1 else np.zeros(len(rows), bool)
+        if not open_.all():
+            yield rows[~open_], tokens[~open_].astype("<u4").view(f"V{4 * length}").ravel().tolist()
+            rows, tokens, ranks = rows[open_], tokens[open_], ranks[open_]
+            if not len(rows):
+                break
+            lowest = lowest[open_]
+        n = np.arange(len(rows))
+        new = ranks[n, lowest]
+        kept = np.ones(tokens.shape, bool)
+        kept[n, lowest + 1] = False
+        tokens = tokens[kept].reshape(len(rows), length - 1)
+        tokens[n, lowest] = new
+        kept = np.ones(ranks.shape, bool)
+        kept[n, lowest] = False
+        ranks = ranks[kept].reshape(len(rows), length - 2)
+        before, after = np.flatnonzero(lowest > 0), np.flatnonzero(lowest < length - 2)
+        at = np.concatenate((lowest[before] - 1, lowest[after]))
+        row = np.concatenate((before, after))
+        ranks[row, at] = merges.look_up(tokens[row, at], tokens[row, at + 1], True)
+
+
+def _merge_long(pieces: list[bytes], merges: Merges) -> list[bytes]:
     text = np.frombuffer(b"".join(pieces), np.uint8)
     n = len(text)
     if not n:
@@ -206,7 +266,7 @@ def merge_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
 
 
 # A space beside other white space; elsewhere a space always opens a piece.
-_UNEVEN_SPACE = re.compile(r"\s | \s")
+_UNEVEN_SPACE = re.compile(r" (?:\s|(?<=\s ))")
 
 
 class ByteBpe:
@@ -239,6 +299,13 @@ class ByteBpe:
             return self.split(text)
         return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split(text)
 
+    def _pieces(self, word: str) -> list[str]:
+        """Matches of the split pattern; a space with letters and the marks after them are one each."""
+        stem = word.rstrip(punctuation)
+        if self.cut_at_spaces and stem[:1] == " " and stem[1:].isalpha() and stem != word:
+            return [stem, word[len(stem) :]]
+        return self.split(word)
+
     def _encode_block(self, block: list[list[str]]) -> list[bytes]:
         used = set().union(*block)
         if len(self.words) >= _REMEMBERED:
@@ -246,7 +313,7 @@ class ByteBpe:
         new = used.difference(self.words)
         # A space and letters are one match of the split pattern.
         whole = {word for word in new if word[:1] == " " and word[1:].isalpha()} if self.cut_at_spaces else set()
-        parts = {word: self.split(word) for word in new - whole}
+        parts = {word: self._pieces(word) for word in new - whole}
         pieces = [*whole.union(*parts.values()).difference(self.words)]
         self.words.update(zip(pieces, merge_pieces([piece.encode("utf-8") for piece in pieces], self.merges)))
         ids = self.words.__getitem__

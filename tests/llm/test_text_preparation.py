@@ -61,6 +61,20 @@ def test_bpe_equals_library_and_decodes(docs, rows):
         assert got[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_many_short_pieces_take_few_steps(monkeypatch):
+    # Made-up words, all different. Each queue step handles one pair at least, so they must not use it.
+    ranks = byte_bpe.load_ranks(byte_bpe.default_ranks_path())
+    merges = byte_bpe.Merges(ranks)
+    pieces = sorted({w.encode() for w in sentences(3, 3000).split(" ")} | {b"x" * n for n in (0, 1, 2, 32, 33, 500)})
+    steps = []
+    take = byte_bpe.RankQueue.take
+    monkeypatch.setattr(byte_bpe.RankQueue, "take", lambda queue: steps.append(1) or take(queue))
+    token = {rank: piece for piece, rank in ranks.items()}
+    merged = byte_bpe.merge_pieces(pieces, merges)
+    assert [b"".join(token[i] for i in np.frombuffer(ids, "<u4").tolist()) for ids in merged] == pieces
+    assert len(steps) < 20
+
+
 def test_workers_drop_the_words_of_a_finished_task(docs):
     path = byte_bpe.default_ranks_path()
 
