@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.worker_memory import release_memory
+
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,6 +39,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 _REMEMBERED = 300_000
 # Characters whose new pieces are merged together.
 _BLOCK_CHARS = 1 << 22
+# Texts whose ids and decoded bytes are held as Python objects at a time.
+_TEXTS = 1 << 10
 # Pairs of one rank that are merged by array operations.
 _MANY = 32
 # Bytes of a piece that is merged in a table with others of its length.
@@ -323,7 +327,7 @@ class ByteBpe:
     def forget(self) -> None:
         """Drop the words met so far, so that an idle Python worker holds no memory for them."""
         self.words = {}
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist())) if ids else b""
@@ -373,10 +377,14 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     @F.arrow_udf("ids binary, decoded binary")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(path)
-        for texts in batches:
+
+        def both(texts: pa.Array) -> pa.Array:
             ids = bpe.encode(text.as_py() for text in texts)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"])
-        texts = ids = None
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"])
+
+        for texts in batches:
+            yield pa.concat_arrays([both(texts[a : a + _TEXTS]) for a in range(0, max(len(texts), 1), _TEXTS)])
+        texts = None
         bpe.forget()
 
     return docs.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*").select(

@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.shingles import mixed, word_hashes
+from logweave.llm.worker_memory import release_memory
 
 INDEX_BYTES = 1 << 20  # text of the items in one piece of the index
 POSTINGS = 8  # items in a block of a posting list
 GRAM = 3
-_PART = 1 << 21
+_PART = 1 << 19
+_TEXTS = 1 << 10  # held as Python objects at a time
 
 _PLAIN = np.array([c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 
@@ -176,7 +178,11 @@ def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.6, overl
 def _found(index: ItemIndex, overlap: float):
     @F.arrow_udf(_MATCHES)
     def matches(texts: pa.Array) -> pa.Array:
-        return pa.array(index.matches(texts.to_pylist(), overlap), _MATCH)
+        found = []
+        for a in range(0, len(texts), _TEXTS):
+            found += index.matches(texts[a : a + _TEXTS].to_pylist(), overlap)
+        release_memory()
+        return pa.array(found, _MATCH)
 
     return matches
 

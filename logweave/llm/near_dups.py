@@ -30,6 +30,7 @@ from logweave.llm.components import components
 from logweave.llm.packed import first_of_runs
 from logweave.llm.shingles import mixed, numbered, shingles
 from logweave.llm.storage import stored
+from logweave.llm.worker_memory import release_memory
 
 SIMILARITY = 0.8
 # 16 bands of 4 find a pair of similarity 0.8 with probability 0.9998, one of 0.9 always.
@@ -84,6 +85,7 @@ def bands(text: Column) -> Column:
     def hashes(texts: pa.Array) -> pa.Array:
         found = [_text_bands(texts[a : a + _TEXTS].to_pylist()) for a in range(0, len(texts), _TEXTS)]
         flat = np.concatenate(found).ravel() if found else np.empty(0, np.int64)
+        release_memory()
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat))
 
     return hashes(text)
@@ -127,6 +129,7 @@ def _linked(least: float):
     """Links (a, b) from the documents of some buckets to the first one of their group."""
 
     def link(table: pa.Table) -> pa.Table:
+        release_memory()  # of the buckets before
         table = table.sort_by([(c, "ascending") for c in ("bucket", "low", "high", "doc")])
         n = table.num_rows
         found = [numbered(*shingles(table["text"][a : a + _TEXTS].to_pylist())) for a in range(0, n, _TEXTS)]

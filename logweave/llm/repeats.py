@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from logweave.llm.packed import first_of_runs, pack, split_by, unpack
+from logweave.llm.worker_memory import release_memory
 
 LENGTH = 50
 GRAM = 16
@@ -91,6 +92,7 @@ class _Block:
     """The documents of a block and their stretches: ranges of string starts with one gram."""
 
     def __init__(self, table: pa.Table):
+        release_memory()  # of the block before
         self.texts = [(t or "").encode("utf-8") if isinstance(t, str) or t is None else t for t in table["text"].to_pylist()]
         self.ids = np.array([_LAST_ID if i is None else i for i in table["doc_id"].to_pylist()], np.int64)
         self.ends = np.cumsum([len(t) for t in self.texts], dtype=np.int64)
@@ -210,6 +212,7 @@ def _replies(blocks: np.ndarray, kinds: np.ndarray, keys: np.ndarray) -> pa.Tabl
 
 
 def _columns(table: pa.Table, key_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    release_memory()  # of the buckets before
     keys, docs = table["key"].to_pylist(), table["doc"].to_pylist()
     block = np.repeat(table["block"].to_numpy().astype(np.int64), [len(d) // 8 for d in docs])
     return unpack(keys, key_bytes), unpack(docs, 8, np.int64), block
@@ -343,11 +346,19 @@ def _cut(texts: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table([texts["doc_id"], texts["other"], pa.array(kept, pa.binary()), pa.array(spans, span)], ["doc_id", "other", "kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _cut_characters(texts: pa.Table, replies: pa.Table) -> pa.Table:
+    """As _cut, but ``kept`` is text: characters that a cut leaves incomplete go with it."""
+    cut = _cut(texts, replies)
+    kept = pa.array((k.as_py().decode("utf-8", "ignore") for k in cut["kept"]), pa.string())
+    return cut.set_column(cut.column_names.index("kept"), "kept", kept)
+
+
+def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """Every row of ``docs`` without the bytes of redundant strings.
 
     Returns doc_id, other (a struct of the remaining columns), kept (the bytes left, which may
     begin or end inside a character) and spans (start and end of each removed run of bytes).
+    With ``characters``, kept is a string of the characters that are left whole.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
@@ -367,24 +378,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         StructType()
         .add("doc_id", "long")
         .add("other", texts.schema["other"].dataType)
-        .add("kept", "binary")
+        .add("kept", "string" if characters else "binary")
         .add("spans", ArrayType(StructType().add("start", "long").add("end", "long")))
     )
-    return by_block.cogroup(told.groupBy("block")).applyInArrow(_cut, cut)
+    return by_block.cogroup(told.groupBy("block")).applyInArrow(_cut_characters if characters else _cut, cut)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with redundant strings cut out of ``text``, and ``n_chars`` to match if present.
 
     Characters that a cut leaves incomplete are dropped with it. No document is dropped, even
-    where nothing of it is left.
+    where nothing of it is left. Cutting and decoding share a Python worker per task.
     """
-
-    @F.arrow_udf("string")
-    def text(kept: pa.Array) -> pa.Array:
-        return pa.array((k.as_py().decode("utf-8", "ignore") for k in kept), pa.string())
-
-    cut = remove_repeats(docs).withColumn("text", text("kept"))
+    cut = remove_repeats(docs, characters=True).withColumnRenamed("kept", "text")
     columns = {"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), "text": F.col("text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -269,6 +269,41 @@ assert repeats._told(replies, repeats.OPEN).tolist() == [7]
     subprocess.run([sys.executable, "-c", script], input=sent.getvalue().to_pybytes(), cwd=root, check=True)
 
 
+def test_cutting_passages_takes_one_python_worker_per_task(spark, docs, capsys):
+    capsys.readouterr()
+    repeats.without_repeats(docs).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+
+
+def test_cut_texts_lose_characters_that_are_left_incomplete(spark):
+    # Made-up texts: the repeated passage begins with the second byte of a letter.
+    passage = "\u00e9" + sentences(7, 30)
+    docs = spark.createDataFrame([(1, "\u00e9 " + passage, 0), (2, "ab\u0129" + passage[1:], 0)], "doc_id long, text string, n_chars int")
+    assert {r.doc_id: (r.text, r.n_chars) for r in repeats.without_repeats(docs).collect()} == {1: ("\u00e9 " + passage, len(passage) + 2), 2: ("ab", 2)}
+
+
+@pytest.mark.skipif(not sys.platform.startswith("linux"), reason="reads /proc")
+def test_an_encoder_gives_its_memory_back_when_a_task_ends():
+    script = """
+import re
+from logweave.llm.byte_bpe import ByteBpe, default_ranks_path
+
+def held():
+    return int(re.search(r"RssAnon:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+bpe = ByteBpe(default_ranks_path())
+before = held()
+freed = [bytes(2000) for _ in range(100_000)]
+last = bytes(2000)  # keeps the C library from returning what lies below
+del freed
+assert held() > before + 100
+bpe.forget()
+assert held() < before + 50
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=os.path.dirname(corpus_pipeline.__file__), check=True)
+
+
 def test_leaks_are_found_and_others_left(spark, docs, rows):
     items = [(1, sentences(100, 30)), (2, sentences(101, 40)), (3, None), (4, "")]
     leaks = [(501, rows[25][1] + " " + items[0][1] + " " + rows[24][1]), (502, items[1][1].upper() + "!"), (503, items[0][1][:60])]
